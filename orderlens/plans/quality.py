@@ -236,7 +236,8 @@ def validity_policy(lines: DataFrame, orders: DataFrame,
     bad = (F.col("_known").isNull() | (d < 0) | (d > 100)
            | (F.col("quantity") == 0) | F.col("_future"))
     kept = F.coalesce(~bad, F.lit(True))
-    capped = F.least(F.greatest(d, F.lit(0)), F.lit(100)).cast("decimal(5,2)")
+    capped = F.when(d.isNotNull(), F.least(F.greatest(d, F.lit(0)), F.lit(100))) \
+        .cast("decimal(5,2)")
     totals = flagged.agg(
         F.count(F.lit(1)).alias("keep_lines"),
         F.sum(net_amount()).alias("keep_net"),

@@ -223,7 +223,9 @@ WHERE known AND NOT coalesce(discount_percent < 0 OR discount_percent > 100, fal
   AND quantity <> 0 AND NOT future
 UNION ALL
 SELECT 'cap', count(*), CAST(round(sum(quantity * unit_price
-       * (100 - least(greatest(discount_percent, 0), 100)) * 0.01), 2) AS DECIMAL(38,2))
+       * (100 - CASE WHEN discount_percent IS NOT NULL
+                     THEN least(greatest(discount_percent, 0), 100) END) * 0.01), 2)
+       AS DECIMAL(38,2))
 FROM flagged""")
 
 # Revenue -----------------------------------------------------------------
