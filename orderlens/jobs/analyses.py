@@ -228,7 +228,7 @@ def invalid_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return quality.orphan_order_items(t.lines, t.raw_orders)
+    return quality.orphan_order_items(t.order_lines, t.unkeyed_lines, t.raw_orders)
 
 
 def unknown_product_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def issues_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 
 def validity_policy(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
-    return quality.validity_policy(t.lines, t.orders, as_of)
+    return quality.validity_policy(t.order_lines, t.unkeyed_lines, t.orders, as_of)
 
 
 # Order status ------------------------------------------------------------

@@ -50,18 +50,18 @@ def invalid_emails(customers: DataFrame) -> DataFrame:
     return customers.filter(~is_valid_email("email")).select("customer_id", "email")
 
 
-def _split_null_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows with a null key never match a join; keep them out of the shuffle."""
-    return df.filter(F.col(key).isNull()), df.filter(F.col(key).isNotNull())
+def orphan_order_items(order_lines: DataFrame, unkeyed_lines: DataFrame,
+                       orders: DataFrame) -> DataFrame:
+    """Lines whose order_id is null or names no order.
 
-
-def orphan_order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines whose order_id is null or names no order."""
-    no_key, keyed = _split_null_key(lines, "order_id")
-    known = orders.select("order_id").distinct()
-    return no_key.unionByName(keyed.join(known, "order_id", "left_anti")).select(
-        "item_id", "order_id", "product_id", "quantity", "unit_price",
-        "discount_percent")
+    ``order_lines`` (lines with an order_id) are already hash-partitioned on
+    order_id, so the anti-join adds no shuffle of the lines; lines without an
+    order_id never enter it.
+    """
+    cols = ["item_id", "order_id", "product_id", "quantity", "unit_price",
+            "discount_percent"]
+    keyed = order_lines.join(orders.select("order_id"), "order_id", "left_anti")
+    return keyed.select(*cols).unionByName(unkeyed_lines.select(*cols))
 
 
 def unknown_product_items(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -163,14 +163,14 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
     per key, the repeated-row count.
     """
     cutoff = _as_of(as_of)
-    per_order = raw_orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first("customer_id").alias("customer_id"),
-        F.first("order_date").alias("order_date"))
-    orders = per_order.select(
-        "order_id", "_copies",
-        parse_customer_id("customer_id").alias("customer_id"),
-        parse_order_date("order_date").alias("order_date"))
+    orders = (raw_orders.repartition("order_id")
+              .select("order_id",
+                      parse_customer_id("customer_id").alias("customer_id"),
+                      parse_order_date("order_date").alias("order_date"))
+              .groupBy("order_id")
+              .agg(F.count(F.lit(1)).alias("_copies"),
+                   F.first("customer_id").alias("customer_id"),
+                   F.first("order_date").alias("order_date")))
     order_counts = orders.agg(
         F.count_if(F.col("customer_id").isNull()).alias("missing_customer_id"),
         F.count_if(F.col("order_date").isNull()).alias("unparseable_order_date"),
@@ -178,20 +178,26 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
         (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_row"))
     unknown_customer = orphan_order_customers(orders, customers).agg(
         F.count(F.lit(1)).alias("unknown_customer"))
-    per_item = raw_items.groupBy("item_id", "order_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first("product_id").alias("product_id"),
-        F.first("quantity").alias("quantity"),
-        F.first("discount_percent").alias("discount_percent"))
+
+    def per_item(df: DataFrame) -> DataFrame:
+        return df.groupBy("item_id", "order_id").agg(
+            F.count(F.lit(1)).alias("_copies"),
+            F.first("product_id").alias("product_id"),
+            F.first("quantity").alias("quantity"),
+            F.first("discount_percent").alias("discount_percent"))
+    keyed = per_item(raw_items.filter(F.col("order_id").isNotNull())
+                     .repartition("order_id"))
+    unkeyed = per_item(raw_items.filter(F.col("order_id").isNull()))
+    items = keyed.unionByName(unkeyed)
     d = F.col("discount_percent")
-    item_counts = per_item.agg(
+    item_counts = items.agg(
         F.count_if((d < 0) | (d > 100)).alias("invalid_discount"),
         F.count_if(F.col("quantity") == 0).alias("zero_quantity"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_row"))
-    orphan = orphan_order_items(per_item.withColumn("unit_price", F.lit(None)),
-                                orders).agg(
-        F.count(F.lit(1)).alias("orphan_order_item"))
-    unknown_product = unknown_product_items(per_item, raw_products).agg(
+    orphans = keyed.join(orders.select("order_id"), "order_id", "left_anti") \
+        .select("item_id").unionByName(unkeyed.select("item_id"))
+    orphan = orphans.agg(F.count(F.lit(1)).alias("orphan_order_item"))
+    unknown_product = unknown_product_items(items, raw_products).agg(
         F.count(F.lit(1)).alias("unknown_product"))
     emails = customers.agg(F.count_if(~is_valid_email("email")).alias("invalid_email"))
     name = F.col("product_name")
@@ -216,21 +222,22 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
     return out
 
 
-def validity_policy(lines: DataFrame, orders: DataFrame,
-                    as_of: str | Column | None = None) -> DataFrame:
+def validity_policy(order_lines: DataFrame, unkeyed_lines: DataFrame,
+                    orders: DataFrame, as_of: str | Column | None = None) -> DataFrame:
     """Line count and net revenue under the keep, exclude and cap policies.
 
     keep: every line as given. exclude: drop orphan lines, invalid discounts,
     zero quantities and lines of future-dated orders. cap: clamp discounts
-    into 0..100 (null stays null). One pass computes all three.
+    into 0..100 (null stays null). One pass computes all three; the lines
+    with an order_id meet their order flags in the order_id partitions they
+    already have.
     """
     cutoff = _as_of(as_of)
     order_flags = orders.select(
         "order_id", F.lit(True).alias("_known"),
         F.coalesce(F.col("order_date") > cutoff, F.lit(False)).alias("_future"))
-    no_key, keyed = _split_null_key(lines, "order_id")
-    flagged = keyed.join(order_flags, "order_id", "left").unionByName(
-        no_key.withColumn("_known", F.lit(None).cast("boolean"))
+    flagged = order_lines.join(order_flags, "order_id", "left").unionByName(
+        unkeyed_lines.withColumn("_known", F.lit(None).cast("boolean"))
         .withColumn("_future", F.lit(False)))
     d = F.col("discount_percent")
     bad = (F.col("_known").isNull() | (d < 0) | (d > 100)

@@ -37,12 +37,20 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def clean_orders(raw_orders: DataFrame) -> DataFrame:
-    """One row per order: typed customer id, parsed date, nothing dropped."""
-    return (raw_orders.dropDuplicates(["order_id"])
+    """One row per order: typed customer id, parsed date, nothing dropped.
+
+    Rows are hash-partitioned on order_id first, ids and dates are parsed
+    inside those partitions, and the repeated rows are removed there without
+    a second shuffle. Parsing before removing repeats lets the aggregate
+    carry fixed-width values, which Spark aggregates by hashing instead of
+    sorting whenever a query reads no other order column.
+    """
+    return (raw_orders.repartition("order_id")
             .select("order_id",
                     parse_customer_id("customer_id").alias("customer_id"),
                     parse_order_date("order_date").alias("order_date"),
-                    "status", "region_code"))
+                    "status", "region_code")
+            .dropDuplicates(["order_id"]))
 
 
 def clean_products(raw_products: DataFrame) -> DataFrame:
@@ -74,6 +82,11 @@ def order_lines(raw_items: DataFrame) -> DataFrame:
             .dropDuplicates(["order_id", "item_id"]))
 
 
+def unkeyed_lines(raw_items: DataFrame) -> DataFrame:
+    """Lines without an order_id, once each: orphans by definition."""
+    return raw_items.filter(F.col("order_id").isNull()).dropDuplicates(["item_id"])
+
+
 class ShopTables:
     """Lazily built raw and clean DataFrames over one folder of tables."""
 
@@ -127,3 +140,7 @@ class ShopTables:
     @property
     def order_lines(self) -> DataFrame:
         return order_lines(self.raw_items)
+
+    @property
+    def unkeyed_lines(self) -> DataFrame:
+        return unkeyed_lines(self.raw_items)
