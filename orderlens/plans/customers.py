@@ -15,6 +15,7 @@ from orderlens.functions import (exact_money, is_valid_email, money,
 from orderlens.operators import (previous_in_order, with_global_position,
                                  with_global_running_sum)
 from orderlens.plans.common import sold_lines
+from orderlens.session import checkpoint_dir
 
 TIER_LABELS = ["Platinum", "Gold", "Silver", "Bronze"]
 
@@ -96,23 +97,28 @@ def monthly_spend_bands(order_lines: DataFrame, orders: DataFrame,
             .agg(F.count(F.lit(1)).alias("customer_count")))
 
 
-def customer_value_quartiles(order_lines: DataFrame, orders: DataFrame,
-                             tiles: int = 4) -> DataFrame:
-    """Lifetime-value tiles, best first: Platinum, Gold, Silver, Bronze.
+def value_tiers(totals: DataFrame, tiles: int = 4) -> DataFrame:
+    """Tile and label of each customer by total_value, best first.
 
     Positions come from a distributed sort (``with_global_position``), not a
     single-partition ``ntile`` window.
     """
-    totals = customer_net(order_lines, orders)
     ranked = with_global_position(
         totals, [F.col("total_value").desc_nulls_last(), F.col("customer_id").asc()],
         position="_pos", total="_n")
     tile = tile_of_position("_pos", "_n", tiles)
     labels = F.array(*[F.lit(x) for x in TIER_LABELS])
     return ranked.select(
-        "customer_id", "total_value", tile.alias("quartile"),
+        "*", tile.alias("quartile"),
         F.when(tile <= len(TIER_LABELS), F.element_at(labels, tile))
-        .alias("quartile_label"))
+        .alias("quartile_label")).drop("_pos", "_n")
+
+
+def customer_value_quartiles(order_lines: DataFrame, orders: DataFrame,
+                             tiles: int = 4) -> DataFrame:
+    """Lifetime-value tiles, best first: Platinum, Gold, Silver, Bronze."""
+    return value_tiers(customer_net(order_lines, orders), tiles).select(
+        "customer_id", "total_value", "quartile", "quartile_label")
 
 
 def category_shift(order_lines: DataFrame, orders: DataFrame,
@@ -144,11 +150,15 @@ def revenue_concentration(order_lines: DataFrame, orders: DataFrame) -> DataFram
 
     Customers with equal revenue share one cumulative figure (a RANGE
     frame), so revenues are first collapsed to one row per distinct value;
-    the running sum over those values is distributed.
+    the running sum over those values is distributed. The per-customer
+    revenues are checkpointed because both the running sum and the final
+    join read them.
     """
+    checkpoint_dir(orders.sparkSession)
     revenue = (customer_net(order_lines, orders)
                .filter(F.col("total_value").isNotNull())
-               .withColumnRenamed("total_value", "revenue"))
+               .withColumnRenamed("total_value", "revenue")
+               .checkpoint(eager=True))
     per_value = revenue.groupBy(F.col("revenue").alias("_value")).agg(
         F.sum("revenue").alias("_value_sum"))
     running = with_global_running_sum(
@@ -277,7 +287,11 @@ def rfm_segments(order_lines: DataFrame, orders: DataFrame,
 
 def customer_summary(customers: DataFrame, order_lines: DataFrame,
                      orders: DataFrame) -> DataFrame:
-    """One profile row per customer of the customer table."""
+    """One profile row per customer of the customer table.
+
+    Line figures per customer are computed once; the value tiers are cut
+    from the same figures.
+    """
     known = orders.filter(F.col("customer_id").isNotNull())
     order_stats = known.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),
@@ -286,17 +300,16 @@ def customer_summary(customers: DataFrame, order_lines: DataFrame,
     q = F.col("quantity")
     line_stats = (sold_lines(order_lines, known, ("customer_id",))
                   .groupBy("customer_id")
-                  .agg(money(F.sum("net")).alias("net_value"),
+                  .agg(exact_money(F.sum("net")).alias("total_value"),
                        F.sum(F.when(q < 0, -q)).alias("_returned")))
-    tiers = customer_value_quartiles(order_lines, orders).select(
-        "customer_id", "quartile_label")
+    tiered = value_tiers(line_stats)
     return (customers.select("customer_id", "email")
             .join(order_stats, "customer_id", "left")
-            .join(line_stats, "customer_id", "left")
-            .join(tiers, "customer_id", "left")
+            .join(tiered, "customer_id", "left")
             .select("customer_id",
                     F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
-                    "first_order_date", "last_order_date", "net_value",
+                    "first_order_date", "last_order_date",
+                    money("total_value").alias("net_value"),
                     F.coalesce("_returned", F.lit(0)).cast("long").alias("returned_units"),
                     is_valid_email("email").alias("email_valid"),
                     "quartile_label"))
