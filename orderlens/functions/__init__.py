@@ -6,7 +6,7 @@ from orderlens.functions.measures import (discount_amount, exact_money,
                                           tile_of_position)
 from orderlens.functions.parsing import (month_text, parse_customer_id,
                                          parse_iso_date, parse_order_date,
-                                         strip_outer_space)
+                                         strip_outer_space, with_order_date)
 from orderlens.functions.text import (is_valid_email, normalize_product_name,
                                       normalize_status,
                                       title_case_letter_runs)
@@ -15,6 +15,6 @@ __all__ = [
     "discount_amount", "exact_money", "gross_amount", "money", "net_amount",
     "percent_change", "ratio", "tile_of_position", "month_text",
     "parse_customer_id", "parse_iso_date", "parse_order_date",
-    "strip_outer_space", "is_valid_email", "normalize_product_name",
+    "strip_outer_space", "with_order_date", "is_valid_email", "normalize_product_name",
     "normalize_status", "title_case_letter_runs",
 ]

@@ -7,7 +7,7 @@ never depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Outer white space in any script: spaces, tabs, newlines, no-break spaces.
@@ -31,8 +31,22 @@ def strip_outer_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), OUTER_SPACE, "")
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
+def _fields(parts: Column) -> list[Column]:
+    """The numbers of a date text split on '-', ' ' and ':', as ints."""
+    return [F.try_element_at(parts, F.lit(i)).try_cast("int") for i in range(1, 7)]
+
+
+def _split_date(text: Column) -> Column:
+    return F.split(text, "[- :]")
+
+
+def order_date_from_parts(text: Column, parts: Column) -> Column:
+    """The timestamp of a raw order date text, given its split numbers."""
+    y, mo, d, h, mi, sec = _fields(parts)
+    iso = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)
+    dmy = F.try_make_timestamp_ntz(d, mo, y, F.lit(0), F.lit(0), F.lit(0))
+    return (F.when(text.rlike(ISO_DATETIME) & (sec < 60), iso)
+            .when(text.rlike(DAY_FIRST_DATE), dmy))
 
 
 def parse_order_date(c: str | Column) -> Column:
@@ -40,27 +54,33 @@ def parse_order_date(c: str | Column) -> Column:
 
     ``yyyy-M-d H:m:s`` keeps its time; ``d-M-yyyy`` means midnight. Anything
     else, including a bare ``yyyy-MM-dd`` and impossible dates or times
-    (31-02-2024, month 13, hour 24, second 60), is null.
+    (31-02-2024, month 13, hour 24, second 60), is null. The layout is
+    checked with one anchored pattern each. On whole tables prefer
+    ``with_order_date``, which splits each text once.
     """
     text = _col(c)
-    iso_second = _part(text, ISO_DATETIME, 6)
-    iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_DATETIME, 1), _part(text, ISO_DATETIME, 2),
-        _part(text, ISO_DATETIME, 3), _part(text, ISO_DATETIME, 4),
-        _part(text, ISO_DATETIME, 5), iso_second)
-    dmy = F.try_make_timestamp_ntz(
-        _part(text, DAY_FIRST_DATE, 3), _part(text, DAY_FIRST_DATE, 2),
-        _part(text, DAY_FIRST_DATE, 1), F.lit(0), F.lit(0), F.lit(0))
-    return (F.when(text.rlike(ISO_DATETIME) & (iso_second < 60), iso)
-            .when(text.rlike(DAY_FIRST_DATE), dmy))
+    return order_date_from_parts(text, _split_date(text))
+
+
+def with_order_date(df: DataFrame, raw: str = "order_date",
+                    out: str = "order_date") -> DataFrame:
+    """Replace (or add) ``out`` with the parsed timestamp of column ``raw``.
+
+    Two projections: the text is split once into a helper column, then the
+    timestamp is built from it. A single expression would repeat the split
+    in every branch that reads a number.
+    """
+    parts = "_order_date_parts"
+    split = df.withColumn(parts, _split_date(F.col(raw)))
+    return split.withColumn(out, order_date_from_parts(F.col(raw), F.col(parts))) \
+        .drop(parts)
 
 
 def parse_iso_date(c: str | Column) -> Column:
     """Trimmed ``yyyy-M-d`` text naming a real calendar day, else null."""
     text = strip_outer_space(_col(c))
-    parsed = F.try_make_timestamp_ntz(
-        _part(text, ISO_DATE, 1), _part(text, ISO_DATE, 2),
-        _part(text, ISO_DATE, 3), F.lit(0), F.lit(0), F.lit(0))
+    y, mo, d = _fields(_split_date(text))[:3]
+    parsed = F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0))
     return F.when(text.rlike(ISO_DATE), F.to_date(parsed))
 
 
@@ -71,7 +91,7 @@ def parse_customer_id(c: str | Column) -> Column:
     null, empty, blank or any other text give null.
     """
     text = strip_outer_space(_col(c))
-    digits = F.regexp_extract(text, WHOLE_NUMBER, 1)
+    digits = F.substring_index(text, ".", 1)
     return F.when(text.rlike(WHOLE_NUMBER), digits.try_cast("bigint"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import (is_valid_email, money, net_amount,
                                  normalize_product_name, normalize_status,
-                                 parse_customer_id, parse_order_date)
+                                 parse_customer_id, with_order_date)
 
 
 def _as_of(as_of: str | Column | None) -> Column:
@@ -25,9 +25,9 @@ def _as_of(as_of: str | Column | None) -> Column:
 
 def normalize_order_dates(raw_orders: DataFrame) -> DataFrame:
     """Each order's raw date text next to its parsed timestamp (or null)."""
-    return (raw_orders.dropDuplicates(["order_id"])
-            .select("order_id", F.col("order_date").alias("order_date_raw"),
-                    parse_order_date("order_date").alias("order_date")))
+    raw = raw_orders.dropDuplicates(["order_id"]).select(
+        "order_id", F.col("order_date").alias("order_date_raw"))
+    return with_order_date(raw, raw="order_date_raw", out="order_date")
 
 
 def missing_customer_ids(raw_orders: DataFrame) -> DataFrame:
@@ -163,10 +163,10 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
     per key, the repeated-row count.
     """
     cutoff = _as_of(as_of)
-    orders = (raw_orders.repartition("order_id")
-              .select("order_id",
-                      parse_customer_id("customer_id").alias("customer_id"),
-                      parse_order_date("order_date").alias("order_date"))
+    typed = raw_orders.repartition("order_id").select(
+        "order_id", parse_customer_id("customer_id").alias("customer_id"),
+        "order_date")
+    orders = (with_order_date(typed)
               .groupBy("order_id")
               .agg(F.count(F.lit(1)).alias("_copies"),
                    F.first("customer_id").alias("customer_id"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import (normalize_product_name, parse_customer_id,
-                                 parse_order_date)
+                                 with_order_date)
 from orderlens.sources.schemas import RAW_TABLES
 
 
@@ -45,12 +45,10 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
     carry fixed-width values, which Spark aggregates by hashing instead of
     sorting whenever a query reads no other order column.
     """
-    return (raw_orders.repartition("order_id")
-            .select("order_id",
-                    parse_customer_id("customer_id").alias("customer_id"),
-                    parse_order_date("order_date").alias("order_date"),
-                    "status", "region_code")
-            .dropDuplicates(["order_id"]))
+    typed = raw_orders.repartition("order_id").select(
+        "order_id", parse_customer_id("customer_id").alias("customer_id"),
+        "order_date", "status", "region_code")
+    return with_order_date(typed).dropDuplicates(["order_id"])
 
 
 def clean_products(raw_products: DataFrame) -> DataFrame:

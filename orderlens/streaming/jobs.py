@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderlens.functions import net_amount, parse_customer_id, parse_order_date
+from orderlens.functions import net_amount, parse_customer_id, with_order_date
 from orderlens.plans.status import merge_order_status
 from orderlens.sources.schemas import (CLEAN_ORDER_ITEMS, CLEAN_ORDERS,
                                        RAW_ORDER_ITEMS, RAW_ORDERS,
@@ -53,10 +53,10 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 def clean_order_rows(raw: DataFrame) -> DataFrame:
     """Row-level cleaning of raw orders, the same as ``clean_orders``."""
-    return raw.select("order_id",
-                      parse_customer_id("customer_id").alias("customer_id"),
-                      parse_order_date("order_date").alias("order_date"),
-                      "status", "region_code")
+    typed = raw.select("order_id",
+                       parse_customer_id("customer_id").alias("customer_id"),
+                       "order_date", "status", "region_code")
+    return with_order_date(typed)
 
 
 def _to_files(df: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
