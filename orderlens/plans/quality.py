@@ -158,26 +158,29 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
                   as_of: str | Column | None = None) -> DataFrame:
     """One count per data-quality check; every check is present, zero or not.
 
-    Orders and lines are grouped on their key once; that single aggregate
-    yields the distinct rows the row-level checks count and, from the copies
-    per key, the repeated-row count.
+    Each large table is read and shuffled once: orders are grouped on their
+    key (copies give the repeated-row count), flagged against the customer
+    ids and counted in one aggregate; lines likewise against order and
+    product ids.
     """
     cutoff = _as_of(as_of)
     typed = raw_orders.repartition("order_id").select(
         "order_id", parse_customer_id("customer_id").alias("customer_id"),
         "order_date")
-    orders = (with_order_date(typed)
-              .groupBy("order_id")
-              .agg(F.count(F.lit(1)).alias("_copies"),
-                   F.first("customer_id").alias("customer_id"),
-                   F.first("order_date").alias("order_date")))
-    order_counts = orders.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("missing_customer_id"),
-        F.count_if(F.col("order_date").isNull()).alias("unparseable_order_date"),
-        F.count_if(F.col("order_date") > cutoff).alias("future_order"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_row"))
-    unknown_customer = orphan_order_customers(orders, customers).agg(
-        F.count(F.lit(1)).alias("unknown_customer"))
+    per_order = (with_order_date(typed).groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("_copies"),
+                      F.first("customer_id").alias("customer_id"),
+                      F.first("order_date").alias("order_date")))
+    known_customers = customers.select("customer_id", F.lit(True).alias("_known"))
+    order_counts = (per_order.join(known_customers, "customer_id", "left")
+                    .agg(F.count_if(F.col("customer_id").isNull())
+                         .alias("missing_customer_id"),
+                         F.count_if(F.col("order_date").isNull())
+                         .alias("unparseable_order_date"),
+                         F.count_if(F.col("order_date") > cutoff).alias("future_order"),
+                         F.count_if(F.col("customer_id").isNotNull()
+                                    & F.col("_known").isNull()).alias("unknown_customer"),
+                         (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_row")))
 
     def per_item(df: DataFrame) -> DataFrame:
         return df.groupBy("item_id", "order_id").agg(
@@ -185,20 +188,22 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
             F.first("product_id").alias("product_id"),
             F.first("quantity").alias("quantity"),
             F.first("discount_percent").alias("discount_percent"))
-    keyed = per_item(raw_items.filter(F.col("order_id").isNotNull())
-                     .repartition("order_id"))
-    unkeyed = per_item(raw_items.filter(F.col("order_id").isNull()))
-    items = keyed.unionByName(unkeyed)
+    order_ids = raw_orders.select("order_id").distinct().withColumn(
+        "_order_known", F.lit(True))
+    keyed = (per_item(raw_items.filter(F.col("order_id").isNotNull())
+                      .repartition("order_id"))
+             .join(order_ids, "order_id", "left"))
+    unkeyed = per_item(raw_items.filter(F.col("order_id").isNull())).withColumn(
+        "_order_known", F.lit(None).cast("boolean"))
+    product_ids = raw_products.select("product_id", F.lit(True).alias("_product_known"))
+    items = keyed.unionByName(unkeyed).join(product_ids, "product_id", "left")
     d = F.col("discount_percent")
     item_counts = items.agg(
+        F.count_if(F.col("_order_known").isNull()).alias("orphan_order_item"),
+        F.count_if(F.col("_product_known").isNull()).alias("unknown_product"),
         F.count_if((d < 0) | (d > 100)).alias("invalid_discount"),
         F.count_if(F.col("quantity") == 0).alias("zero_quantity"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_row"))
-    orphans = keyed.join(orders.select("order_id"), "order_id", "left_anti") \
-        .select("item_id").unionByName(unkeyed.select("item_id"))
-    orphan = orphans.agg(F.count(F.lit(1)).alias("orphan_order_item"))
-    unknown_product = unknown_product_items(items, raw_products).agg(
-        F.count(F.lit(1)).alias("unknown_product"))
     emails = customers.agg(F.count_if(~is_valid_email("email")).alias("invalid_email"))
     name = F.col("product_name")
     names = raw_products.agg(F.count_if(
@@ -207,14 +212,12 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
     parts = [
         _stack(order_counts, "shop_orders",
                ["missing_customer_id", "unparseable_order_date", "future_order",
-                "repeated_row"]),
-        _stack(unknown_customer, "shop_orders", ["unknown_customer"]),
+                "unknown_customer", "repeated_row"]),
         _stack(emails, "shop_customers", ["invalid_email"]),
         _stack(names, "shop_products", ["untidy_product_name"]),
-        _stack(orphan, "shop_order_items", ["orphan_order_item"]),
-        _stack(unknown_product, "shop_order_items", ["unknown_product"]),
         _stack(item_counts, "shop_order_items",
-               ["invalid_discount", "zero_quantity", "repeated_row"]),
+               ["orphan_order_item", "unknown_product", "invalid_discount",
+                "zero_quantity", "repeated_row"]),
     ]
     out = parts[0]
     for p in parts[1:]:
