@@ -719,3 +719,119 @@ SELECT period_start, CAST(orders AS BIGINT) AS orders, revenue,
        CAST(customers AS BIGINT) AS customers,
        {_pct_change('revenue', 'prev_revenue')} AS change_percent
 FROM rows""")
+
+
+PERIOD_REPORT_REQUESTS_SQL = _with(f"""
+, req AS ({REPORT_REQUEST_VALIDATION_SQL}),
+v AS (
+  SELECT request_id, start_date, end_date,
+         CAST(start_date - INTERVAL 1 DAY AS DATE) AS prev_end,
+         CAST(start_date - INTERVAL 1 DAY AS DATE)
+           - CAST(date_diff('day', start_date, end_date) AS INTEGER) AS prev_start
+  FROM req WHERE valid
+),
+f AS (
+  SELECT order_id, customer_id, CAST(order_date AS DATE) AS day, sum(net) AS net
+  FROM sold WHERE order_date IS NOT NULL GROUP BY 1, 2, 3
+),
+cur AS (
+  SELECT v.request_id, count(*) AS orders, sum(f.net) AS net,
+         count(DISTINCT f.customer_id) AS customers
+  FROM v JOIN f ON f.day BETWEEN v.start_date AND v.end_date GROUP BY 1
+),
+prev AS (
+  SELECT v.request_id, count(*) AS orders, sum(f.net) AS net
+  FROM v JOIN f ON f.day BETWEEN v.prev_start AND v.prev_end GROUP BY 1
+),
+g AS (
+  SELECT CAST(s.order_date AS DATE) AS day, p.product_name, sum({_GROSS}) AS gross
+  FROM sold s JOIN products p USING (product_id)
+  WHERE s.order_date IS NOT NULL GROUP BY 1, 2
+),
+names AS (
+  SELECT v.request_id, g.product_name, sum(g.gross) AS gross
+  FROM v JOIN g ON g.day BETWEEN v.start_date AND v.end_date GROUP BY 1, 2
+),
+tops AS (
+  SELECT request_id,
+         list(product_name ORDER BY gross DESC NULLS LAST, product_name ASC NULLS LAST)[1:3]
+           AS top
+  FROM names GROUP BY 1
+),
+rows AS (
+  SELECT r.request_id, r.valid, r.report_type, r.start_date, r.end_date,
+         v.prev_start, v.prev_end,
+         coalesce(cur.orders, 0) AS orders,
+         CAST(CASE WHEN coalesce(cur.orders, 0) = 0 THEN 0 ELSE round(cur.net, 2) END
+              AS DECIMAL(38,2)) AS revenue,
+         coalesce(cur.customers, 0) AS customers,
+         CAST(CASE WHEN coalesce(prev.orders, 0) = 0 THEN 0 ELSE round(prev.net, 2) END
+              AS DECIMAL(38,2)) AS prev_revenue,
+         coalesce(tops.top, CAST([] AS VARCHAR[])) AS top_products
+  FROM req r LEFT JOIN v USING (request_id) LEFT JOIN cur USING (request_id)
+  LEFT JOIN prev USING (request_id) LEFT JOIN tops USING (request_id)
+)
+SELECT request_id, valid, report_type, start_date, end_date,
+       CASE WHEN valid THEN CAST(orders AS BIGINT) END AS orders,
+       CASE WHEN valid THEN revenue END AS revenue,
+       CASE WHEN valid THEN CAST(customers AS BIGINT) END AS customers,
+       CASE WHEN valid THEN prev_start END AS prev_start,
+       CASE WHEN valid THEN prev_end END AS prev_end,
+       CASE WHEN valid THEN prev_revenue END AS prev_revenue,
+       CASE WHEN valid THEN {_pct_change('revenue', 'prev_revenue')} END
+         AS revenue_change_percent,
+       CASE WHEN valid THEN top_products END AS top_products
+FROM rows""")
+
+
+STREAM_REGIONAL_DAILY_REVENUE_SQL = _with("""
+SELECT region_code, CAST(order_date AS DATE) AS order_date,
+       CAST(sum(net) AS DECIMAL(38,6)) AS daily_revenue
+FROM sold GROUP BY 1, 2""")
+
+STREAM_ISSUE_COUNTS_SQL = f"""
+SELECT * FROM ({ISSUES_REPORT_SQL}) AS issues
+WHERE NOT ("check" IN ('unknown_customer', 'invalid_email', 'untidy_product_name',
+                       'unknown_product'))"""
+
+ISSUES_REPORT_TEXT_SQL = f"""
+SELECT CASE "check"
+         WHEN 'missing_customer_id' THEN 'Orders with missing customer_id'
+         WHEN 'invalid_email' THEN 'Invalid emails found'
+         WHEN 'orphan_order_item' THEN 'order_items with invalid order_id'
+         ELSE table_name || ' ' || "check" END
+       || ': ' || CAST(issue_count AS VARCHAR) AS line
+FROM ({ISSUES_REPORT_SQL}) AS issues"""
+
+CLEAN_LOAD_SQL = """
+SELECT 'customers' AS table_name, CAST(count(DISTINCT customer_id) AS BIGINT) AS row_count
+FROM shop_customers
+UNION ALL SELECT 'products', count(DISTINCT product_id) FROM shop_products
+UNION ALL SELECT 'orders', count(DISTINCT order_id) FROM shop_orders
+UNION ALL SELECT 'order_items', count(DISTINCT item_id) FROM shop_order_items"""
+
+ORDER_ITEMS_CSV_ROUND_TRIP_SQL = "SELECT * FROM shop_order_items"
+
+# The sixteen exported analyses, in export order.
+_EXPORTED = [
+    ("revenue_by_category", REVENUE_BY_CATEGORY_SQL),
+    ("top_customers", TOP_CUSTOMERS_SQL),
+    ("monthly_order_counts", MONTHLY_ORDER_COUNTS_SQL),
+    ("never_delivered_customers", NEVER_DELIVERED_CUSTOMERS_SQL),
+    ("net_returned_products", NET_RETURNED_PRODUCTS_SQL),
+    ("return_rate_by_category", RETURN_RATE_BY_CATEGORY_SQL),
+    ("regional_running_revenue", REGIONAL_RUNNING_REVENUE_SQL),
+    ("product_rank_in_category", PRODUCT_RANK_IN_CATEGORY_SQL),
+    ("order_gap_risk", ORDER_GAP_RISK_SQL),
+    ("monthly_spend_bands", MONTHLY_SPEND_BANDS_SQL),
+    ("customer_value_quartiles", CUSTOMER_VALUE_QUARTILES_SQL),
+    ("yoy_revenue", YOY_REVENUE_SQL),
+    ("category_shift", CATEGORY_SHIFT_SQL),
+    ("revenue_concentration", REVENUE_CONCENTRATION_SQL),
+    ("cohort_retention", COHORT_RETENTION_SQL),
+    ("product_pairs", PRODUCT_PAIRS_SQL),
+]
+
+EXPORT_ANALYSES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS analysis, 'ok' AS status, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM ({query}) AS q{i}" for i, (name, query) in enumerate(_EXPORTED))
