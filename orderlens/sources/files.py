@@ -22,9 +22,16 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headed CSV read with a declared schema; an empty field is null."""
+def read_csv(spark: SparkSession, path: str, schema: StructType,
+             multiline: bool = True) -> DataFrame:
+    """Headed CSV read with a declared schema; an empty field is null.
+
+    Quoted values may hold line breaks (dirty names do), which needs
+    ``multiline``; each file is then read by one task, so large exports
+    should arrive as many files.
+    """
     return (spark.read.schema(schema).option("header", True)
+            .option("multiLine", multiline)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")

@@ -24,16 +24,26 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import (normalize_product_name, parse_customer_id,
                                  with_order_date)
+from orderlens.sources.files import read_csv
 from orderlens.sources.schemas import RAW_TABLES
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table as Parquet with its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(tables_dir, name))
+def read_raw(spark: SparkSession, tables_dir: str, name: str,
+             fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema.
+
+    ``fmt`` is ``parquet`` or ``csv``: headed comma-separated exports, where
+    an empty field is null and values keep their white space (the cleaning
+    steps decide what to strip).
+    """
+    path = table_path(tables_dir, name, fmt)
+    if fmt == "csv":
+        return read_csv(spark, path, RAW_TABLES[name])
+    return spark.read.schema(RAW_TABLES[name]).parquet(path)
 
 
 def clean_orders(raw_orders: DataFrame) -> DataFrame:
@@ -88,12 +98,13 @@ def unkeyed_lines(raw_items: DataFrame) -> DataFrame:
 class ShopTables:
     """Lazily built raw and clean DataFrames over one folder of tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.fmt = fmt
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.tables_dir, name)
+        return read_raw(self.spark, self.tables_dir, name, self.fmt)
 
     @cached_property
     def raw_customers(self) -> DataFrame:

@@ -100,3 +100,18 @@ def test_validity_policies(spark):
            jobs.validity_policy(spark, folder, "2030-01-01 00:00:00").collect()}
     assert out == {"keep": (7, "295.00"), "exclude": (2, "0.00"),
                    "cap": (7, "300.00")}
+
+
+def test_csv_exports_read_with_declared_schemas(spark):
+    from orderlens.jobs.analyses import revenue_by_category as by_parquet
+    from orderlens.plans.revenue import revenue_by_category
+    from orderlens.sources.files import write_csv
+    from orderlens.sources.tables import ShopTables
+    folder = data_dir("odd")
+    csv_dir = tempfile.mkdtemp(prefix="csv-tables-")
+    parquet = ShopTables(spark, folder)
+    for name in ["shop_products", "shop_order_items"]:
+        write_csv(parquet.raw(name), f"{csv_dir}/{name}.csv")
+    t = ShopTables(spark, csv_dir, fmt="csv")
+    got = Counter(map(tuple, revenue_by_category(t.lines, t.products).collect()))
+    assert got == Counter(map(tuple, by_parquet(spark, folder).collect()))
