@@ -64,17 +64,25 @@ def approx_top_products(lines: DataFrame, k: int = 20,
         F.col("t.count").cast("long").alias("estimated_lines"))
 
 
-def sampled_category_revenue(lines: DataFrame, products: DataFrame,
+SAMPLING_SCALE = 1_000_000
+
+
+def sampled_category_revenue(raw_items: DataFrame, products: DataFrame,
                              fraction: float = 0.1, seed: int = 7,
                              z: float = 1.96) -> DataFrame:
     """Net revenue per category estimated from a Bernoulli sample of lines.
 
-    Each line is kept with probability ``fraction``; the Horvitz-Thompson
-    estimate is sum(net) / fraction with variance (1 - f) / f^2 * sum(net^2),
-    giving a normal confidence interval at ``z`` standard errors. Lines with
-    a null net are left out of the sums.
+    Each line is kept with probability ``fraction``, decided by a seeded
+    hash of its item_id: copies of a line are kept or dropped together, so
+    the sample is drawn before repeated lines are removed and only the
+    sample is shuffled. The Horvitz-Thompson estimate is sum(net) / fraction
+    with variance (1 - f) / f^2 * sum(net^2), giving a normal confidence
+    interval at ``z`` standard errors. Lines with a null net are left out of
+    the sums.
     """
-    sample = (lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.col("item_id"), F.lit(seed)), F.lit(SAMPLING_SCALE))
+    sample = (raw_items.filter(draw < F.lit(int(fraction * SAMPLING_SCALE)))
+              .dropDuplicates(["item_id"])
               .withColumn("net", net_amount().cast("double"))
               .join(products.select("product_id", "category"), "product_id"))
     f = float(fraction)
