@@ -58,13 +58,16 @@ def order_gap_risk(orders: DataFrame, days: float = 30) -> DataFrame:
     Orders of a customer run by date (null first), then order_id. The gap
     is in fractional days. Consecutive gaps telescope, so a customer's
     average non-null gap is (latest - earliest dated order) / (dated orders
-    - 1), a plain aggregate; the flag compares it exactly in seconds.
+    - 1), a plain aggregate; the flag compares it exactly in seconds. The
+    flag reaches the orders through one row per (customer, day), so a
+    customer with a large share of all orders is still spread over days.
     """
+    day = F.to_date("order_date")
     known = orders.filter(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date")
     with_prev = previous_in_order(
-        known, ["customer_id"], F.to_date("order_date"),
-        ["order_date", "order_id"], "order_date", out="previous_order_date")
+        known, ["customer_id"], day, ["order_date", "order_id"], "order_date",
+        out="previous_order_date")
     span = known.groupBy("customer_id").agg(
         F.count("order_date").alias("_dated"),
         F.timestamp_diff("SECOND", F.min("order_date"), F.max("order_date"))
@@ -75,11 +78,17 @@ def order_gap_risk(orders: DataFrame, days: float = 30) -> DataFrame:
         * (F.col("_dated") - 1).cast("decimal(20,0)"))
     flags = span.select("customer_id",
                         F.when(at_risk, "At Risk").otherwise("Normal").alias("risk_flag"))
+    customer_days = known.select("customer_id", day.alias("_day")).distinct()
+    day_flags = customer_days.join(flags, "customer_id")
     gap = (F.timestamp_diff("SECOND", F.col("previous_order_date"), F.col("order_date"))
            / F.lit(86400.0))
-    return (with_prev.join(flags, "customer_id")
-            .select("order_id", "customer_id", "order_date", "previous_order_date",
-                    gap.cast("double").alias("days_gap"), "risk_flag"))
+    keyed = with_prev.withColumn("_day", day)
+    out = keyed.join(day_flags.withColumnRenamed("customer_id", "_c")
+                     .withColumnRenamed("_day", "_d"),
+                     (F.col("customer_id") == F.col("_c"))
+                     & F.col("_day").eqNullSafe(F.col("_d")))
+    return out.select("order_id", "customer_id", "order_date", "previous_order_date",
+                      gap.cast("double").alias("days_gap"), "risk_flag")
 
 
 def monthly_spend_bands(order_lines: DataFrame, orders: DataFrame,
@@ -230,21 +239,30 @@ def revenue_by_customer_type(customers: DataFrame, order_lines: DataFrame,
 
 
 def repeat_purchase_rate(orders: DataFrame, days: int = 90) -> DataFrame:
-    """Share of customers, by month of first order, ordering again in time."""
+    """Share of customers, by month of first order, ordering again in time.
+
+    With each dated order's predecessor (by date, then order_id), the first
+    order dated strictly after the customer's first date is the one whose
+    date exceeds its predecessor's for the first time, and that predecessor
+    holds the first date. So one aggregate per customer decides: the
+    smallest (predecessor, date) step with date > predecessor. No per-row
+    join on the customer is needed.
+    """
     dated = orders.filter(F.col("customer_id").isNotNull()
                           & F.col("order_date").isNotNull()).select(
-        "customer_id", "order_date")
-    firsts = dated.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
+        "order_id", "customer_id", "order_date")
+    steps = previous_in_order(dated, ["customer_id"], F.to_date("order_date"),
+                              ["order_date", "order_id"], "order_date", out="_prev")
+    rises = F.col("order_date") > F.col("_prev")
+    per_customer = steps.groupBy("customer_id").agg(
+        F.min("order_date").alias("_first"),
+        F.min(F.when(rises, F.struct(F.col("_prev").alias("p"),
+                                     F.col("order_date").alias("d")))).alias("_step"))
     window_end = F.col("_first") + F.make_dt_interval(secs=F.lit(days * 86400))
-    repeats = (dated.join(firsts, "customer_id")
-               .filter((F.col("order_date") > F.col("_first"))
-                       & (F.col("order_date") <= window_end))
-               .select("customer_id").distinct()
-               .withColumn("_repeat", F.lit(1)))
-    per_customer = firsts.join(repeats, "customer_id", "left")
+    repeats = F.col("_step.d").isNotNull() & (F.col("_step.d") <= window_end)
     return (per_customer.groupBy(month_text("_first").alias("first_month"))
             .agg(F.count(F.lit(1)).alias("customers"),
-                 F.count("_repeat").alias("repeaters"))
+                 F.count_if(repeats).alias("repeaters"))
             .withColumn("repeat_rate", ratio("repeaters", "customers", 4)))
 
 
