@@ -16,8 +16,8 @@ from orderlens.jobs import analyses
 from orderlens.plans import quality
 from orderlens.plans.status import merge_order_status, read_order_status
 from orderlens.session import scratch_path
-from orderlens.sources.files import (publish, read_csv, read_lines, write_csv,
-                                     write_lines)
+from orderlens.sources.files import (Versions, publish, read_csv, read_lines,
+                                     write_csv, write_lines)
 from orderlens.sources.schemas import RAW_ORDER_ITEMS
 from orderlens.sources.tables import ShopTables
 
@@ -54,9 +54,10 @@ def clean_load(spark: SparkSession, tables_dir: str, output_dir: str | None = No
                as_of=None) -> DataFrame:
     """Clean the four raw tables, publish them and the issue counts.
 
-    The tables are written as Parquet under ``output_dir`` and registered
-    as ``customers``, ``products``, ``orders``, ``order_items`` and
-    ``issues``. Returns the row count of each published table.
+    Each table is written as the next version of ``<output_dir>/<name>``
+    and registered as ``customers``, ``products``, ``orders``,
+    ``order_items`` and ``issues``. Returns the row count of each published
+    table.
     """
     out = (output_dir or scratch_path(spark, "clean_load")).rstrip("/")
     t = ShopTables(spark, tables_dir)
@@ -74,7 +75,8 @@ def clean_load(spark: SparkSession, tables_dir: str, output_dir: str | None = No
 
 def export_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     as_of=None) -> DataFrame:
-    """Write each shop analysis as headed CSV to its own folder.
+    """Write each shop analysis as headed CSV, the next version of
+    ``<output_dir>/<analysis>``.
 
     Rows are counted while they are written (``DataFrame.observe``); a
     failing analysis is recorded and the others carry on.
@@ -86,13 +88,22 @@ def export_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None
             df = job(spark, tables_dir, as_of=as_of) if name == "monthly_order_counts" \
                 else job(spark, tables_dir)
             seen = Observation(name)
-            write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out}/{name}")
+            observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+            versions = Versions(spark, f"{out}/{name}")
+            versions.write(versions.next_version(), lambda p: write_csv(observed, p))
             manifest.append((name, "ok", int(seen.get["rows"])))
         except Exception:  # a failed analysis is reported, not raised
             manifest.append((name, "failed", None))
     return spark.createDataFrame(manifest, "analysis STRING, status STRING, row_count BIGINT")
 
 
+def latest_output(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version under ``root``."""
+    versions = Versions(spark, root)
+    latest = versions.latest()
+    return versions.path(latest) if latest is not None else None
+
+
 def issues_report_text(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None, as_of=None) -> DataFrame:
     """Write the issue counts as 'label: count' lines and read them back."""
@@ -106,16 +117,19 @@ def issues_report_text(spark: SparkSession, tables_dir: str,
         F.concat_ws(" ", "table_name", "check"))
     lines = issues.select(F.concat(label, F.lit(": "),
                                    F.col("issue_count").cast("string")).alias("line"))
-    write_lines(lines, "line", out)
-    return read_lines(spark, out)
+    versions = Versions(spark, out)
+    path = versions.write(versions.next_version(), lambda p: write_lines(lines, "line", p))
+    return read_lines(spark, path)
 
 
 def order_items_csv_round_trip(spark: SparkSession, tables_dir: str,
                                output_dir: str | None = None) -> DataFrame:
     """Export every order line as headed CSV and read it back typed."""
     out = output_dir or scratch_path(spark, "order_items_csv")
-    write_csv(ShopTables(spark, tables_dir).raw_items, out)
-    return read_csv(spark, out, RAW_ORDER_ITEMS)
+    raw = ShopTables(spark, tables_dir).raw_items
+    versions = Versions(spark, out)
+    path = versions.write(versions.next_version(), lambda p: write_csv(raw, p))
+    return read_csv(spark, path, RAW_ORDER_ITEMS)
 
 
 def order_status_upsert(spark: SparkSession, tables_dir: str,

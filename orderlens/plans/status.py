@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import month_text
 from orderlens.plans.quality import clean_status_events
 from orderlens.session import checkpoint_dir
-from orderlens.sources.files import Snapshots
+from orderlens.sources.files import Versions, write_parquet
 
 
 def known_events(status_log: DataFrame, orders: DataFrame) -> DataFrame:
@@ -70,22 +70,24 @@ def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
                        events: DataFrame, version: int | None = None) -> int:
     """Merge status events into the current-status table under ``root``.
 
-    The table is kept as numbered snapshots (``<root>/status``), next to a
-    ledger of the events already applied (``<root>/events``). A merge reads
-    the newest snapshot below ``version``, skips events the ledger already
-    holds, updates the orders they touch (the latest change wins, however
-    late it arrives; counts add up), inserts orders it has not seen, and
-    writes snapshot ``version`` (by default the next one). The ledger part is
-    written first, so a merge cut short is simply run again, and running a
-    merge again with the same events changes nothing. Returns the version
-    written.
+    The table is kept as numbered, write-once snapshots (``<root>/status``),
+    next to a ledger of the events already applied (``<root>/events``). A
+    merge reads the newest snapshot below ``version``, skips events the
+    ledger already holds, updates the orders they touch (the latest change
+    wins, however late it arrives; counts add up), inserts orders it has not
+    seen, and writes snapshot ``version`` (by default the next one). The
+    ledger part is written first; a merge cut short is simply run again, a
+    version that is already complete is not written twice, and running a
+    merge again with the same events changes nothing. Returns the version.
     """
     checkpoint_dir(spark)
-    status = Snapshots(spark, f"{root}/status")
-    ledger = Snapshots(spark, f"{root}/events")
+    status = Versions(spark, f"{root}/status")
+    ledger = Versions(spark, f"{root}/events")
     done = status.versions()
     if version is None:
-        version = (done[-1] + 1) if done else 1
+        version = status.next_version()
+    elif version in done:
+        return version
     earlier = [v for v in done if v < version]
     base = earlier[-1] if earlier else None
 
@@ -93,17 +95,13 @@ def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
     applied = [v for v in ledger.versions() if base is not None and v <= base]
     new = known
     if applied:
-        seen = spark.read.schema(EVENT_LEDGER_DDL).parquet(
-            *[ledger.path(v) for v in applied])
+        seen = ledger.read_parquet(applied, EVENT_LEDGER_DDL)
         new = known.join(seen, ["order_id", "changed_at"], "left_anti")
     new = new.checkpoint(eager=True)
-    ledger.write(new.select("order_id", "changed_at"), version)
+    ledger.write(version, lambda p: write_parquet(new.select("order_id", "changed_at"), p))
 
     fresh = status_per_order(new)
-    if base is not None:
-        current = status.read(base, schema=_ddl_schema(spark, STATUS_TABLE_DDL))
-    else:
-        current = spark.createDataFrame([], STATUS_TABLE_DDL)
+    current = status.read_parquet([base] if base is not None else [], STATUS_TABLE_DDL)
     exported = orders.select("order_id", F.col("status").alias("_exported")) \
         .dropDuplicates(["order_id"])
     merged = (exported.join(current, "order_id", "left")
@@ -119,18 +117,12 @@ def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
         .alias("status_changed_at"),
         (F.coalesce("event_count", F.lit(0)) + F.coalesce("events", F.lit(0)))
         .cast("long").alias("event_count"))
-    status.write(table, version)
+    status.write(version, lambda p: write_parquet(table, p))
     return version
 
 
 def read_order_status(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete snapshot of the current-status table."""
-    status = Snapshots(spark, f"{root}/status")
+    status = Versions(spark, f"{root}/status")
     latest = status.latest()
-    if latest is None:
-        return spark.createDataFrame([], STATUS_TABLE_DDL)
-    return status.read(latest, schema=_ddl_schema(spark, STATUS_TABLE_DDL))
-
-
-def _ddl_schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
+    return status.read_parquet([latest] if latest is not None else [], STATUS_TABLE_DDL)

@@ -3,8 +3,8 @@
 Sources are Parquet files read in file order (``maxFilesPerTrigger`` sets
 the micro-batch size). Every query keeps its progress in a checkpoint folder,
 and every sink is either Spark's exactly-once file sink or a ``foreachBatch``
-writer that overwrites the folder named after the batch id, so a batch run
-again after a failure replaces its own output. Keyed state (every order and
+writer that stores each batch as the write-once version numbered by its
+batch id, so a batch run again after a failure adds nothing twice. Keyed state (every order and
 item id seen, both join sides) lives in the RocksDB state store.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from orderlens.functions import net_amount, parse_customer_id, with_order_date
 from orderlens.plans.status import merge_order_status
+from orderlens.sources.files import Versions, write_parquet
 from orderlens.sources.schemas import (CLEAN_ORDER_ITEMS, CLEAN_ORDERS,
                                        RAW_ORDER_ITEMS, RAW_ORDERS,
                                        RAW_STATUS_LOG)
@@ -66,9 +67,13 @@ def _to_files(df: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
 
 
 def _per_batch(df: DataFrame, output: str, checkpoint: str, fn) -> StreamingQuery:
-    """Write ``fn(batch)`` of every micro-batch to ``<output>/batch=<id>``."""
+    """Write ``fn(batch)`` of every micro-batch as version ``batch_id`` of
+    ``output``; a replayed batch finds its version complete and adds nothing."""
+    spark = df.sparkSession
+    versions = Versions(spark, output)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        fn(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        versions.write(batch_id, lambda p: write_parquet(fn(batch), p))
     return (df.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -144,9 +149,9 @@ def regional_daily_revenue_stream(spark: SparkSession, orders_source: str,
 
 def read_regional_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
     """Combine the partial sums written so far."""
-    partials = spark.read.schema(
-        "region_code STRING, order_date DATE, daily_revenue DECIMAL(38,6)"
-    ).parquet(output)
+    versions = Versions(spark, output)
+    partials = versions.read_parquet(
+        versions.versions(), "region_code STRING, order_date DATE, daily_revenue DECIMAL(38,6)")
     return (partials.groupBy("region_code", "order_date")
             .agg(F.sum("daily_revenue").cast("decimal(38,6)").alias("daily_revenue")))
 
@@ -222,10 +227,11 @@ ISSUE_STREAM_CHECKS = [
 
 def read_issue_counts(spark: SparkSession, output: str) -> DataFrame:
     """Combine the partial counts into one row per check."""
-    reader = spark.read.schema("measure STRING, n BIGINT")
-    parts = reader.parquet(f"{output}/{ISSUE_STREAM_PARTS[0]}")
-    for part in ISSUE_STREAM_PARTS[1:]:
-        parts = parts.unionByName(reader.parquet(f"{output}/{part}"))
+    parts = None
+    for part in ISSUE_STREAM_PARTS:
+        versions = Versions(spark, f"{output}/{part}")
+        found = versions.read_parquet(versions.versions(), "measure STRING, n BIGINT")
+        parts = found if parts is None else parts.unionByName(found)
     names = sorted({m for _, _, a, b in ISSUE_STREAM_CHECKS for m in (a, b) if m})
     totals = parts.agg(*[F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("n"))),
                                     F.lit(0)).alias(m) for m in names])

@@ -26,6 +26,7 @@ def test_csv_round_trip_keeps_every_row_and_null(spark):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, original.collect()))
     again = publishing.order_items_csv_round_trip(spark, folder, out)
     assert again.count() == 4
+    assert publishing.latest_output(spark, out).endswith("v=2/attempt=0")
 
 
 def test_clean_load_publishes_and_reruns_without_duplicates(spark):
@@ -49,7 +50,8 @@ def test_export_writes_every_analysis_and_records_failures(spark):
                 publishing.export_analyses(spark, folder, out).collect()}
     assert len(manifest) == 16 and all(s == "ok" for s, _ in manifest.values())
     assert manifest["top_customers"][1] == jobs.top_customers(spark, folder).count()
-    written = spark.read.option("header", True).csv(f"{out}/revenue_by_category")
+    written = spark.read.option("header", True).csv(
+        publishing.latest_output(spark, f"{out}/revenue_by_category"))
     assert written.count() == manifest["revenue_by_category"][1]
     broken = {r.analysis: r.status for r in
               publishing.export_analyses(spark, "/nonexistent-tables", out).collect()}
@@ -115,3 +117,19 @@ def test_csv_exports_read_with_declared_schemas(spark):
     t = ShopTables(spark, csv_dir, fmt="csv")
     got = Counter(map(tuple, revenue_by_category(t.lines, t.products).collect()))
     assert got == Counter(map(tuple, by_parquet(spark, folder).collect()))
+
+
+def test_versions_skip_incomplete_attempts_and_never_rewrite(spark):
+    import os
+    from orderlens.sources.files import Versions, write_parquet
+    root = tempfile.mkdtemp(prefix="versions-")
+    v = Versions(spark, root)
+    df = spark.range(3)
+    first = v.write(1, lambda p: write_parquet(df, p))
+    assert v.write(1, lambda p: write_parquet(spark.range(9), p)) == first
+    os.makedirs(f"{root}/v=2/attempt=0")  # a write that was cut short
+    assert v.versions() == [1] and v.next_version() == 2
+    second = v.write(2, lambda p: write_parquet(spark.range(5), p))
+    assert second.endswith("v=2/attempt=1") and v.latest() == 2
+    assert os.path.isdir(f"{root}/v=2/attempt=0")
+    assert v.read_parquet([1], "id BIGINT").count() == 3
