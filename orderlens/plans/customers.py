@@ -7,6 +7,8 @@ are never keyed on the customer alone.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,28 +132,66 @@ def customer_value_quartiles(order_lines: DataFrame, orders: DataFrame,
         "customer_id", "total_value", "quartile", "quartile_label")
 
 
+# Ordering keys packed into one decimal(38,0): 18 digits for the date (null
+# sorts lowest) and 20 for the id, so min / max of a single fixed-width value
+# picks a line by (date, id) and Spark can aggregate it by hashing.
+_ID_SHIFT = 2 ** 63
+_ID_SPAN = 10 ** 20
+_DATE_SHIFT = 10 ** 17
+
+
+def _big(n: int) -> Column:
+    return F.lit(Decimal(n)).cast("decimal(38,0)")
+
+
+def _date_then_id(date: str, ident: str, id_descending: bool = False) -> Column:
+    micros = F.unix_micros(F.col(date).cast("timestamp")).cast("decimal(38,0)")
+    day_part = F.coalesce(micros + _big(_DATE_SHIFT), _big(0))
+    shifted = F.col(ident).cast("decimal(38,0)") + _big(_ID_SHIFT)
+    if id_descending:
+        shifted = _big(2 * _ID_SHIFT - 1) - shifted
+    return (day_part * _big(_ID_SPAN) + shifted).cast("decimal(38,0)")
+
+
+def _id_of(key: str, id_descending: bool = False) -> Column:
+    shifted = F.pmod(F.col(key), _big(_ID_SPAN))
+    if id_descending:
+        shifted = _big(2 * _ID_SHIFT - 1) - shifted
+    return (shifted - _big(_ID_SHIFT)).cast("long")
+
+
 def category_shift(order_lines: DataFrame, orders: DataFrame,
                    products: DataFrame) -> DataFrame:
     """First and latest purchased category per customer, and whether it moved.
 
     First: the line with the smallest (order_date, product_id), null dates
     first. Latest: the greatest order_date, then the smallest product_id.
-    Both are picked by one aggregate over structs.
+    Lines of unknown products are dropped first (a semi-join on product
+    ids); one fixed-width aggregate per customer then picks both products,
+    and only those two per customer are looked up for their category.
     """
     known = orders.filter(F.col("customer_id").isNotNull())
     lines = (sold_lines(order_lines, known, ("customer_id", "order_date"))
-             .join(products.select("product_id", "category"), "product_id"))
-    dated = F.col("order_date").isNotNull()
-    first = F.min(F.struct(dated, F.col("order_date"), F.col("product_id"),
-                           F.col("category")))
-    last = F.max(F.struct(dated, F.col("order_date"), -F.col("product_id"),
-                          F.col("category")))
+             .join(products.select("product_id"), "product_id", "left_semi"))
     picked = lines.groupBy("customer_id").agg(
-        first["category"].alias("first_category"),
-        last["category"].alias("last_category"))
+        F.min(_date_then_id("order_date", "product_id")).alias("_first"),
+        F.max(_date_then_id("order_date", "product_id", id_descending=True))
+        .alias("_last"))
+    ends = picked.select(
+        "customer_id",
+        _id_of("_first").alias("_first_product"),
+        _id_of("_last", id_descending=True).alias("_last_product"))
+    categories = products.select("product_id", "category")
+    first = categories.select(F.col("product_id").alias("_first_product"),
+                              F.col("category").alias("first_category"))
+    last = categories.select(F.col("product_id").alias("_last_product"),
+                             F.col("category").alias("last_category"))
+    named = (ends.join(first, "_first_product", "left")
+             .join(last, "_last_product", "left"))
     moved = (F.col("first_category").isNotNull() & F.col("last_category").isNotNull()
              & (F.col("first_category") != F.col("last_category")))
-    return picked.withColumn("category_shift", F.when(moved, "Yes").otherwise("No"))
+    return named.select("customer_id", "first_category", "last_category",
+                        F.when(moved, "Yes").otherwise("No").alias("category_shift"))
 
 
 def revenue_concentration(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -241,12 +281,11 @@ def revenue_by_customer_type(customers: DataFrame, order_lines: DataFrame,
 def repeat_purchase_rate(orders: DataFrame, days: int = 90) -> DataFrame:
     """Share of customers, by month of first order, ordering again in time.
 
-    With each dated order's predecessor (by date, then order_id), the first
-    order dated strictly after the customer's first date is the one whose
-    date exceeds its predecessor's for the first time, and that predecessor
-    holds the first date. So one aggregate per customer decides: the
-    smallest (predecessor, date) step with date > predecessor. No per-row
-    join on the customer is needed.
+    With each dated order's predecessor (by date, then order_id), a date
+    that exceeds its predecessor's is a new distinct date, and the smallest
+    such date is the customer's second distinct order date. So one
+    fixed-width aggregate per customer decides, with no per-row join on the
+    customer.
     """
     dated = orders.filter(F.col("customer_id").isNotNull()
                           & F.col("order_date").isNotNull()).select(
@@ -256,10 +295,9 @@ def repeat_purchase_rate(orders: DataFrame, days: int = 90) -> DataFrame:
     rises = F.col("order_date") > F.col("_prev")
     per_customer = steps.groupBy("customer_id").agg(
         F.min("order_date").alias("_first"),
-        F.min(F.when(rises, F.struct(F.col("_prev").alias("p"),
-                                     F.col("order_date").alias("d")))).alias("_step"))
+        F.min(F.when(rises, F.col("order_date"))).alias("_second"))
     window_end = F.col("_first") + F.make_dt_interval(secs=F.lit(days * 86400))
-    repeats = F.col("_step.d").isNotNull() & (F.col("_step.d") <= window_end)
+    repeats = F.col("_second").isNotNull() & (F.col("_second") <= window_end)
     return (per_customer.groupBy(month_text("_first").alias("first_month"))
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count_if(repeats).alias("repeaters"))

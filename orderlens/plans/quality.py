@@ -25,17 +25,18 @@ def _as_of(as_of: str | Column | None) -> Column:
 
 def normalize_order_dates(raw_orders: DataFrame) -> DataFrame:
     """Each order's raw date text next to its parsed timestamp (or null)."""
-    raw = raw_orders.dropDuplicates(["order_id"]).select(
-        "order_id", F.col("order_date").alias("order_date_raw"))
+    raw = raw_orders.select("order_id",
+                            F.col("order_date").alias("order_date_raw")).distinct()
     return with_order_date(raw, raw="order_date_raw", out="order_date")
 
 
 def missing_customer_ids(raw_orders: DataFrame) -> DataFrame:
     """Each order's raw customer id, the typed id and whether it is missing."""
-    typed = parse_customer_id("customer_id")
-    return (raw_orders.dropDuplicates(["order_id"])
-            .select("order_id", F.col("customer_id").alias("customer_id_raw"),
-                    typed.alias("customer_id"), typed.isNull().alias("missing")))
+    typed = parse_customer_id("customer_id_raw")
+    return (raw_orders.select("order_id", F.col("customer_id").alias("customer_id_raw"))
+            .distinct()
+            .select("order_id", "customer_id_raw", typed.alias("customer_id"),
+                    typed.isNull().alias("missing")))
 
 
 def normalize_product_names(raw_products: DataFrame) -> DataFrame:
@@ -97,9 +98,14 @@ def future_orders(orders: DataFrame, as_of: str | Column | None = None) -> DataF
 
 
 def clean_status_events(status_log: DataFrame) -> DataFrame:
-    """Status events once each, status trimmed and upper-cased."""
-    return (status_log.dropDuplicates(["order_id", "changed_at"])
-            .select("order_id", "changed_at", normalize_status("status").alias("status")))
+    """Status events once each, status trimmed and upper-cased.
+
+    Copies agree on every column, so removing repeated (order_id,
+    changed_at) keys is a plain distinct, aggregated by hashing.
+    """
+    return (status_log.select("order_id", "changed_at",
+                              normalize_status("status").alias("status"))
+            .distinct())
 
 
 def orphan_status_events(status_log: DataFrame, orders: DataFrame) -> DataFrame:

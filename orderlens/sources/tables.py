@@ -51,14 +51,18 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
 
     Rows are hash-partitioned on order_id first, ids and dates are parsed
     inside those partitions, and the repeated rows are removed there without
-    a second shuffle. Parsing before removing repeats lets the aggregate
-    carry fixed-width values, which Spark aggregates by hashing instead of
-    sorting whenever a query reads no other order column.
+    a second shuffle. Copies agree on every column, so the text columns can
+    join order_id as grouping keys and only fixed-width values are carried
+    as aggregates: Spark then removes repeats by hashing, never by sorting.
     """
     typed = raw_orders.repartition("order_id").select(
         "order_id", parse_customer_id("customer_id").alias("customer_id"),
         "order_date", "status", "region_code")
-    return with_order_date(typed).dropDuplicates(["order_id"])
+    once = (with_order_date(typed)
+            .groupBy("order_id", "status", "region_code")
+            .agg(F.first("customer_id").alias("customer_id"),
+                 F.first("order_date").alias("order_date")))
+    return once.select("order_id", "customer_id", "order_date", "status", "region_code")
 
 
 def clean_products(raw_products: DataFrame) -> DataFrame:

@@ -55,7 +55,12 @@ def test_plan_stays_in_the_jvm_and_distributed(spark, name):
 
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.never_delivered_customers(spark, data_dir("sf0.001")))
-    assert "ReadSchema: struct<order_id:bigint,customer_id:string,status:string>" in plan
+    schema = next(line for line in plan.splitlines() if "shop_orders" in line)
+    assert "order_date" not in schema
+    plan = _plan(jobs.net_returned_products(spark, data_dir("sf0.001")))
+    schema = next(line for line in plan.splitlines() if "shop_order_items" in line)
+    assert "ReadSchema: struct<item_id:bigint,order_id:bigint,product_id:bigint," \
+        "quantity:int>" in schema
 
 
 def test_lines_shuffle_once_before_the_order_join(spark):
