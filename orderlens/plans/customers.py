@@ -54,43 +54,40 @@ def never_delivered_customers(orders: DataFrame) -> DataFrame:
             .filter(F.col("_delivered") == 0).select("customer_id"))
 
 
+# A day before every order date: the bucket of orders without a date, which
+# sort first.
+_NO_DAY = "0001-01-01"
+
+
 def order_gap_risk(orders: DataFrame, days: float = 30) -> DataFrame:
     """Gap to the customer's previous order and an 'At Risk' flag.
 
     Orders of a customer run by date (null first), then order_id. The gap
     is in fractional days. Consecutive gaps telescope, so a customer's
     average non-null gap is (latest - earliest dated order) / (dated orders
-    - 1), a plain aggregate; the flag compares it exactly in seconds. The
-    flag reaches the orders through one row per (customer, day), so a
-    customer with a large share of all orders is still spread over days.
+    - 1); the flag compares it exactly in seconds. Both the previous date
+    and the customer's totals come from one summary row per (customer, day),
+    so a customer with a large share of all orders is spread over days.
     """
-    day = F.to_date("order_date")
     known = orders.filter(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date")
     with_prev = previous_in_order(
-        known, ["customer_id"], day, ["order_date", "order_id"], "order_date",
-        out="previous_order_date")
-    span = known.groupBy("customer_id").agg(
-        F.count("order_date").alias("_dated"),
-        F.timestamp_diff("SECOND", F.min("order_date"), F.max("order_date"))
-        .alias("_span"))
+        known, ["customer_id"], F.to_date("order_date"), ["order_date", "order_id"],
+        "order_date", out="previous_order_date",
+        bucket_floor=F.lit(_NO_DAY).cast("date"),
+        per_key={"_dated": F.sum("_rows"), "_earliest": F.min("_first"),
+                 "_latest": F.max("_last")})
+    span = F.timestamp_diff("SECOND", F.col("_earliest"), F.col("_latest"))
     at_risk = (F.col("_dated") >= 2) & (
-        F.col("_span").cast("decimal(38,6)")
+        span.cast("decimal(38,6)")
         > F.lit(days).cast("decimal(20,6)") * F.lit(86400)
         * (F.col("_dated") - 1).cast("decimal(20,0)"))
-    flags = span.select("customer_id",
-                        F.when(at_risk, "At Risk").otherwise("Normal").alias("risk_flag"))
-    customer_days = known.select("customer_id", day.alias("_day")).distinct()
-    day_flags = customer_days.join(flags, "customer_id")
     gap = (F.timestamp_diff("SECOND", F.col("previous_order_date"), F.col("order_date"))
            / F.lit(86400.0))
-    keyed = with_prev.withColumn("_day", day)
-    out = keyed.join(day_flags.withColumnRenamed("customer_id", "_c")
-                     .withColumnRenamed("_day", "_d"),
-                     (F.col("customer_id") == F.col("_c"))
-                     & F.col("_day").eqNullSafe(F.col("_d")))
-    return out.select("order_id", "customer_id", "order_date", "previous_order_date",
-                      gap.cast("double").alias("days_gap"), "risk_flag")
+    return with_prev.select(
+        "order_id", "customer_id", "order_date", "previous_order_date",
+        gap.cast("double").alias("days_gap"),
+        F.when(at_risk, "At Risk").otherwise("Normal").alias("risk_flag"))
 
 
 def monthly_spend_bands(order_lines: DataFrame, orders: DataFrame,
@@ -291,7 +288,8 @@ def repeat_purchase_rate(orders: DataFrame, days: int = 90) -> DataFrame:
                           & F.col("order_date").isNotNull()).select(
         "order_id", "customer_id", "order_date")
     steps = previous_in_order(dated, ["customer_id"], F.to_date("order_date"),
-                              ["order_date", "order_id"], "order_date", out="_prev")
+                              ["order_date", "order_id"], "order_date", out="_prev",
+                              bucket_floor=F.lit(_NO_DAY).cast("date"))
     rises = F.col("order_date") > F.col("_prev")
     per_customer = steps.groupBy("customer_id").agg(
         F.min("order_date").alias("_first"),
