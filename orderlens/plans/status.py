@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import month_text
 from orderlens.plans.quality import clean_status_events
-from orderlens.session import checkpoint_dir
 from orderlens.sources.files import Versions, write_parquet
 
 
@@ -63,7 +62,7 @@ def delivery_lead_times(orders: DataFrame, status_log: DataFrame) -> DataFrame:
 
 STATUS_TABLE_DDL = ("order_id BIGINT, current_status STRING, "
                     "status_changed_at TIMESTAMP_NTZ, event_count BIGINT")
-EVENT_LEDGER_DDL = "order_id BIGINT, changed_at TIMESTAMP_NTZ"
+EVENT_LEDGER_DDL = "order_id BIGINT, changed_at TIMESTAMP_NTZ, status STRING"
 
 
 def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
@@ -76,11 +75,11 @@ def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
     ledger already holds, updates the orders they touch (the latest change
     wins, however late it arrives; counts add up), inserts orders it has not
     seen, and writes snapshot ``version`` (by default the next one). The
-    ledger part is written first; a merge cut short is simply run again, a
+    ledger part (the new events themselves) is written first and read back
+    for the update; a merge cut short is simply run again, a
     version that is already complete is not written twice, and running a
     merge again with the same events changes nothing. Returns the version.
     """
-    checkpoint_dir(spark)
     status = Versions(spark, f"{root}/status")
     ledger = Versions(spark, f"{root}/events")
     done = status.versions()
@@ -95,10 +94,12 @@ def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
     applied = [v for v in ledger.versions() if base is not None and v <= base]
     new = known
     if applied:
-        seen = ledger.read_parquet(applied, EVENT_LEDGER_DDL)
+        seen = ledger.read_parquet(applied, EVENT_LEDGER_DDL).select(
+            "order_id", "changed_at")
         new = known.join(seen, ["order_id", "changed_at"], "left_anti")
-    new = new.checkpoint(eager=True)
-    ledger.write(version, lambda p: write_parquet(new.select("order_id", "changed_at"), p))
+    ledger.write(version, lambda p: write_parquet(
+        new.select("order_id", "changed_at", "status"), p))
+    new = ledger.read_parquet([version], EVENT_LEDGER_DDL)
 
     fresh = status_per_order(new)
     current = status.read_parquet([base] if base is not None else [], STATUS_TABLE_DDL)
