@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.jobs import analyses
@@ -78,8 +78,9 @@ def export_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Write each shop analysis as headed CSV, the next version of
     ``<output_dir>/<analysis>``.
 
-    Rows are counted while they are written (``DataFrame.observe``); a
-    failing analysis is recorded and the others carry on.
+    The row count in the manifest is read back from the written files, so
+    it counts what was actually saved; a failing analysis is recorded and
+    the others carry on.
     """
     out = (output_dir or scratch_path(spark, "analyses")).rstrip("/")
     manifest = []
@@ -87,11 +88,9 @@ def export_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None
         try:
             df = job(spark, tables_dir, as_of=as_of) if name == "monthly_order_counts" \
                 else job(spark, tables_dir)
-            seen = Observation(name)
-            observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
             versions = Versions(spark, f"{out}/{name}")
-            versions.write(versions.next_version(), lambda p: write_csv(observed, p))
-            manifest.append((name, "ok", int(seen.get["rows"])))
+            path = versions.write(versions.next_version(), lambda p: write_csv(df, p))
+            manifest.append((name, "ok", read_csv(spark, path, df.schema).count()))
         except Exception:  # a failed analysis is reported, not raised
             manifest.append((name, "failed", None))
     return spark.createDataFrame(manifest, "analysis STRING, status STRING, row_count BIGINT")
