@@ -18,6 +18,7 @@ from orderlens.functions import (gross_amount, money, parse_iso_date,
                                  percent_change, strip_outer_space)
 from orderlens.operators import top_k_per_group
 from orderlens.plans.common import sold_lines
+from orderlens.session import checkpoint_dir
 
 REPORT_TYPES = ("daily", "weekly", "monthly")
 GRAIN_UNITS = {"daily": "day", "weekly": "week", "monthly": "month"}
@@ -201,14 +202,21 @@ def report_request_validation(requests: DataFrame) -> DataFrame:
                           reason.isNull().alias("valid"), reason.alias("reason"))
 
 
+# grouping_id of the two grouping sets over (day, order_id, customer_id,
+# product_id): a set bit marks a column that is not grouped.
+_ORDER_SET = 0b0001
+_PRODUCT_SET = 0b0110
+
+
 def period_report_requests(requests: DataFrame, order_lines: DataFrame,
                            orders: DataFrame, products: DataFrame,
                            top_n: int = 3) -> DataFrame:
     """Answer every valid report request; invalid ones get null figures.
 
     Requests are expanded to their days (current and preceding range) and
-    equi-joined on the day with per-(day, customer) order facts, so all
-    requests are answered by one distributed job, however many there are.
+    equi-joined on the day with per-(day, customer) order facts and
+    per-(day, product) gross revenue, so all requests are answered by one
+    distributed job, however many there are. The lines are read once.
     """
     checked = report_request_validation(requests)
     valid = checked.filter("valid").select(
@@ -222,8 +230,21 @@ def period_report_requests(requests: DataFrame, order_lines: DataFrame,
         F.explode(F.sequence("prev_start", "end_date")).alias("day"))
     days = days.withColumn("_current", F.col("day") >= F.col("start_date"))
 
-    facts = order_facts(order_lines, orders.filter(F.col("order_date").isNotNull()))
-    per_day = (facts.groupBy(F.to_date("order_date").alias("day"), "customer_id")
+    # One pass over the lines: per order (for counts, revenue, customers) and
+    # per product (for gross revenue), both per day, as two grouping sets of
+    # a single aggregate; the small result is checkpointed for both uses.
+    checkpoint_dir(orders.sparkSession)
+    sold = (sold_lines(order_lines, orders.filter(F.col("order_date").isNotNull()),
+                       ("customer_id", "order_date"))
+            .withColumn("day", F.to_date("order_date"))
+            .withColumn("gross", gross_amount()))
+    facts = (sold.groupingSets([["day", "order_id", "customer_id"], ["day", "product_id"]],
+                               "day", "order_id", "customer_id", "product_id")
+             .agg(F.sum("net").alias("net"), F.sum("gross").alias("gross"),
+                  F.grouping_id().alias("_set"))
+             .checkpoint(eager=True))
+    per_order = facts.filter(F.col("_set") == _ORDER_SET)
+    per_day = (per_order.groupBy("day", "customer_id")
                .agg(F.count(F.lit(1)).alias("_orders"), F.sum("net").alias("_net")))
     cur = F.col("_current")
     stats = (days.join(per_day, "day")
@@ -234,10 +255,8 @@ def period_report_requests(requests: DataFrame, order_lines: DataFrame,
                   F.sum(F.when(~cur, F.col("_orders"))).alias("_p_orders"),
                   F.sum(F.when(~cur, F.col("_net"))).alias("_p_net")))
 
-    gross_per_day = (order_lines.join(orders.filter(F.col("order_date").isNotNull())
-                                      .select("order_id", "order_date"), "order_id")
-                     .groupBy(F.to_date("order_date").alias("day"), "product_id")
-                     .agg(F.sum(gross_amount()).alias("gross"))
+    gross_per_day = (facts.filter(F.col("_set") == _PRODUCT_SET)
+                     .select("day", "product_id", "gross")
                      .join(products.select("product_id", "product_name"), "product_id")
                      .groupBy("day", "product_name").agg(F.sum("gross").alias("gross")))
     per_name = (days.filter(cur).join(gross_per_day, "day")
