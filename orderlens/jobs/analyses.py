@@ -56,6 +56,12 @@ def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.revenue_rollup(t.order_lines, t.orders, t.products)
 
 
+def order_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.order_line_facts(t.order_lines, t.unkeyed_lines, t.orders, t.products,
+                                    t.customers)
+
+
 def monthly_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return revenue.monthly_status_mix(t.orders)

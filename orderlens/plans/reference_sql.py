@@ -835,3 +835,15 @@ _EXPORTED = [
 EXPORT_ANALYSES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS analysis, 'ok' AS status, CAST(count(*) AS BIGINT) AS row_count "
     f"FROM ({query}) AS q{i}" for i, (name, query) in enumerate(_EXPORTED))
+
+
+ORDER_LINE_FACTS_SQL = _with("""
+SELECT i.item_id, i.order_id, i.product_id, o.customer_id, o.order_date, o.status,
+       o.region_code, p.product_name, p.category, c.customer_type, i.quantity,
+       i.unit_price, i.discount_percent,
+       CAST(i.quantity * i.unit_price AS DECIMAL(38,6)) AS gross,
+       CAST(i.quantity * i.unit_price * (100 - i.discount_percent) * 0.01
+            AS DECIMAL(38,6)) AS net
+FROM items i LEFT JOIN orders o USING (order_id)
+LEFT JOIN products p USING (product_id)
+LEFT JOIN shop_customers c ON c.customer_id = o.customer_id""")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import (exact_money, money, month_text, net_amount,
-                                 percent_change, ratio)
+from orderlens.functions import (exact_money, gross_amount, money, month_text,
+                                 net_amount, percent_change, ratio)
 from orderlens.plans.common import sold_lines
 
 
@@ -128,3 +128,29 @@ def monthly_status_mix(orders: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("order_count")))
     month_total = F.sum("order_count").over(Window.partitionBy("month"))
     return counts.withColumn("share", ratio("order_count", month_total, 4))
+
+
+def order_line_facts(order_lines: DataFrame, unkeyed_lines: DataFrame,
+                     orders: DataFrame, products: DataFrame,
+                     customers: DataFrame) -> DataFrame:
+    """Every clean order line once, with its order, product and customer.
+
+    Left joins keep orphan lines, unknown products and unknown customers
+    (their attributes are null). Lines with an order_id meet their order in
+    the order_id partitions they already have; lines without one skip that
+    join. Net and gross amounts are exact. This is the line-level fact table
+    behind the reports.
+    """
+    order_cols = ["customer_id", "order_date", "status", "region_code"]
+    keyed = order_lines.join(orders.select("order_id", *order_cols), "order_id", "left")
+    unkeyed = unkeyed_lines.select(
+        "*", *[F.lit(None).cast(orders.schema[c].dataType).alias(c) for c in order_cols])
+    facts = (keyed.unionByName(unkeyed)
+             .join(products.select("product_id", "product_name", "category"),
+                   "product_id", "left")
+             .join(customers.select("customer_id", "customer_type"), "customer_id", "left"))
+    return facts.select(
+        "item_id", "order_id", "product_id", "customer_id", "order_date", "status",
+        "region_code", "product_name", "category", "customer_type", "quantity",
+        "unit_price", "discount_percent",
+        exact_money(gross_amount()).alias("gross"), exact_money(net_amount()).alias("net"))
