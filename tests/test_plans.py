@@ -15,7 +15,8 @@ CHECKED = ["revenue_by_category", "top_customers", "monthly_order_counts",
            "order_gap_risk", "monthly_spend_bands", "yoy_revenue", "category_shift",
            "cohort_retention", "product_pairs", "issues_report", "validity_policy",
            "period_comparison", "period_report_requests", "revenue_rollup",
-           "basket_size_distribution", "delivery_lead_times"]
+           "basket_size_distribution", "delivery_lead_times", "order_line_facts",
+           "repeat_purchase_rate", "customer_summary"]
 
 
 def _plan(df) -> str:
@@ -39,7 +40,9 @@ def _single_partition_windows(plan: str) -> list[str]:
                 level = depth(above)
             if len(ancestors) == 2:
                 break
-        if any(a.startswith("Window") for a in ancestors):
+        windows = [a for a in ancestors if a.startswith("Window")]
+        # Offsets of the distributed rank run over one row per partition.
+        if windows and not all("_part" in w for w in windows):
             found.append(line)
     return found
 
