@@ -104,3 +104,22 @@ def test_connected_components_against_brute_force(spark):
     nodes = {n for e in edges if e[0] != e[1] for n in e}
     expected = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
     assert got == expected
+
+
+def test_results_do_not_depend_on_the_partition_count(spark):
+    from orderlens.jobs import analyses as jobs
+
+    from .conftest import data_dir
+    folder = data_dir("odd")
+    results = []
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append([
+                sorted(map(tuple, jobs.customer_value_quartiles(spark, folder).collect())),
+                sorted(map(tuple, jobs.revenue_concentration(spark, folder).collect())),
+                sorted(map(tuple, jobs.order_gap_risk(spark, folder).collect()),
+                       key=lambda r: r[0])])
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
