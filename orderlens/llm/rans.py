@@ -24,7 +24,9 @@ _WORD = np.uint64(32)
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids and their frequencies, at least 1 each, summing to 2^20."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << SCALE_BITS
     if len(symbols) > total:
         raise ValueError(f"more than {total} distinct ids in one segment")
@@ -61,7 +63,9 @@ def _encode_equal(codes: np.ndarray, freqs: np.ndarray):
 def encode(ids: np.ndarray, symbols: np.ndarray, freqs: np.ndarray) -> list[dict]:
     """Blocks of at most ``BLOCK`` ids, each with what is needed to decode it
     alone: its number of ids, entry states, words and checksum."""
-    codes = np.searchsorted(symbols, ids)
+    code_of = np.zeros(int(symbols[-1]) + 1, np.int32)
+    code_of[symbols] = np.arange(len(symbols))
+    codes = code_of[ids]
     whole = len(ids) // BLOCK * BLOCK
     out = []
     for part, first in ((codes[:whole], 0), (codes[whole:], whole)):

@@ -28,11 +28,17 @@ def whole_tokens(definition: str) -> list[str]:
     return [w for w, e in zip(words, encoded) if len(e.ids) == 1]
 
 
-def _count_memo(shared: tuple[str, tuple[str, ...]]) -> PieceMemo:
-    definition, whole = shared
-    memo = PieceMemo(definition, len)
-    memo.known.update((w.encode(), 1) for w in whole)
-    return memo
+class _WholeTokenMemo(PieceMemo):
+    """Counts tokens of words; a whole token needs no merging."""
+
+    def __init__(self, shared: tuple[str, tuple[str, ...]]):
+        definition, whole = shared
+        super().__init__(definition, len)
+        self.whole = frozenset(whole)
+        self.update((w.encode(), 1) for w in whole)
+
+    def merge(self, pre_token: str) -> list[int]:
+        return [0] if pre_token in self.whole else super().merge(pre_token)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
@@ -48,12 +54,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
 
     @F.pandas_udf("n_bytes bigint, n_tokens bigint")
     def measure(texts: pd.Series) -> pd.DataFrame:
-        memo = worker_memo(_count_memo, shared.value)
+        tokens = worker_memo(_WholeTokenMemo, shared.value).__getitem__
         encoded = [(t or "").encode() for t in texts]
-        words = [t.split() for t in encoded]
-        count = memo.lookup(words)
         return pd.DataFrame({"n_bytes": [len(t) for t in encoded],
-                             "n_tokens": [sum(map(count, w)) for w in words]})
+                             "n_tokens": [sum(map(tokens, t.split())) for t in encoded]})
 
     return (docs.select("doc_id", measure("text").alias("_m"))
             .select("doc_id", "_m.n_bytes", "_m.n_tokens",

@@ -9,6 +9,7 @@ segment, and any block in it, decodes without the others.
 from __future__ import annotations
 
 import re
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ _ARROW = pa.schema([
 
 #: A space after white space and before white space or the end lies inside one
 #: token; before any other space a new token starts.
-_SPACE_INSIDE_TOKEN = re.compile(r"\s (?!\S)")
+_SPACE_INSIDE_TOKEN = re.compile(r" (?!\S)(?<=\s )")
 
 
 def _pieces(text: str) -> list[str]:
@@ -45,7 +46,7 @@ def _pieces(text: str) -> list[str]:
 
 
 def _id_memo(definition: str) -> PieceMemo:
-    return PieceMemo(definition, lambda ids: np.array(ids, "<u4").tobytes())
+    return PieceMemo(definition, lambda ids: pack(f"<{len(ids)}I", *ids))
 
 
 def _segment(part: int, seq: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
@@ -73,11 +74,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         part, seq, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            texts = [_pieces(t or "") for t in batch.column(1).to_pylist()]
-            ids_of = memo.lookup(texts)
-            for key, pieces in zip(keys, texts):
+            for key, text in zip(keys, batch.column(1).to_pylist()):
                 doc_ids.append(key)
-                ids.append(b"".join(map(ids_of, pieces)) + end)
+                ids.append(b"".join(map(memo.__getitem__, _pieces(text or ""))) + end)
                 size += len(ids[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield _segment(part, seq, doc_ids, ids)

@@ -1,70 +1,96 @@
-"""Exact tokenization that encodes each distinct piece of text once.
+"""Exact tokenization that merges each distinct piece of text once.
 
-Texts are cut where no token can cross. A new piece goes through the
-``tokenizers`` library; its result is remembered by the Python worker.
+Callers cut texts where no token can cross. A new piece is split into
+pre-tokens and merged by the ``tokenizers`` library's model; the result is
+remembered by the Python worker.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable
 from functools import lru_cache
 from typing import Any
 
+import regex
 from tokenizers import Tokenizer
 
-#: Results remembered per worker (about 200 bytes each); pieces beyond that,
-#: and very long ones, are encoded again in each batch that holds them.
-REMEMBERED = 800_000
+#: Results remembered per worker, about 200 bytes each: of pieces met once
+#: lately, and of pieces met again. Others, and very long ones, are merged anew.
+ONCE, AGAIN = 200_000, 600_000
 LONGEST_REMEMBERED = 64
-_AT_ONCE = 5000
 
+#: How byte-level tokenizers split a text unless they state a pattern.
+_BYTE_LEVEL = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+               r"|\s+(?!\S)|\s+")
+#: Below this character, normal forms and classes are the same in all versions
+#: of Unicode. Pieces with others go through the whole tokenizer.
+_PLAIN = "ɐ"
 
-class PieceMemo:
-    """``keep`` turns the ids of a piece into what is remembered of it."""
+
+def _byte_symbols() -> dict[int, str]:
+    """The printable character that stands for each byte in the vocabulary."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in own)
+    return {b: chr(b) for b in own} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+class PieceMemo(dict):
+    """Maps a piece (text, or its UTF-8) to ``keep`` of its list of ids."""
 
     def __init__(self, definition: str, keep: Callable[[list[int]], Any]):
-        self.tokenizer = Tokenizer.from_str(definition)
+        super().__init__()
         self.keep = keep
-        self.known: dict = {}
-        # Special tokens never merge with their neighbours, so one of them can
-        # part many pieces that are encoded as a single text.
-        special = self.tokenizer.get_added_tokens_decoder().items()
-        self.mark, self.mark_id = next(
-            ((token.content, i) for i, token in special if token.special), ("", -1))
-
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        if not self.mark or any(self.mark in p for p in pieces):
-            return [e.ids for e in self.tokenizer.encode_batch_fast(
-                pieces, add_special_tokens=False)]
-        ids = self.tokenizer.encode_batch_fast(
-            [self.mark.join(pieces)], add_special_tokens=False)[0].ids
-        found, start = [], 0
-        for _ in pieces[1:]:
-            end = ids.index(self.mark_id, start)
-            found.append(ids[start:end])
-            start = end + 1
-        return [*found, ids[start:]]
-
-    def lookup(self, texts: Iterable[list]) -> Callable[[Any], Any]:
-        """A function from any piece of ``texts`` (str or UTF-8) to its result."""
-        known = self.known
-        new = list(set().union(*texts) - known.keys())
-        passing = {}
-        for at in range(0, len(new), _AT_ONCE):
-            part = new[at:at + _AT_ONCE]
-            as_text = [p.decode() if isinstance(p, bytes) else p for p in part]
-            for piece, ids in zip(part, self.encode(as_text)):
-                small = len(piece) <= LONGEST_REMEMBERED and len(known) < REMEMBERED
-                (known if small else passing)[piece] = self.keep(ids)
-        if not passing:
-            return known.__getitem__
-        return lambda piece: known[piece] if piece in known else passing[piece]
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        spec = json.loads(definition)
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.lower = '"Lowercase"' in json.dumps(spec["normalizer"])
+        steps = spec["pre_tokenizer"].get("pretokenizers", [])
+        stated = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
+        self.split = regex.compile(stated[0] if stated else _BYTE_LEVEL).findall
+        self.symbols = _byte_symbols()
+        self.short: dict[str, list[int]] = {}
+        self.once: dict = {}
+
+    def merge(self, pre_token: str) -> list[int]:
+        if pre_token in self.short:
+            return self.short[pre_token]
+        symbols = pre_token.encode().decode("latin-1").translate(self.symbols)
+        ids = [t.id for t in self.model.tokenize(symbols)]
+        if len(pre_token) < 3:
+            self.short[pre_token] = ids
+        return ids
+
+    def encode(self, piece: str) -> list[int]:
+        if not piece.isascii() and max(piece) >= _PLAIN or any(
+                s in piece for s in self.special):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = []
+        for pre_token in self.split(piece.lower() if self.lower else piece):
+            ids += self.merge(pre_token)
+        return ids
+
+    def __missing__(self, piece):
+        kept = self.once.pop(piece, None)
+        if kept is not None:
+            if len(self) < AGAIN:
+                self[piece] = kept
+            else:
+                self.once[piece] = kept
+            return kept
+        kept = self.keep(self.encode(piece.decode() if isinstance(piece, bytes) else piece))
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self.once) >= ONCE:
+                self.once.clear()
+            self.once[piece] = kept
+        return kept
 
 
 @lru_cache(maxsize=4)
-def worker_memo(kind: Callable[[str], PieceMemo], definition: str) -> PieceMemo:
+def worker_memo(kind: Callable[[Any], PieceMemo], shared: Any) -> PieceMemo:
     """The worker's memo for a tokenizer, kept from task to task."""
-    return kind(definition)
+    return kind(shared)
 
 
 def read_definition(path: str) -> str:
