@@ -33,12 +33,12 @@ class _WholeTokenMemo(PieceMemo):
 
     def __init__(self, shared: tuple[str, tuple[str, ...]]):
         definition, whole = shared
-        super().__init__(definition, len)
+        super().__init__(definition, len, sum)
         self.whole = frozenset(whole)
         self.update((w.encode(), 1) for w in whole)
 
-    def merge(self, pre_token: str) -> list[int]:
-        return [0] if pre_token in self.whole else super().merge(pre_token)
+    def merge(self, pre_token: str) -> int:
+        return 1 if pre_token in self.whole else super().merge(pre_token)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:

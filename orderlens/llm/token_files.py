@@ -46,7 +46,7 @@ def _pieces(text: str) -> list[str]:
 
 
 def _id_memo(definition: str) -> PieceMemo:
-    return PieceMemo(definition, lambda ids: pack(f"<{len(ids)}I", *ids))
+    return PieceMemo(definition, lambda ids: pack(f"<{len(ids)}I", *ids), b"".join)
 
 
 def _segment(part: int, seq: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:

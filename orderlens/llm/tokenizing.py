@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 #: Results remembered per worker, about 200 bytes each: of pieces met once
 #: lately, and of pieces met again. Others, and very long ones, are merged anew.
-ONCE, AGAIN = 200_000, 600_000
+ONCE, AGAIN = 400_000, 1_000_000
 LONGEST_REMEMBERED = 64
 
 #: How byte-level tokenizers split a text unless they state a pattern.
@@ -36,11 +36,16 @@ def _byte_symbols() -> dict[int, str]:
 
 
 class PieceMemo(dict):
-    """Maps a piece (text, or its UTF-8) to ``keep`` of its list of ids."""
+    """Maps a piece, as UTF-8 or text, to what ``keep`` makes of its ids.
 
-    def __init__(self, definition: str, keep: Callable[[list[int]], Any]):
+    ``join`` makes the same of the results of a piece's pre-tokens.
+    """
+
+    def __init__(self, definition: str, keep: Callable[[list[int]], Any],
+                 join: Callable[[list], Any]):
         super().__init__()
-        self.keep = keep
+        self.keep, self.join = keep, join
+        self.once: dict = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         spec = json.loads(definition)
@@ -50,37 +55,32 @@ class PieceMemo(dict):
         stated = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
         self.split = regex.compile(stated[0] if stated else _BYTE_LEVEL).findall
         self.symbols = _byte_symbols()
-        self.short: dict[str, list[int]] = {}
-        self.once: dict = {}
 
-    def merge(self, pre_token: str) -> list[int]:
-        if pre_token in self.short:
-            return self.short[pre_token]
+    def merge(self, pre_token: str) -> Any:
         symbols = pre_token.encode().decode("latin-1").translate(self.symbols)
-        ids = [t.id for t in self.model.tokenize(symbols)]
-        if len(pre_token) < 3:
-            self.short[pre_token] = ids
-        return ids
-
-    def encode(self, piece: str) -> list[int]:
-        if not piece.isascii() and max(piece) >= _PLAIN or any(
-                s in piece for s in self.special):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        ids = []
-        for pre_token in self.split(piece.lower() if self.lower else piece):
-            ids += self.merge(pre_token)
-        return ids
+        return self.keep([t.id for t in self.model.tokenize(symbols)])
+
+    def encode(self, piece: str, as_key: Callable[[str], Any]) -> Any:
+        if not piece.isascii() and max(piece) >= _PLAIN or any(s in piece for s in self.special):
+            return self.keep(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        if self.lower:
+            piece = piece.lower()
+        if piece.isalpha() or piece[:1] == " " and piece[1:].isalpha():
+            return self.merge(piece)
+        parts = self.split(piece)
+        if len(parts) == 1:
+            return self.merge(parts[0])
+        return self.join([self[as_key(p)] for p in parts])
 
     def __missing__(self, piece):
         kept = self.once.pop(piece, None)
-        if kept is not None:
-            if len(self) < AGAIN:
-                self[piece] = kept
-            else:
-                self.once[piece] = kept
-            return kept
-        kept = self.keep(self.encode(piece.decode() if isinstance(piece, bytes) else piece))
-        if len(piece) <= LONGEST_REMEMBERED:
+        again = kept is not None and len(self) < AGAIN
+        if kept is None:
+            kept = (self.encode(piece.decode(), str.encode) if isinstance(piece, bytes)
+                    else self.encode(piece, str))
+        if again:
+            self[piece] = kept
+        elif len(piece) <= LONGEST_REMEMBERED:
             if len(self.once) >= ONCE:
                 self.once.clear()
             self.once[piece] = kept
