@@ -35,6 +35,8 @@ SIGNATURE_BITS = 2048
 #: Common shingles are those in at least ``COMMON`` of about ``SAMPLED`` texts.
 #: They only order the elements; links do not depend on them.
 SAMPLED, COMMON = 10_000, 10
+#: Up to so many ids (16 MB) are sent to every executor.
+BROADCAST_IDS = 2_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -105,7 +107,9 @@ def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    if ids.count() <= BROADCAST_IDS:  # else the texts are shuffled
+        ids = F.broadcast(ids)
     full = stored(docs.select(F.col("doc_id").cast("bigint"), "text")
                   .join(ids, "doc_id", "left_semi")
                   .mapInArrow(sets, "doc_id bigint, shingles array<bigint>"), "compared-sets")
