@@ -49,14 +49,17 @@ def _encode_equal(codes: np.ndarray, freqs: np.ndarray):
     state = np.full((blocks, lanes), _LOWEST)
     words = np.empty((blocks, steps, lanes), "<u4")
     full = np.empty((blocks, steps, lanes), bool)
+    scale = np.uint64(1 << SCALE_BITS)
     for step in range(steps - 1, -1, -1):
         code = codes[:, step]
-        f = freq[code]
+        f = freq.take(code)
         over = state >= f << np.uint64(63 - SCALE_BITS)
         words[:, step], full[:, step] = state, over
-        state = np.where(over, state >> _WORD, state)
+        state[over] >>= _WORD
         whole = state // f
-        state = (whole << _SCALE) + (state - whole * f) + start[code]
+        whole *= scale - f
+        state += whole
+        state += start.take(code)
     return state, [words[b][full[b]] for b in range(blocks)]
 
 
@@ -85,22 +88,24 @@ def _decode_equal(blocks: list[dict], symbols: np.ndarray, freqs: np.ndarray,
                   slots: np.ndarray) -> np.ndarray:
     steps = -(-blocks[0]["n_ids"] // LANES)
     freq, start = freqs.astype(np.uint64), _starts(freqs)
+    codes = np.empty((steps, len(blocks), LANES), np.int32)
     state = np.stack([np.frombuffer(b["states"], "<u8") for b in blocks])
     streams = [np.frombuffer(b["words"], "<u4") for b in blocks]
     words = np.concatenate([*streams, np.zeros(1, "<u4")]).astype(np.uint64)
     at = np.cumsum([0, *map(len, streams[:-1])])[:, None] - 1
-    out = np.empty((len(blocks), steps, LANES), "<u4")
     low = np.uint64((1 << SCALE_BITS) - 1)
     for step in range(steps):
         slot = state & low
-        code = slots[slot]
-        out[:, step] = symbols[code]
-        state = freq[code] * (state >> _SCALE) + slot - start[code]
+        code = codes[step] = slots.take(slot.view(np.int64))
+        state >>= _SCALE
+        state *= freq.take(code)
+        state += slot
+        state -= start.take(code)
         empty = state < _LOWEST
         place = at + np.cumsum(empty, axis=1)
-        state = np.where(empty, state << _WORD | words[place], state)
+        state[empty] = state[empty] << _WORD | words.take(place[empty])
         at = place[:, -1:]
-    return out.reshape(len(blocks), -1)
+    return symbols[codes.transpose(1, 0, 2)].reshape(len(blocks), -1)
 
 
 def decode(blocks: list[dict], symbols: np.ndarray, freqs: np.ndarray) -> np.ndarray:
