@@ -8,8 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (decontamination, shingle_join, source_mix, token_counts, token_files,
-                           toxicity)
+from orderlens.llm import (backoff_lm, decontamination, outliers, shingle_join, source_mix, token_counts,
+                           token_files, toxicity)
+from orderlens.llm.personal_data import KINDS, find_personal_data
 from orderlens.session import scratch_path
 
 
@@ -73,3 +74,31 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near copies."""
     return shingle_join.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules of their language and source."""
+    return outliers.judge(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _held_out(7, 2)
+    scores = backoff_lm.score(docs, F.coalesce(~held_out, F.lit(True)))
+    return scores.withColumn("held_out", held_out)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts by kind."""
+    kinds = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", *[F.size(F.filter("base", lambda s: s["kind"] == k)).cast("bigint")
+                    .alias(f"n_{name}") for k, name in enumerate(KINDS)],
+        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
