@@ -25,9 +25,9 @@ from orderlens.session import checkpoint_dir
 #: Runs are made of the most frequent ``RUN_WORDS`` words, and the ``ARCS`` most
 #: frequent runs are kept. These bound the automaton, not the counts.
 RUN_WORDS, ARCS = 1000, 150_000
-#: Counts of the most frequent words are sent to every task (6 MB); the counts
+#: Counts of the most frequent words are sent to every task (2 MB); the counts
 #: of all others are joined.
-SENT_WORDS = 500_000
+SENT_WORDS = 100_000
 DISCOUNT = 0.5
 #: Stands for the end of a text.
 _END = np.array([0x656E64], np.uint64)
