@@ -30,7 +30,8 @@ from orderlens.llm.words import shingles
 from orderlens.operators.graph import connected_components
 from orderlens.session import checkpoint_dir, scratch_path
 
-#: Bits of a set's bitmap in the signature tree.
+#: Bits of the tree's bitmaps. A long text's own bitmap has more, at least four
+#: per element, and is folded for the tree.
 SIGNATURE_BITS = 2048
 #: Common shingles are those in at least ``COMMON`` of about ``SAMPLED`` texts.
 #: They only order the elements; links do not depend on them.
@@ -64,8 +65,8 @@ def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: its set's size, fingerprint, bitmap, how many elements the
-    bitmap hides, and the elements it is listed under."""
+    """Per document: its set's size, fingerprint and bitmap, and the elements it
+    is listed under."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
 
     def describe(batches):
@@ -76,24 +77,23 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 found = shingles(text, width)
                 n = len(found)
                 if not n:
-                    out.append((0, None, None, 0, []))
+                    out.append((0, None, None, []))
                     continue
-                rare = ~np.isin(found, frequent)
+                near = np.searchsorted(frequent, found)
+                rare = frequent.take(near, mode="clip") != found if len(frequent) else found == found
                 listed = n - -(-percent * n // 100) + 1
                 first = np.concatenate([found[rare], found[~rare]])[:listed]
-                bits = np.zeros(SIGNATURE_BITS, bool)
-                bits[found >> np.uint64(64 - SIGNATURE_BITS.bit_length() + 1)] = True
+                bits = np.zeros(max(SIGNATURE_BITS, 1 << (4 * n).bit_length()), bool)
+                bits[found & np.uint64(len(bits) - 1)] = True
                 out.append((n, blake2b(found.tobytes(), digest_size=16).digest(),
-                            np.packbits(bits).tobytes(), n - int(bits.sum()), first.view(np.int64)))
-            n, content, bits, hidden, first = zip(*out) if out else ((),) * 5
+                            np.packbits(bits, bitorder="little").tobytes(), first.view(np.int64)))
+            n, content, bits, first = zip(*out) if out else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(content, pa.binary()),
-                 pa.array(bits, pa.binary()), pa.array(hidden, pa.int64()),
-                 pa.array(first, pa.list_(pa.int64()))],
-                ["doc_id", "n", "content", "bits", "hidden", "first"])
+                 pa.array(bits, pa.binary()), pa.array(first, pa.list_(pa.int64()))],
+                ["doc_id", "n", "content", "bits", "first"])
 
-    schema = ("doc_id bigint, n bigint, content binary, bits binary, hidden bigint, "
-              "first array<bigint>")
+    schema = "doc_id bigint, n bigint, content binary, bits binary, first array<bigint>"
     return stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, schema),
                   "shingle-sets")
 
@@ -121,15 +121,37 @@ def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
                   .filter(100 * F.col("_both") >= percent * union).select("a", "b"), "links")
 
 
+def _fold(bits: int, width: int, to: int) -> int:
+    """A bitmap of ``width`` bits as one of ``to`` bits."""
+    while width > to:
+        width //= 2
+        bits = (bits | bits >> width) & ((1 << width) - 1)
+    return bits
+
+
+def _may_overlap(a: dict, b: dict, percent: int) -> bool:
+    """Whether two sets may be similar enough, by their own bitmaps.
+
+    A bitmap hides the elements that share a bit with others, so two sets
+    overlap by at most the bits they share and the lesser number hidden.
+    """
+    width = 8 * min(len(a["bits"]), len(b["bits"]))
+    x, y = (_fold(int.from_bytes(r["bits"], "little"), 8 * len(r["bits"]), width) for r in (a, b))
+    hidden = min(a["n"] - x.bit_count(), b["n"] - y.bit_count())
+    return (100 + percent) * ((x & y).bit_count() + hidden) >= percent * (a["n"] + b["n"])
+
+
 def tree_pairs(rows: list[dict], percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of sets of different classes that may be similar enough.
 
-    ``rows`` are sorted by class and size and hold doc_id, n, hidden, class and
-    bits. A bitmap hides ``hidden`` elements behind others, so two sets overlap
-    by at most the bits they share and the lesser ``hidden``.
+    ``rows`` are sorted by class and size and hold doc_id, n, class and bits. A
+    node is (bits, least n, greatest n, greatest number hidden, class if all
+    agree, row of a leaf, children).
     """
-    level = [(int.from_bytes(r["bits"]), r["n"], r["n"], r["hidden"], r["class"], r["doc_id"], ())
-             for r in rows]
+    level = []
+    for r in rows:
+        bits = _fold(int.from_bytes(r["bits"], "little"), 8 * len(r["bits"]), SIGNATURE_BITS)
+        level.append((bits, r["n"], r["n"], r["n"] - bits.bit_count(), r["class"], r, ()))
     while len(level) > 1:
         level = [x[0] if len(x) == 1 else (
             x[0][0] | x[1][0], min(x[0][1], x[1][1]), max(x[0][2], x[1][2]), max(x[0][3], x[1][3]),
@@ -149,7 +171,8 @@ def tree_pairs(rows: list[dict], percent: int) -> Iterator[tuple[int, int]]:
         if (100 + percent) * ((a[0] & b[0]).bit_count() + min(a[3], b[3])) < percent * (a[1] + b[1]):
             continue
         if not a[6] and not b[6]:
-            yield min(a[5], b[5]), max(a[5], b[5])
+            if _may_overlap(a[5], b[5], percent):
+                yield tuple(sorted((a[5]["doc_id"], b[5]["doc_id"])))
         elif not b[6] or a[6] and a[2] - a[1] >= b[2] - b[1]:
             waiting += [(x, b) for x in a[6]]
         else:
@@ -210,10 +233,15 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     unlinked = (lists.drop("least").join(linked, "doc_id", "left")
                 .withColumn("class", F.coalesce("_class", "doc_id"))
                 .withColumn("_mixed", F.min("class").over(element) != F.max("class").over(element))
-                .filter("_mixed"))
+                .withColumn("_members", F.bit_xor(F.xxhash64("doc_id")).over(element))
+                .withColumn("_rows", F.count(F.lit(1)).over(element)).filter("_mixed"))
+    # Elements of one passage list the same texts; one of them will do.
+    same_members = Window.partitionBy("_members", "_rows")
+    unlinked = unlinked.withColumn("_one", F.min("element").over(same_members)).filter(
+        "element = _one")
     pairs = _tree_search(
         unlinked.select("element", "doc_id", "n", "class")
-        .join(single.select("doc_id", "bits", "hidden").dropDuplicates(["doc_id"]), "doc_id"), percent)
+        .join(single.select("doc_id", "bits").dropDuplicates(["doc_id"]), "doc_id"), percent)
     more = _links(docs, stored(pairs.join(to_least, ["a", "b"], "left_anti"), "pairs"), width, percent)
     if not more.isEmpty():
         linked = connected_components(links.union(more), "a", "b").select(
