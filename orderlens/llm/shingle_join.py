@@ -30,9 +30,9 @@ from orderlens.llm.words import shingles
 from orderlens.operators.graph import connected_components
 from orderlens.session import checkpoint_dir, scratch_path
 
-#: Bits of the tree's bitmaps. A long text's own bitmap has more, at least four
+#: Bits of the tree's bitmaps. A long text's own bitmap has more, at least two
 #: per element, and is folded for the tree.
-SIGNATURE_BITS = 2048
+SIGNATURE_BITS = 1024
 #: Common shingles are those in at least ``COMMON`` of about ``SAMPLED`` texts.
 #: They only order the elements; links do not depend on them.
 SAMPLED, COMMON = 10_000, 10
@@ -83,7 +83,7 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 rare = frequent.take(near, mode="clip") != found if len(frequent) else found == found
                 listed = n - -(-percent * n // 100) + 1
                 first = np.concatenate([found[rare], found[~rare]])[:listed]
-                bits = np.zeros(max(SIGNATURE_BITS, 1 << (4 * n).bit_length()), bool)
+                bits = np.zeros(max(SIGNATURE_BITS, 1 << (2 * n).bit_length()), bool)
                 bits[found & np.uint64(len(bits) - 1)] = True
                 out.append((n, blake2b(found.tobytes(), digest_size=16).digest(),
                             np.packbits(bits, bitorder="little").tobytes(), first.view(np.int64)))
