@@ -62,18 +62,23 @@ def exact_money(c: str | Column) -> Column:
     return _col(c).cast("decimal(38,6)")
 
 
+def _millionths(c: str | Column) -> Column:
+    return (_col(c).cast("decimal(32,6)") * F.lit(10 ** 6).cast("decimal(7,0)")).cast("decimal(32,0)")
+
+
 def ratio(numerator: str | Column, denominator: str | Column,
           scale: int = 4) -> Column:
     """numerator / denominator rounded half away from zero, as a double.
 
-    Division happens in decimal (14 fraction digits) so the rounding of
-    exact ties does not depend on binary floating point. Null when the
+    Both are taken as whole millionths and divided as whole numbers, so exact
+    ties round the same way at any size (amounts up to 10^25). Null when the
     denominator is 0 or null.
     """
-    num = _col(numerator).cast("decimal(24,6)")
-    den = _col(denominator).cast("decimal(24,6)")
-    quotient = F.when(den != 0, num / den)
-    return F.round(quotient, scale).cast("double")
+    num, den = _millionths(numerator), _millionths(denominator)
+    twice = F.abs(num) * F.lit(2 * 10 ** scale).cast("decimal(10,0)") + F.abs(den)
+    steps = F.call_function("div", twice, F.abs(den) * F.lit(2).cast("decimal(1,0)"))
+    signed = F.when((num < 0) != (den < 0), -steps).otherwise(steps)
+    return F.when(den != 0, signed / F.lit(float(10 ** scale)))
 
 
 def percent_change(current: str | Column, previous: str | Column,
@@ -82,10 +87,8 @@ def percent_change(current: str | Column, previous: str | Column,
 
     Rounded half away from zero; null when the base is 0 or null.
     """
-    cur = _col(current).cast("decimal(24,6)")
-    prev = _col(previous).cast("decimal(24,6)")
-    quotient = F.when(prev != 0, (cur - prev) / prev * _hundred())
-    return F.round(quotient, scale).cast("double")
+    cur, prev = (_col(c).cast("decimal(32,6)") for c in (current, previous))
+    return ratio((cur - prev) * F.lit(100).cast("decimal(3,0)"), prev, scale)
 
 
 def tile_of_position(position: str | Column, total: str | Column,

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 # Accepted order date layouts, matched against the whole text.
-ISO_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-DAY_FIRST_DATE = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
-ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+ISO_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+DAY_FIRST_DATE = r"^(\d{1,2})-(\d{1,2})-(\d{4})\z"
+ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 # A customer id: digits, optionally followed by a decimal point and zeros.
 WHOLE_NUMBER = r"^(\d+)(\.0*)?$"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (baskets, customers, periods, products, quality,
                              revenue, status)
-from orderlens.sources.tables import ShopTables
+from orderlens.sources.tables import ShopTables, exported_at
 
 # Report range used when a period job is run without one: November 2025, the
 # busiest month of the shop's calendar.
@@ -33,7 +33,7 @@ def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_order_counts(spark: SparkSession, tables_dir: str, as_of=None,
                          months: int = 12) -> DataFrame:
     t = _t(spark, tables_dir)
-    return revenue.monthly_order_counts(t.orders, as_of, months)
+    return revenue.monthly_order_counts(t.orders, as_of or exported_at(spark, tables_dir), months)
 
 
 def regional_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,14 +111,15 @@ def order_gap_risk(spark: SparkSession, tables_dir: str, days: float = 30) -> Da
     return customers.order_gap_risk(t.orders, days)
 
 
-def monthly_spend_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_spend_bands(spark: SparkSession, tables_dir: str, low: float = 5000,
+                        high: float = 10000) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.monthly_spend_bands(t.order_lines, t.orders)
+    return customers.monthly_spend_bands(t.order_lines, t.orders, low, high)
 
 
-def customer_value_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_value_quartiles(spark: SparkSession, tables_dir: str, tiles: int = 4) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.customer_value_quartiles(t.order_lines, t.orders)
+    return customers.customer_value_quartiles(t.order_lines, t.orders, tiles)
 
 
 def category_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +257,8 @@ def zero_quantity_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def future_orders(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return quality.future_orders(_t(spark, tables_dir).orders, as_of)
+    return quality.future_orders(_t(spark, tables_dir).orders,
+                                 as_of or exported_at(spark, tables_dir))
 
 
 def orphan_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,38 +291,38 @@ def delivery_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Period reports ----------------------------------------------------------
 
-def period_summary(spark: SparkSession, tables_dir: str, start=DEFAULT_REPORT_START,
-                   end=DEFAULT_REPORT_END, include_end_day: bool = True) -> DataFrame:
+def period_summary(spark: SparkSession, tables_dir: str, start_date=DEFAULT_REPORT_START,
+                   end_date=DEFAULT_REPORT_END, include_end_day: bool = True) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.period_summary(t.order_lines, t.orders, start, end, include_end_day)
+    return periods.period_summary(t.order_lines, t.orders, start_date, end_date, include_end_day)
 
 
 def period_top_products(spark: SparkSession, tables_dir: str,
-                        start=DEFAULT_REPORT_START, end=DEFAULT_REPORT_END,
+                        start_date=DEFAULT_REPORT_START, end_date=DEFAULT_REPORT_END,
                         include_end_day: bool = True) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.period_top_products(t.order_lines, t.orders, t.products, start, end,
+    return periods.period_top_products(t.order_lines, t.orders, t.products, start_date, end_date,
                                        include_end_day)
 
 
 def previous_period_summary(spark: SparkSession, tables_dir: str,
-                            start=DEFAULT_REPORT_START,
-                            end=DEFAULT_REPORT_END) -> DataFrame:
+                            start_date=DEFAULT_REPORT_START,
+                            end_date=DEFAULT_REPORT_END) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.previous_period_summary(t.order_lines, t.orders, start, end)
+    return periods.previous_period_summary(t.order_lines, t.orders, start_date, end_date)
 
 
-def period_comparison(spark: SparkSession, tables_dir: str, start=DEFAULT_REPORT_START,
-                      end=DEFAULT_REPORT_END) -> DataFrame:
+def period_comparison(spark: SparkSession, tables_dir: str, start_date=DEFAULT_REPORT_START,
+                      end_date=DEFAULT_REPORT_END) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.period_comparison(t.order_lines, t.orders, start, end)
+    return periods.period_comparison(t.order_lines, t.orders, start_date, end_date)
 
 
 def periodic_report(spark: SparkSession, tables_dir: str,
-                    grain: str = DEFAULT_PERIODIC_GRAIN, start=DEFAULT_REPORT_START,
-                    end=DEFAULT_PERIODIC_END) -> DataFrame:
+                    grain: str = DEFAULT_PERIODIC_GRAIN, start_date=DEFAULT_REPORT_START,
+                    end_date=DEFAULT_PERIODIC_END) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.periodic_report(t.order_lines, t.orders, grain, start, end)
+    return periods.periodic_report(t.order_lines, t.orders, grain, start_date, end_date)
 
 
 def report_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

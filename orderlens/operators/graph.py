@@ -49,8 +49,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src",
+                         dst: str = "dst") -> DataFrame:
     """Map every node that has an edge to the smallest node of its component.
 
     Returns ``node`` and ``component``.
@@ -60,12 +60,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                             F.least(src, dst).alias("v"))
                .filter(F.col("u") != F.col("v")).distinct()
                .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = current.select(F.col("v").alias("node"),
                            F.col("v").alias("component")).distinct()
     members = current.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -152,7 +152,7 @@ SELECT DISTINCT item_id, order_id, product_id, quantity FROM shop_order_items
 WHERE quantity = 0"""
 FUTURE_ORDERS_SQL = _with("""
 SELECT order_id, order_date FROM orders
-WHERE order_date > CAST(current_localtimestamp() AS TIMESTAMP)""")
+WHERE order_date > (SELECT max(exported_at) FROM shop_export)""")
 ORPHAN_ORDER_CUSTOMERS_SQL = _with("""
 SELECT order_id, customer_id FROM orders o
 WHERE customer_id IS NOT NULL
@@ -238,7 +238,7 @@ GROUP BY p.category""")
 MONTHLY_ORDER_COUNTS_SQL = _with("""
 SELECT strftime(order_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS order_count
 FROM orders
-WHERE order_date >= CAST(current_date - INTERVAL 12 MONTH AS TIMESTAMP)
+WHERE order_date >= (SELECT CAST(max(exported_at) AS DATE) - INTERVAL 12 MONTH FROM shop_export)
 GROUP BY 1""")
 
 REGIONAL_RUNNING_REVENUE_SQL = _with("""

@@ -33,20 +33,16 @@ def build_session(app_name: str = "orderlens", master: str | None = None,
 
 
 def cluster_conf(input_bytes: int, total_cores: int,
-                 partition_bytes: int = 1024 * 1024 * 1024,
-                 max_shuffle_partitions: int = 65536) -> dict[str, str]:
+                 partition_bytes: int = 1024 * 1024 * 1024) -> dict[str, str]:
     """Settings for a cluster run over ``input_bytes`` of raw tables.
 
     Scans split into ``partition_bytes`` pieces (a column subset of them is
     read); shuffles start with about one partition per ``partition_bytes``
-    of input, at least two waves over all cores and at most
-    ``max_shuffle_partitions`` (map x reduce shuffle blocks grow with the
-    product). Adaptive execution coalesces small partitions and splits skewed
+    of input, at least two waves over all cores. Adaptive execution coalesces small partitions and splits skewed
     join partitions. Broadcasts stay below 64 MiB and are decided from
     measured sizes.
     """
-    partitions = min(max_shuffle_partitions,
-                     max(2 * total_cores, -(-input_bytes // partition_bytes)))
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
     return {
         **DEFAULT_CONF,
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

@@ -26,6 +26,7 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"')
      .csv(path))
 
 
@@ -41,6 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
             .option("multiLine", multiline)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(path))
 

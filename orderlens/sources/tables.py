@@ -17,6 +17,7 @@ the same as removing them by all columns.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +100,12 @@ def unkeyed_lines(raw_items: DataFrame) -> DataFrame:
     return raw_items.filter(F.col("order_id").isNull()).dropDuplicates(["item_id"])
 
 
+def exported_at(spark: SparkSession, tables_dir: str) -> datetime:
+    """The moment of the export: the "now" of orders, products and customers."""
+    export = spark.read.parquet(table_path(tables_dir, "shop_export"))
+    return export.agg(F.max("exported_at")).first()[0]
+
+
 class ShopTables:
     """Lazily built raw and clean DataFrames over one folder of tables."""
 

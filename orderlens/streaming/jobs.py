@@ -245,9 +245,13 @@ def read_issue_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def hourly_orders_stream(spark: SparkSession, source: str, output: str,
                          checkpoint: str, lateness: str = "2 hours",
-                         files_per_batch: int | None = None) -> StreamingQuery:
+                         files_per_batch: int | None = None,
+                         as_of: str | Column | None = None) -> StreamingQuery:
     """Orders per event-time hour; rows later than the watermark are dropped.
 
+    Orders dated after ``as_of`` (the run's clock by default) are left out: one
+    of them would move the watermark past all orders of the days between.
+
     Repeated orders within the watermark count once. An hour is written
     once the watermark has passed its end (append mode).
     """
@@ -256,7 +260,7 @@ def hourly_orders_stream(spark: SparkSession, source: str, output: str,
     # the session time zone (UTC by default).
     event_time = F.col("order_date").cast("timestamp")
     orders = (clean_order_rows(file_stream(spark, source, RAW_ORDERS, files_per_batch))
-              .filter(F.col("order_date").isNotNull())
+              .filter(F.col("order_date") <= _as_of(as_of))
               .withColumn("event_time", event_time)
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["order_id"]))

@@ -14,7 +14,7 @@ import pytest
 
 from orderlens.session import build_session
 
-SHOP_TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items",
+SHOP_TABLES = ["shop_export", "shop_customers", "shop_products", "shop_orders", "shop_order_items",
                "order_status_log", "report_requests"]
 
 

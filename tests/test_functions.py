@@ -102,3 +102,14 @@ def test_tile_arithmetic_matches_ntile(spark, n, tiles):
     got = df.select(tile_of_position("pos", F.lit(n), tiles).alias("t"),
                     F.ntile(tiles).over(Window.orderBy("pos")).alias("expected"))
     assert all(r.t == r.expected for r in got.collect())
+
+
+def test_order_dates_reject_a_trailing_line_break(spark):
+    assert _one_column(spark, ["06-08-2025\n", "2025-08-06 14:03:09\r\n"], parse_order_date) == [None, None]
+
+
+def test_ratios_of_very_large_amounts(spark):
+    big = spark.range(1).select(F.lit("100000000000000000000").cast("decimal(38,6)").alias("v"))
+    assert big.select(ratio("v", F.col("v") * 3)).first()[0] == 0.3333
+    small = spark.createDataFrame([(-1.0, 8.0), (1.0, 0.0), (None, 2.0)], "a double, b double")
+    assert [r[0] for r in small.select(ratio("a", "b", 2)).collect()] == [-0.13, None, None]

@@ -146,3 +146,16 @@ def test_hourly_watermark_drops_rows_that_arrive_too_late(spark):
     assert counts["2025-01-01 10:00:00"] == 2
     assert counts["2025-01-01 15:00:00"] == 1
     assert counts["2025-01-01 16:00:00"] == 1
+
+
+def test_hourly_counts_ignore_orders_dated_after_the_export(spark):
+    src = tempfile.mkdtemp(prefix="h-")
+    work = tempfile.mkdtemp(prefix="hw-")
+    _drop_files(spark, [order(1, 1, "2025-01-01 10:10:00"),
+                        order(2, 1, "2026-06-01 10:00:00")], RAW_ORDERS, src, "a")
+    for day in range(2, 6):
+        _drop_files(spark, [order(day + 1, 1, f"2025-01-0{day} 10:00:00")], RAW_ORDERS, src, f"b{day}")
+    streaming.run_until_caught_up(streaming.hourly_orders_stream(
+        spark, src, f"{work}/out", f"{work}/ck", "1 hour", 1, as_of="2025-02-01 00:00:00"))
+    hours = spark.read.parquet(f"{work}/out").select(F.col("hour_start").cast("string")).collect()
+    assert {h[0][:10] for h in hours} >= {f"2025-01-0{d}" for d in range(1, 5)}
