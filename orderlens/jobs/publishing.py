@@ -18,7 +18,7 @@ from orderlens.plans.status import merge_order_status, read_order_status
 from orderlens.session import scratch_path
 from orderlens.sources.files import (Versions, publish, read_csv, read_lines,
                                      write_csv, write_lines)
-from orderlens.sources.schemas import RAW_ORDER_ITEMS
+from orderlens.sources.schemas import RAW_ORDER_ITEMS, RAW_TABLES
 from orderlens.sources.tables import ShopTables
 
 # The sixteen shop analyses, in the order they are reported.
@@ -131,6 +131,37 @@ def order_items_csv_round_trip(spark: SparkSession, tables_dir: str,
     return read_csv(spark, path, RAW_ORDER_ITEMS)
 
 
+def csv_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the four raw exports as headed CSV and read them back typed.
+
+    One row per row of the four tables, named by table_name; an empty field is
+    null and every other value is unchanged. The text customer_id of orders is
+    order_customer_id. Order lines hold no text, so their files are read in
+    splits.
+    """
+    out = output_dir or scratch_path(spark, "csv_exports")
+    tables = ShopTables(spark, tables_dir)
+    parts = []
+    for name in ("customers", "products", "orders", "order_items"):
+        table = f"shop_{name}"
+        versions = Versions(spark, f"{out}/{table}")
+        path = versions.write(versions.next_version(), lambda p, t=table: write_csv(tables.raw(t), p))
+        read = read_csv(spark, path, RAW_TABLES[table], multiline=name != "order_items")
+        typed = [F.when(F.col(c) != "", F.col(c)).alias(c) if kind == "string" else F.col(c)
+                 for c, kind in read.dtypes]
+        read = read.select(F.lit(name).alias("table_name"), *typed)
+        parts.append(read.withColumnRenamed("customer_id", "order_customer_id")
+                     if name == "orders" else read)
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.select(
+        "table_name", "customer_id", "customer_name", "email", "registration_date", "customer_type",
+        "product_id", "product_name", "category", "subcategory", "cost_price", "order_id",
+        "order_customer_id", "order_date", "status", "region_code", "item_id", "quantity",
+        "unit_price", "discount_percent")
+
+
 def order_status_upsert(spark: SparkSession, tables_dir: str,
                         table_root: str | None = None) -> DataFrame:
     """Merge the status log into the current-status table and return it."""

@@ -7,6 +7,8 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from orderlens.jobs import analyses as jobs
 from orderlens.jobs import publishing
 from orderlens.plans.status import merge_order_status, order_status, read_order_status
@@ -133,3 +135,16 @@ def test_versions_skip_incomplete_attempts_and_never_rewrite(spark):
     assert second.endswith("v=2/attempt=1") and v.latest() == 2
     assert os.path.isdir(f"{root}/v=2/attempt=0")
     assert v.read_parquet([1], "id BIGINT").count() == 3
+
+
+def test_csv_ingest_changes_no_value(spark):
+    for folder in (data_dir("sf0.001"), data_dir("odd")):
+        rows = publishing.csv_ingest(spark, folder)
+        for name in ("customers", "products", "orders", "order_items"):
+            table = spark.read.parquet(f"{folder}/shop_{name}.parquet")
+            given = table.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if kind == "string"
+                                   else F.col(c) for c, kind in table.dtypes])
+            read = rows.filter(F.col("table_name") == name).select(*[
+                "order_customer_id" if name == "orders" and c == "customer_id" else c
+                for c in table.columns])
+            assert given.exceptAll(read).isEmpty() and read.count() == given.count()
