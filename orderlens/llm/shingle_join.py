@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import shingles
+from orderlens.llm.words import shingles, small_batches
 from orderlens.operators.graph import connected_components
 from orderlens.session import checkpoint_dir, scratch_path
 
@@ -71,7 +71,7 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def describe(batches):
         frequent = common.value
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             out = []
             for text in batch.column(1).to_pylist():
                 found = shingles(text, width)
@@ -82,7 +82,7 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 near = np.searchsorted(frequent, found)
                 rare = frequent.take(near, mode="clip") != found if len(frequent) else found == found
                 listed = n - -(-percent * n // 100) + 1
-                first = np.concatenate([found[rare], found[~rare]])[:listed]
+                first = np.concatenate([found[rare], found[~rare]])[:listed].copy()
                 bits = np.zeros(max(SIGNATURE_BITS, 1 << (2 * n).bit_length()), bool)
                 bits[found & np.uint64(len(bits) - 1)] = True
                 out.append((n, blake2b(found.tobytes(), digest_size=16).digest(),
@@ -102,7 +102,7 @@ def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     """The rows (a, b) of ``pairs`` whose full sets are similar enough."""
 
     def sets(batches):
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             found = [shingles(t, width).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])

@@ -9,16 +9,19 @@ segment, and any block in it, decodes without the others.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm import rans
 from orderlens.llm.tokenizing import PieceMemo, read_definition, worker_memo
+from orderlens.llm.words import small_batches
 
 #: A segment is closed once it holds this many ids; it ends with a document.
 SEGMENT_IDS = 64 * rans.BLOCK
@@ -39,16 +42,29 @@ _ARROW = pa.schema([
 _SPACE_INSIDE_TOKEN = re.compile(r" (?!\S)(?<=\s )")
 
 
-def _pieces(text: str) -> list[str]:
-    if "\0" in text or _SPACE_INSIDE_TOKEN.search(text):
-        return [text]
-    return text.replace(" ", "\0 ").split("\0")
-
-
 def _id_memo(definition: str) -> PieceMemo:
     return PieceMemo(definition, lambda ids: pack(f"<{len(ids)}I", *ids), b"".join)
 
 
+def encode_texts(memo: PieceMemo, texts: list[str | None]) -> list[bytes]:
+    """The ids of each text. Texts are cut before spaces, and each distinct
+    piece among them is looked up once."""
+    cut, whole = [], {}
+    for i, text in enumerate(texts):
+        if text and ("\0" in text or _SPACE_INSIDE_TOKEN.search(text)):
+            whole[i] = memo[text]
+            text = None
+        cut.append((text or "").replace(" ", "\0 "))
+    pieces = pc.split_pattern(pa.array(cut, pa.large_string()), "\0")
+    found = pieces.values.dictionary_encode()
+    ids = pa.array([memo[p] for p in found.dictionary.to_pylist()],
+                   pa.large_binary()).take(found.indices)
+    _, ends, data = ids.buffers()
+    ends = np.frombuffer(ends, np.int64)[pieces.offsets].tolist()
+    return [whole[i] if i in whole else data[a:b].to_pybytes()
+            for i, (a, b) in enumerate(pairwise(ends))]
+
+
 def _segment(part: int, seq: int, doc_ids: list, ids: list[bytes]) -> pa.RecordBatch:
     every = np.frombuffer(b"".join(ids), "<u4")
     symbols, freqs = rans.frequency_table(every)
@@ -72,11 +88,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     def encode(batches):
         memo = worker_memo(_id_memo, definition.value)
         part, seq, doc_ids, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in batches:
-            keys = batch.column(0).to_pylist()
-            for key, text in zip(keys, batch.column(1).to_pylist()):
+        for batch in small_batches(batches, 1):
+            encoded = encode_texts(memo, batch.column(1).to_pylist())
+            for key, own in zip(batch.column(0).to_pylist(), encoded):
                 doc_ids.append(key)
-                ids.append(b"".join(map(memo.__getitem__, _pieces(text or ""))) + end)
+                ids.append(own + end)
                 size += len(ids[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield _segment(part, seq, doc_ids, ids)
@@ -96,6 +112,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     32-bit), with part, seq and first (its offset in the segment) as place."""
 
     def decode(batches):
+        worker_memo.cache_clear()  # the worker has done its encoding; free the memory
         for batch in batches:
             for row in batch.to_pylist():
                 ids = rans.decode(row["blocks"], np.frombuffer(row["symbols"], "<u4"),

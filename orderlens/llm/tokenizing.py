@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 #: Results remembered per worker, about 200 bytes each: of pieces met once
 #: lately, and of pieces met again. Others, and very long ones, are merged anew.
-ONCE, AGAIN = 400_000, 1_000_000
+ONCE, AGAIN = 400_000, 400_000
 LONGEST_REMEMBERED = 64
 
 #: How byte-level tokenizers split a text unless they state a pattern.

@@ -6,7 +6,12 @@ A word is a run of characters other than space and the control characters
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 #: The same words as a pattern for Spark's SQL functions.
@@ -17,6 +22,19 @@ _MULTIPLIERS = np.array([
     0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: int,
+                  limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut where ``column``, a text, reaches ``limit`` bytes, so
+    that a task's memory does not depend on how long texts are; a longer text
+    is a batch of its own or ends one."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        full = np.diff(np.cumsum(sizes, dtype=np.int64) // limit)
+        for a, b in pairwise([0, *(np.flatnonzero(full) + 1).tolist(), len(batch)]):
+            yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
+
+
 def words_of(text: str | None) -> list[bytes]:
     """The words as UTF-8, lower-cased (``bytes`` methods touch ASCII only)."""
     return (text or "").encode().lower().split()
