@@ -110,9 +110,8 @@ def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
     if ids.count() <= BROADCAST_IDS:  # else the texts are shuffled
         ids = F.broadcast(ids)
-    full = stored(docs.select(F.col("doc_id").cast("bigint"), "text")
-                  .join(ids, "doc_id", "left_semi")
-                  .mapInArrow(sets, "doc_id bigint, shingles array<bigint>"), "compared-sets")
+    full = (docs.select(F.col("doc_id").cast("bigint"), "text").join(ids, "doc_id", "left_semi")
+            .mapInArrow(sets, "doc_id bigint, shingles array<bigint>"))
     left, right = (full.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"_{c}"))
                    for c in "ab")
     both = F.size(F.array_intersect("_a", "_b"))
