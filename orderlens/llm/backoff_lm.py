@@ -1,137 +1,193 @@
 """Language-model scores from a weighted backoff automaton.
 
 Words are counted over the whole training part; a text's unigram score uses the
-exact counts, with one added. On top of it, frequent runs of two and three words
-become states. From a state, an arc leads on if the run it extends was kept;
-otherwise the failure arc leads to the next shorter history at a cost. One pass
-over a text carries the state along and adds up what arcs and failures gain or
-lose against the unigram score.
+exact counts, with one added. On top of it, every run of two or three words that
+occurs at least ``LEAST`` times is an arc from its history (all words but the
+last). A history without an arc for the next word fails to the next shorter one,
+at a cost.
+
+A path's weight is the sum of its arcs and failures. Each arc's weight is taken
+against failing at its history, so a path weighs what the words and runs of the
+text weigh, each on its own. The weights are one table: those of the most
+frequent words and runs are sent to every task, all others are joined.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from math import log10
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.shingle_join import stored
-from orderlens.llm.words import word_hashes
-from orderlens.session import checkpoint_dir
+from orderlens.llm.words import small_batches, word_hashes
+from orderlens.session import checkpoint_dir, scratch_path
 
-#: Runs are made of the most frequent ``RUN_WORDS`` words, and the ``ARCS`` most
-#: frequent runs are kept. These bound the automaton, not the counts.
-RUN_WORDS, ARCS = 1000, 150_000
-#: Counts of the most frequent words are sent to every task (2 MB); the counts
-#: of all others are joined.
-SENT_WORDS = 100_000
+#: A run seen less often is no arc.
+LEAST = 2
+#: About so many weights are sent to every task (48 MB); the others are joined.
+SENT = 2_000_000
 DISCOUNT = 0.5
 #: Stands for the end of a text.
 _END = np.array([0x656E64], np.uint64)
-_BITS = 10
+#: A run's key is that of its history, turned by so many bits, XOR that of the
+#: run without its first word.
+_TURN = {2: 21, 3: 7}
+#: Bits of a key filter (16 MB). More keys let more others pass, never fewer.
+_FILTER_BITS = 1 << 27
+#: Whether Spark deletes a query's shuffle files when the query ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _tokens(text: str | None) -> np.ndarray:
-    return np.concatenate([word_hashes(text), _END]).view(np.int64)
+def _stored(df: DataFrame, name: str, folders: list[str] | None = None) -> DataFrame:
+    """``df`` written and read back; its folder is added to ``folders``. Its
+    shuffle files, larger than the text for runs of words, do not outlast the
+    writing."""
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    if folders is not None:
+        folders.append(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def _count(training: DataFrame, name: str, keys_of) -> DataFrame:
-    """Exact counts of the keys that ``keys_of`` finds in the texts."""
+def _remove(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that ``_stored`` has made."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def count(batches):
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            found = [keys_of(t) for t in texts]
-            keys, counts = np.unique(np.concatenate(found) if found else np.empty(0, np.int64),
-                                     return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
-    return stored(training.select("text").mapInArrow(count, "key bigint, n bigint")
-                  .groupBy("key").agg(F.sum("n").alias("n")), name)
+def _tokens(texts: list[str | None]) -> np.ndarray:
+    """Word hashes of all texts, each text closed by the end."""
+    return np.concatenate([x for t in texts for x in (word_hashes(t), _END)] or [_END[:0]])
+
+
+def _runs(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where runs of two or three words start, and the keys of their histories
+    and of their rests."""
+    inner = tokens != _END
+    if length == 2:
+        at = np.flatnonzero(inner[:-1])
+        return at, tokens[at], tokens[at + 1]
+    pairs = _key(tokens[:-1], tokens[1:], 2)
+    at = np.flatnonzero(inner[:-2] & inner[1:-1])
+    return at, pairs[at], pairs[at + 1]
+
 
+def _key(history: np.ndarray, rest: np.ndarray, length: int) -> np.ndarray:
+    turn = np.uint64(_TURN[length])
+    return (history << turn | history >> np.uint64(64) - turn) ^ rest
 
-def _run_keys(words: np.ndarray, ranks: np.ndarray):
-    """Runs of two and three frequent words as packed ranks, longest first."""
 
-    def keys(text):
-        tokens = _tokens(text)
-        at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-        rank = np.where(words[at] == tokens, ranks[at], -1)
-        two = (rank[:-1] << _BITS | rank[1:])[(rank[:-1] >= 0) & (rank[1:] >= 0)]
-        known = (rank[:-2] >= 0) & (rank[1:-1] >= 0) & (rank[2:] >= 0)
-        three = (rank[:-2] << 2 * _BITS | rank[1:-1] << _BITS | rank[2:])[known]
-        return np.concatenate([two, three | 1 << 3 * _BITS])
+def _key_column(length: int) -> Column:
+    turn = _TURN[length]
+    return F.expr(f"(shiftleft(history, {turn}) | shiftrightunsigned(history, {64 - turn})) ^ rest")
 
-    return keys
 
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap that has the bit of every key."""
+    cells = keys.groupBy(F.col("key").bitwiseAND(_FILTER_BITS // 64 - 1).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(_FILTER_BITS // 64, np.uint64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    return bitmap
 
-class Automaton:
-    """States are histories: () is the root, then one or two word ranks.
 
-    ``arcs`` maps a state and a word to (next state, gain over the unigram
-    score); ``fail`` maps a state to (shorter state, cost).
+def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    cells = bitmap[keys & np.uint64(len(bitmap) - 1)]
+    return (cells >> (keys >> np.uint64(58)) & np.uint64(1)).astype(bool)
+
+
+def _count_words(training: DataFrame) -> DataFrame:
+    """Exact counts of all words and ends: key, n."""
+
+    def count(batches):
+        for batch in small_batches(batches, 0, 8_000_000):
+            keys, n = np.unique(_tokens(batch.column(0).to_pylist()), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    return _stored(training.select("text").mapInArrow(count, "key bigint, n bigint")
+                  .groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def _count_runs(training: DataFrame, length: int, folders: list[str],
+                shorter: DataFrame | None = None) -> DataFrame:
+    """Exact counts of the runs seen ``LEAST`` times or more: history, rest, n.
+
+    A run is as rare as its history or its rest at least, so those that are not
+    among the ``shorter`` runs need no counting.
     """
+    frequent = None if shorter is None else training.sparkSession.sparkContext.broadcast(_filter(shorter))
 
-    def __init__(self, counts: list[int], total: int, words: int, runs: list[tuple[int, int]]):
-        unigram = [(c + 1) / (total + words + 1) for c in counts]
-        mask = (1 << _BITS) - 1
-        kept: dict[tuple, dict[int, int]] = defaultdict(dict)
-        for key, n in runs:
-            history = (key >> _BITS & mask,)
-            if key >> 3 * _BITS:
-                history = (key >> 2 * _BITS & mask, *history)
-            kept[history][key & mask] = n
-        number = {(): 0} | {h: i for i, h in enumerate(sorted(kept, key=len), 1)}
-        self.arcs: dict[int, tuple[int, float]] = {}
-        self.fail = [(0, 0.0)] * len(number)
-        chance: dict[tuple, dict[int, float]] = {}
-
-        def lower(history: tuple, word: int) -> float:
-            """Probability after a history without an arc for the word."""
-            if not history:
-                return unigram[word]
-            own = chance.get(history, {})
-            if word in own:
-                return own[word]
-            cost = 10 ** self.fail[number[history]][1] if history in number else 1.0
-            return cost * lower(history[1:], word)
-
-        for history in sorted(kept, key=len):
-            seen = kept[history]
-            whole = counts[history[0]] if len(history) == 1 else max(
-                kept.get(history[:1], {}).get(history[1], 0), sum(seen.values()))
-            chance[history] = {w: (n - DISCOUNT) / whole for w, n in seen.items()}
-            left = 1 - sum(chance[history].values())
-            rest = 1 - sum(lower(history[1:], w) for w in seen)
-            shorter = history[1:] if history[1:] in number else ()
-            self.fail[number[history]] = (number[shorter], log10(max(left, 1e-9) / max(rest, 1e-9)))
-        for history, own in chance.items():
-            for word, p in own.items():
-                onward = (*history, word)[-2:]
-                while onward not in number:
-                    onward = onward[1:]
-                self.arcs[number[history] << _BITS | word] = (number[onward], log10(p / unigram[word]))
-        self.start = [number.get((w,), 0) for w in range(len(counts))]
-
-    def gain(self, ranks: list[int]) -> float:
-        """What the automaton adds to the unigram score of a text; rank -1 is
-        any word that no run holds."""
-        arcs, fail, state, total = self.arcs, self.fail, 0, 0.0
-        for word in ranks:
-            while state:
-                arc = arcs.get(state << _BITS | word) if word >= 0 else None
-                if arc:
-                    state, gained = arc
-                    total += gained
-                    break
-                state, cost = fail[state]
-                total += cost
-            else:
-                state = self.start[word] if word >= 0 else 0
-        return total
+    def count(batches):
+        for batch in small_batches(batches, 0, 8_000_000):
+            _, history, rest = _runs(_tokens(batch.column(0).to_pylist()), length)
+            if frequent:
+                kept = _passes(frequent.value, history) & _passes(frequent.value, rest)
+                history, rest = history[kept], rest[kept]
+            _, at, n = np.unique(_key(history, rest, length), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(history[at].view(np.int64)), pa.array(rest[at].view(np.int64)), pa.array(n)],
+                ["history", "rest", "n"])
+
+    return _stored(training.select("text").mapInArrow(count, "history bigint, rest bigint, n bigint")
+                  .groupBy("history", "rest").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST),
+                  f"runs-of-{length}", folders).withColumn("key", _key_column(length))
+
+
+def _arcs(runs: DataFrame, shorter: DataFrame, name: str,
+          folders: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Arcs (key, n, chance, gain) of ``runs``, and what it costs to fail at their
+    histories (key, cost). ``shorter`` has key, n and chance of runs one word
+    shorter. An arc's gain is against failing and taking the shorter run."""
+    runs = _stored(runs.join(shorter.select(F.col("key").alias("rest"), F.col("chance").alias("lower")),
+                            "rest").drop("rest"), f"{name}-lower", folders)
+    left = 1 - (F.col("_n") - DISCOUNT * F.col("_arcs")) / F.col("whole")
+    histories = _stored(
+        runs.groupBy("history").agg(F.sum("n").alias("_n"), F.count("n").alias("_arcs"),
+                                    F.sum("lower").alias("_lower"))
+        .join(shorter.select(F.col("key").alias("history"), F.col("n").alias("whole")), "history")
+        .select("history", "whole", F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(
+            1 - F.col("_lower"), F.lit(1e-9))).alias("cost")), f"{name}-histories", folders)
+    chance = (F.col("n") - DISCOUNT) / F.col("whole")
+    arcs = _stored(runs.join(histories, "history").select(
+        "key", "n", chance.alias("chance"),
+        (F.log10(chance / F.col("lower")) - F.col("cost")).alias("gain")), name, folders)
+    return arcs, histories.select(F.col("history").alias("key"), "cost")
+
+
+def _weights(training: DataFrame, counts: DataFrame, scale: int) -> DataFrame:
+    """What each word and run adds to a text: key, n, base (to the unigram score,
+    against an unknown word; 0 for runs only) and gain (on top of it)."""
+    words = counts.withColumn("chance", (F.col("n") + 1) / F.lit(scale))
+    folders: list[str] = []
+    runs = _count_runs(training, 2, folders)
+    pairs, word_costs = _arcs(runs, words, "pairs", folders)
+    triples, pair_costs = _arcs(_count_runs(training, 3, folders, runs), pairs, "triples", folders)
+    cost, none = F.coalesce("cost", F.lit(0.0)), F.lit(0.0)
+    weights = _stored(
+        words.join(word_costs, "key", "left").select(
+            "key", "n", F.log10(F.col("n") + 1).alias("base"), cost.alias("gain"))
+        .union(pairs.join(pair_costs, "key", "left").select(
+            "key", "n", none, F.col("gain") + cost))
+        .union(triples.select("key", "n", none, "gain")), "weights")
+    _remove(training.sparkSession, folders)
+    return weights
+
+
+def _least_sent(weights: DataFrame) -> int:
+    """The least count from which on no more than ``SENT`` weights are left."""
+    sent, least = 0, None
+    for n, keys in weights.groupBy("n").count().orderBy(F.desc("n")).collect():
+        sent += keys
+        if sent > SENT:
+            return n + 1
+        least = n
+    return least or 1
 
 
 def score(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -145,51 +201,51 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_dir(spark)
     training = docs.filter(is_training)
-    counts = _count(training, "word-counts", _tokens)
+    counts = _count_words(training)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(SENT_WORDS).toPandas()
-    order = np.argsort(top["key"].to_numpy(np.int64))
-    words, sent = top["key"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order]
-    ranks = np.where(order < RUN_WORDS, order, -1)
-    frequent = np.flatnonzero(ranks >= 0)
-    runs = []
-    if len(words):
-        keys = _run_keys(words[frequent], ranks[frequent])
-        runs = [tuple(r) for r in _count(training, "run-counts", keys).filter("n > 1")
-                .orderBy(F.desc("n"), "key").limit(ARCS).collect()]
-    model = spark.sparkContext.broadcast(
-        (words, sent, ranks, top["n"].head(RUN_WORDS).tolist(), runs))
     scale = total + distinct + 1
+    weights = _weights(training, counts, scale)
+    least = _least_sent(weights)
+    top = weights.filter(F.col("n") >= least).drop("n").toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    model = spark.sparkContext.broadcast(
+        (keys[order], *(top[c].to_numpy()[order] for c in ("base", "gain")), _filter(weights)))
 
     def traverse(batches):
-        words, sent, ranks, counts, runs = model.value
-        automaton = Automaton(counts, total, distinct, runs)
-        logs = np.log10((sent + 1) / scale)
-        for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                tokens = _tokens(text)
-                if not len(words):
-                    rows.append((len(tokens), 0, 0.0, 0.0, tokens))
-                    continue
-                at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-                known = words[at] == tokens
-                rows.append((len(tokens), int(known.sum()), float(logs[at[known]].sum()),
-                             automaton.gain(np.where(known, ranks[at], -1).tolist()), tokens[~known]))
-            columns = list(zip(*rows)) if rows else [[]] * 5
+        sent, base, gain, weighed = model.value
+        for batch in small_batches(batches, 1):
+            tokens = _tokens(batch.column(1).to_pylist())
+            ends = tokens == _END
+            text = np.cumsum(ends) - ends
+            runs = [(at, _key(history, rest, length))
+                    for length in (2, 3) for at, history, rest in [_runs(tokens, length)]]
+            text_of = np.concatenate([text, *(text[at] for at, _ in runs)])
+            keys = np.concatenate([tokens, *(k for _, k in runs)])
+            some = _passes(weighed, keys)
+            keys, text_of = keys[some], text_of[some]
+            at = np.searchsorted(sent, keys)
+            found = sent.take(at, mode="clip") == keys if len(sent) else np.zeros(len(keys), bool)
+            joined = np.flatnonzero(~found)
+            joined = joined[np.argsort(text_of[joined], kind="stable")]
+            lists = np.searchsorted(text_of[joined], np.arange(len(batch) + 1))
+            at, owner = at[found], text_of[found]
+            sums = [np.bincount(owner, x[at], len(batch)) for x in (base > 0, base, gain)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (
-                    pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))))],
-                ["doc_id", "n_tokens", "n_sent", "sent_score", "gain", "rare"])
-
-    parts = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        traverse, "doc_id bigint, n_tokens bigint, n_sent bigint, sent_score double, gain double, "
-                  "rare array<bigint>").withColumn("_row", F.monotonically_increasing_id()), "parts")
-    rare = (parts.select("_row", F.explode("rare").alias("key")).join(counts, "key", "left")
-            .groupBy("_row").agg(F.count("n").alias("_known"), F.sum(
-                F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(scale))).alias("_rare")))
-    base = F.col("sent_score") + F.coalesce("_rare", F.lit(0.0))
-    return parts.drop("rare").join(rare, "_row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_sent") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("gain")).alias("score"))
+                [batch.column(0), pa.array(np.bincount(text, minlength=len(batch))),
+                 pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(np.float64)) for x in sums[1:]),
+                 pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(keys[joined].view(np.int64)))],
+                ["doc_id", "n_tokens", "known", "base", "gain", "others"])
+
+    parts = _stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        traverse, "doc_id bigint, n_tokens bigint, known bigint, base double, gain double, "
+                  "others array<bigint>").withColumn("_row", F.monotonically_increasing_id()), "parts")
+    more = (parts.select("_row", F.explode("others").alias("key"))
+            .join(weights.filter(F.col("n") < least), "key").groupBy("_row")
+            .agg(F.count_if(F.col("base") > 0).alias("_known"), F.sum("base").alias("_base"),
+                 F.sum("gain").alias("_gain")))
+    known, base, gain = (F.col(c) + F.coalesce(f"_{c}", F.lit(0)) for c in ("known", "base", "gain"))
+    base = base - F.col("n_tokens") * F.log10(F.lit(float(scale)))
+    return parts.join(more, "_row", "left").select(
+        "doc_id", "n_tokens", known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        base.alias("base_score"), (base + gain).alias("score"))

@@ -2,6 +2,7 @@
 small invented texts that include odd rows."""
 
 import os
+from collections import Counter, defaultdict
 from math import isclose, log10
 
 import pytest
@@ -117,6 +118,38 @@ def test_base_scores_are_exact(docs):
         assert row.n_known == sum(w in seen for w in tokens[row.doc_id])
 
 
+@pytest.mark.parametrize("sent", [1_000_000, 20])
+def test_all_repeated_runs_count_however_rare_their_words(spark, monkeypatch, sent):
+    monkeypatch.setattr(backoff_lm, "SENT", sent)
+    rare = " ".join(f"r{i}" for i in range(30))
+    texts = [" ".join(f"c{i} c{i}" for i in range(1100))] * 3 + [
+        rare, rare, "r1 r2 r3 r9 r2 r3 r4", "r1 r2 r5 r6 new r7 r8", "", None]
+    tokens = [(*words_of(t), "end") for t in texts]
+    runs = Counter(t[i:i + k] for t in tokens[:6] for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    total = sum(n for r, n in runs.items() if len(r) == 1)
+    scale = total + sum(len(r) == 1 for r in runs) + 1
+    arcs = defaultdict(list)
+    for run, n in runs.items():
+        if len(run) > 1 and n > 1:
+            arcs[run[:-1]].append(run[-1])
+
+    def chance(history, word):
+        if not history:
+            return (runs[(word,)] + 1) / scale
+        if word in arcs[history]:
+            return (runs[(*history, word)] - 0.5) / runs[history]
+        left = 1 - sum(chance(history, w) for w in arcs[history])
+        rest = 1 - sum(chance(history[1:], w) for w in arcs[history])
+        return left / rest * chance(history[1:], word)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in backoff_lm.score(docs, F.col("doc_id") < 6).collect()}
+    assert len(found) == len(texts)
+    for i, t in enumerate(tokens):
+        expected = sum(log10(chance(t[max(0, k - 2):k], w)) for k, w in enumerate(t))
+        assert isclose(found[i], expected, rel_tol=1e-9)
+
+
 def test_context_finds_more_personal_data(spark):
     # Invented addresses and an invented extension number.
     rows = [(i, f"call me at user{i}@mail.example.com today") for i in range(40)]
