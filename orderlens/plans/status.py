@@ -65,6 +65,20 @@ STATUS_TABLE_DDL = ("order_id BIGINT, current_status STRING, "
 EVENT_LEDGER_DDL = "order_id BIGINT, changed_at TIMESTAMP_NTZ, status STRING"
 
 
+def _ledger_events(ledger: Versions, versions: list[int]) -> DataFrame:
+    """The events of ledger versions, with what later runs of their merges added."""
+    events = ledger.read_parquet(versions, EVENT_LEDGER_DDL)
+    for v in versions:
+        added = _added(ledger, v)
+        if parts := added.versions():
+            events = events.union(added.read_parquet(parts, EVENT_LEDGER_DDL))
+    return events
+
+
+def _added(ledger: Versions, version: int) -> Versions:
+    return Versions(ledger.spark, f"{ledger.root}/v={version}/added")
+
+
 def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
                        events: DataFrame, version: int | None = None) -> int:
     """Merge status events into the current-status table under ``root``.
@@ -76,8 +90,8 @@ def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
     wins, however late it arrives; counts add up), inserts orders it has not
     seen, and writes snapshot ``version`` (by default the next one). The
     ledger part (the new events themselves) is written first and read back
-    for the update; a merge cut short is simply run again, a
-    version that is already complete is not written twice, and running a
+    for the update; a merge cut short is simply run again (events that have
+    come in since are added to its ledger part), a version that is already complete is not written twice, and running a
     merge again with the same events changes nothing. Returns the version.
     """
     status = Versions(spark, f"{root}/status")
@@ -90,16 +104,19 @@ def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
     earlier = [v for v in done if v < version]
     base = earlier[-1] if earlier else None
 
-    known = known_events(events, orders)
-    applied = [v for v in ledger.versions() if base is not None and v <= base]
-    new = known
-    if applied:
-        seen = ledger.read_parquet(applied, EVENT_LEDGER_DDL).select(
-            "order_id", "changed_at")
-        new = known.join(seen, ["order_id", "changed_at"], "left_anti")
-    ledger.write(version, lambda p: write_parquet(
-        new.select("order_id", "changed_at", "status"), p))
-    new = ledger.read_parquet([version], EVENT_LEDGER_DDL)
+    new = known_events(events, orders).select("order_id", "changed_at", "status")
+    written = [v for v in ledger.versions() if v <= version]
+    if written:
+        seen = _ledger_events(ledger, written).select("order_id", "changed_at")
+        new = new.join(seen, ["order_id", "changed_at"], "left_anti")
+    if version not in written:
+        ledger.write(version, lambda p: write_parquet(new, p))
+    elif not new.isEmpty():
+        added = _added(ledger, version)
+        added.write(added.next_version(), lambda p: write_parquet(new, p))
+    # Versions after the base hold events that no snapshot has yet.
+    pending = [v for v in ledger.versions() if v <= version and (base is None or v > base)]
+    new = _ledger_events(ledger, pending).dropDuplicates(["order_id", "changed_at"])
 
     fresh = status_per_order(new)
     current = status.read_parquet([base] if base is not None else [], STATUS_TABLE_DDL)

@@ -7,11 +7,13 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.jobs import analyses as jobs
 from orderlens.jobs import publishing
 from orderlens.plans.status import merge_order_status, order_status, read_order_status
+from orderlens.sources.files import Versions
 from orderlens.sources.schemas import RAW_ORDERS, RAW_STATUS_LOG
 
 from .conftest import data_dir
@@ -92,6 +94,33 @@ def test_status_merge_in_two_parts_equals_one_and_reruns_change_nothing(spark):
     assert got == whole == {1: ("DELIVERED", 3), 2: ("CANCELLED", 2), 3: ("PLACED", 0)}
 
 
+def test_status_merge_cut_short_takes_in_later_events_when_run_again(spark, monkeypatch):
+    t0 = dt.datetime(2025, 1, 1)
+    orders = spark.createDataFrame([order(1, 1, "2025-01-01 00:00:00", "PLACED"),
+                                    order(2, 1, "2025-01-01 00:00:00", "PLACED")], RAW_ORDERS)
+    log = [(1, "PLACED", t0), (1, "SHIPPED", t0 + dt.timedelta(days=1)),
+           (1, "DELIVERED", t0 + dt.timedelta(days=2)), (2, "CANCELLED", t0)]
+    root = tempfile.mkdtemp(prefix="status-")
+    write = Versions.write
+
+    def no_snapshot(self, version, writer):
+        if self.root.endswith("/status"):
+            raise OSError("stopped before the snapshot")
+        return write(self, version, writer)
+
+    merge_order_status(spark, root, orders, spark.createDataFrame(log[:1], RAW_STATUS_LOG))
+    for known in (2, 3):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(Versions, "write", no_snapshot)
+            merge_order_status(spark, root, orders,
+                               spark.createDataFrame(log[:known], RAW_STATUS_LOG))
+    for _ in range(2):
+        merge_order_status(spark, root, orders, spark.createDataFrame(log, RAW_STATUS_LOG))
+        got = {r.order_id: (r.current_status, r.event_count)
+               for r in read_order_status(spark, root).collect()}
+        assert got == {1: ("DELIVERED", 3), 2: ("CANCELLED", 1)}
+
+
 def test_validity_policies(spark):
     folder = write_tables(
         spark, products=[product(1)],
