@@ -3,6 +3,7 @@ or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.jobs import analyses as jobs
 from orderlens.jobs import models
 from orderlens.plans import baskets as basket_plans
-from orderlens.sources.tables import ShopTables
+from orderlens.sources.tables import ShopTables, exported_at
 
 from .conftest import data_dir
 from .shop import item, order, write_tables
@@ -153,6 +154,21 @@ def test_churn_model_beats_chance_on_held_out_customers(spark):
     assert all(0.0 <= r.churn_probability <= 1.0 for r in out)
 
 
+def test_churn_is_forecast_for_every_customer_up_to_the_export(spark):
+    folder = data_dir("sf0.01")
+    exported = exported_at(spark, folder)
+    known = (ShopTables(spark, folder).orders
+             .filter(F.col("customer_id").isNotNull()
+                     & (F.col("order_date") <= F.lit(exported).cast("timestamp_ntz")))
+             .groupBy("customer_id").agg(F.min("order_date").alias("first")).collect())
+    # With a year's horizon, some customers first order after the cut-off.
+    cut = exported - dt.timedelta(days=365)
+    out = models.churn_classifier(spark, folder, horizon_days=365).collect()
+    assert sorted(r.customer_id for r in out) == sorted(r.customer_id for r in known)
+    late = {r.customer_id for r in known if r.first > cut}
+    assert late and {r.customer_id for r in out if r.churned is None} == late
+
+
 def test_segments_and_recommendations_cover_every_customer(spark):
     folder = data_dir("sf0.001")
     seg = models.customer_kmeans_segments(spark, folder, k=3).collect()
