@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (backoff_lm, decontamination, outliers, shingle_join, source_mix, token_counts,
-                           token_files, toxicity)
+from orderlens.llm import (backoff_lm, decontamination, outliers, packing, shingle_join, source_mix,
+                           token_alignment, token_counts, token_files, toxicity, vector_codes)
 from orderlens.llm.personal_data import KINDS, find_personal_data
 from orderlens.session import scratch_path
 
@@ -102,3 +102,30 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[F.size(F.filter("base", lambda s: s["kind"] == k)).cast("bigint")
                     .alias(f"n_{name}") for k, name in enumerate(KINDS)],
         F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"),
+                                    _tokenizer("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligned = token_alignment.align(_table(spark, tables_dir, "documents"),
+                                    _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return token_alignment.summarize(shingle_join.stored(aligned, "aligned"))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as one byte per part, with the error of each label."""
+    vectors = vector_codes.integer_parts(_table(spark, tables_dir, "embeddings"), "embedding")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    rows = vector_codes.encode_vectors(vectors, codebooks).checkpoint()
+    labels = rows.groupBy(F.col("label").alias("_label")).agg(
+        F.sum(F.col("error").cast("decimal(38,0)")).cast("bigint").alias("label_error"))
+    return (rows.join(labels, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")))
