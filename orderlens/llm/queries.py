@@ -114,9 +114,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
-    aligned = token_alignment.align(_table(spark, tables_dir, "documents"),
-                                    _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
-    return token_alignment.summarize(shingle_join.stored(aligned, "aligned"))
+    links = token_alignment.links(_table(spark, tables_dir, "documents"),
+                                  _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return token_alignment.judge_links(shingle_join.stored(links, "token-links"))
 
 
 def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:

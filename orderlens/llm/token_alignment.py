@@ -16,7 +16,8 @@ every task.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from hashlib import sha256
 from struct import pack
 
@@ -26,13 +27,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from orderlens.llm.tokenizing import PieceMemo, read_definition, worker_memo
 from orderlens.llm.words import small_batches
 
-#: Words whose tokens a worker remembers, about 300 bytes each.
-REMEMBERED = 400_000
+#: Words in a worker's memory, twice: about 250 bytes each.
+REMEMBERED = 200_000
 
 #: No token of either tokenizer crosses the start of a space after another
 #: character than white space.
@@ -46,44 +46,53 @@ _ALIGNED = pa.schema([("doc_id", pa.int64()), ("a_ids", _INTS), ("b_ids", _INTS)
                       ("a_sizes", _INTS), ("b_sizes", _INTS)])
 
 
-class WordTokens(dict):
-    """Maps a word with its leading spaces to its ids in A and in B, packed.
+class WordTokens:
+    """The ids of words, with their leading spaces, in A and in B.
 
-    Both are empty where the tokens do not spell the word. ``a_bytes`` and
-    ``b_bytes`` hold the bytes of every token.
+    ``a_bytes`` and ``b_bytes`` hold the bytes of every token. Results are
+    remembered while their words keep coming: ``older`` is dropped whenever
+    ``recent`` is full.
     """
 
     def __init__(self, files: tuple[str, bytes]):
-        super().__init__()
         definition, model = files
-        self.a = PieceMemo(definition, list, lambda parts: [i for p in parts for i in p])
+        self.recent: dict[str, tuple[bytes, bytes]] = {}
+        self.older: dict[str, tuple[bytes, bytes]] = {}
+        self.a = PieceMemo(definition, lambda ids: pack(f"<{len(ids)}i", *ids), b"".join)
         self.a.tokenizer.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
-        self.space = self.b.piece_to_id("▁")
+        self.space = pack("<i", self.b.piece_to_id("▁"))
         byte_of = {symbol: b for b, symbol in self.a.symbols.items()}
-        vocab = Tokenizer.from_str(definition).get_vocab()
-        self.a_bytes = [b""] * (max(vocab.values()) + 1)
+        vocab = self.a.tokenizer.get_vocab()
+        a_bytes = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
-            self.a_bytes[i] = (bytes(byte_of[c] for c in token) if all(c in byte_of for c in token)
-                               else token.encode())
-        self.b_bytes = [
+            a_bytes[i] = (bytes(byte_of[c] for c in token) if all(c in byte_of for c in token)
+                          else token.encode())
+        self.a_bytes = pa.array(a_bytes, pa.large_binary())
+        self.b_bytes = pa.array([
             bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
             else self.b.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(self.b.vocab_size())]
-
-    def __missing__(self, word: str) -> tuple[bytes, bytes]:
-        if len(self) >= REMEMBERED:
-            self.clear()
+            for i in range(self.b.vocab_size())], pa.large_binary())
+
+    def encode(self, words: list[str]) -> list[tuple[bytes, bytes]]:
+        """Both tokenizers' ids of each word."""
+        new = []
+        for word in words:
+            if word not in self.recent:
+                found = self.older.get(word)
+                if found is None:
+                    new.append(word)
+                else:
+                    self.recent[word] = found
+        for word, b in zip(new, self.b.encode([w[1:] for w in new], num_threads=1)):
+            self.recent[word] = (self.a.encode(word, str),
+                                 pack(f"<{len(b)}i", *b) if len(word) > 1 else self.space)
+        out = [self.recent[w] for w in words]
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
             self.a.clear()
-        a = self.a.encode(word, str)
-        b = self.b.encode(word[1:]) if len(word) > 1 else [self.space]
-        whole = word.encode()
-        spelled = (b"".join(map(self.a_bytes.__getitem__, a)) == whole
-                   == b"".join(map(self.b_bytes.__getitem__, b)))
-        found = (pack(f"<{len(a)}i", *a), pack(f"<{len(b)}i", *b)) if spelled else (b"", b"")
-        if len(word) <= 64:
-            self[word] = found
-        return found
+            self.a.once.clear()
+        return out
 
 
 def _words(texts: list[str | None]) -> pa.Array:
@@ -116,30 +125,39 @@ def _token_ends(tokens: pa.Array, widths: pa.Array) -> pa.Table:
                      "at": np.arange(len(docs))})
 
 
-def align_batch(memo: WordTokens, widths: tuple[pa.Array, pa.Array], doc_ids: pa.Array,
-                texts: list[str | None]) -> pa.RecordBatch:
+def _unspelled(words: pa.Array, ids: pa.Array, tokens: pa.Array) -> np.ndarray:
+    """Which words differ from the bytes of their tokens."""
+    starts = np.frombuffer(ids.buffers()[1], np.int64)[:len(ids) + 1] // 4
+    spelled = tokens.take(pa.array(np.frombuffer(ids.buffers()[2], "<i4")[:starts[-1]]))
+    ends = np.frombuffer(spelled.buffers()[1], np.int64)[starts]
+    as_words = pa.Array.from_buffers(pa.large_binary(), len(words),
+                                     [None, pa.py_buffer(ends.tobytes()), spelled.buffers()[2]])
+    return pc.not_equal(as_words, words.cast(pa.large_binary())).to_numpy(False)
+
+
+def align_batch(memo: WordTokens, doc_ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
     """The tokens of each text and how many of A and of B make up each group."""
     words = _words(texts)
     distinct = words.flatten().dictionary_encode()
     parents = pc.list_parent_indices(words).to_numpy()
-    found = [memo[w] for w in distinct.dictionary.to_pylist()]
-    unspelled = np.array([not a for a, _ in found], bool)[distinct.indices.to_numpy()]
-    if unspelled.any():
-        bad = set(parents[unspelled].tolist())
-        return align_batch(memo, widths, doc_ids, [None if i in bad else t
-                                                   for i, t in enumerate(texts)])
-    lists = []
-    for side in (0, 1):
-        packed = pa.array([f[side] for f in found], pa.large_binary()).take(distinct.indices)
-        ends = np.frombuffer(packed.buffers()[1], np.int64)[:len(packed) + 1] // 4
-        sizes = np.bincount(parents, np.diff(ends), len(texts)).astype(np.int64)
+    lists, sides = [], (memo.a_bytes, memo.b_bytes)
+    found = [pa.array(side, pa.large_binary()) for side in
+             zip(*memo.encode(distinct.dictionary.to_pylist()))] or [pa.array([], pa.large_binary())] * 2
+    wrong = np.zeros(len(distinct.dictionary), bool)
+    if len(wrong):
+        for ids, tokens in zip(found, sides):
+            wrong |= _unspelled(distinct.dictionary, ids, tokens)
+    if wrong.any():
+        bad = set(parents[wrong[distinct.indices.to_numpy()]].tolist())
+        return align_batch(memo, doc_ids, [None if i in bad else t for i, t in enumerate(texts)])
+    for ids in found:
+        packed = ids.take(distinct.indices)
+        sizes = np.bincount(parents, pc.binary_length(packed).to_numpy() // 4, len(texts))
         data = packed.buffers()[2]
-        lists.append(_lists(np.frombuffer(data, "<i4")[:ends[-1]] if len(packed)
-                            else np.zeros(0, np.int32), sizes))
-    a, b = (_token_ends(tokens, width) for tokens, width in zip(lists, widths))
+        lists.append(_lists(np.frombuffer(data or b"", "<i4")[:int(sizes.sum())], sizes))
+    a, b = (_token_ends(ids, pc.binary_length(tokens)) for ids, tokens in zip(lists, sides))
     both = a.join(b, "end", join_type="inner", right_suffix="_b", use_threads=False)
-    groups = np.sort(both["end"].to_numpy()) >> 32
-    per_doc = np.bincount(groups, minlength=len(texts))
+    per_doc = np.bincount(both["end"].to_numpy() >> 32, minlength=len(texts))
     sizes = [_lists(np.diff(np.sort(both[c].to_numpy()), prepend=-1), per_doc)
              for c in ("at", "at_b")]
     return pa.RecordBatch.from_arrays([doc_ids, *lists, *sizes], schema=_ALIGNED)
@@ -156,45 +174,21 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     a null or repeated doc_id stay, other columns are ignored, and an empty
     table gives an empty result.
     """
+    return _aligned_batches(docs, a_file, b_file, lambda batch: batch, ALIGNED)
+
+
+def _aligned_batches(docs: DataFrame, a_file: str, b_file: str,
+                     then: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``then`` makes of the alignment of each batch of texts."""
     with open(b_file, "rb") as file:
         files = docs.sparkSession.sparkContext.broadcast((read_definition(a_file), file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = worker_memo(WordTokens, files.value)
-        widths = tuple(pa.array([len(t) for t in side], pa.int64())
-                       for side in (memo.a_bytes, memo.b_bytes))
         for batch in small_batches(batches, 1):
-            yield align_batch(memo, widths, batch.column(0), batch.column(1).to_pylist())
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, ALIGNED)
-
-
-def _links(batch: pa.RecordBatch) -> pa.Table:
-    """The last tokens of each group as (doc, a, b), doc counting rows."""
-    sides = {}
-    for side in "ab":
-        last = np.cumsum(pc.list_flatten(batch[f"{side}_sizes"]).to_numpy()) - 1
-        sides[side] = pc.list_flatten(batch[f"{side}_ids"]).take(pa.array(last))
-    return pa.table({"doc": pc.list_parent_indices(batch["a_sizes"]), **sides})
-
+            yield then(align_batch(memo, batch.column(0), batch.column(1).to_pylist()))
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
-
-
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in all rows of ``align``: a, b, n."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = _links(batch).group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-            yield from counts.rename_columns(["a", "b", "n"]).to_batches()
-
-    return (aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes")
-            .mapInArrow(count, "a int, b int, n bigint")
-            .groupBy("a", "b").agg(F.sum("n").alias("n")))
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
 
 
 def _spelled_groups(batch: pa.RecordBatch, texts: pa.Array, marks: dict[str, int]) -> list[str]:
@@ -224,6 +218,7 @@ def _spelled_groups(batch: pa.RecordBatch, texts: pa.Array, marks: dict[str, int
     return [sha256(data[x:y]).hexdigest() if y > x else "" for x, y in zip(at, at[1:])]
 
 
+@cache
 def _id_texts() -> tuple[pa.Array, dict[str, int]]:
     ids, marks, texts = 2 ** 16, {}, []
     for mark in ("a,", "a|", "b,", "b;", "b"):
@@ -232,35 +227,84 @@ def _id_texts() -> tuple[pa.Array, dict[str, int]]:
     return pa.array(texts, pa.large_string()), marks
 
 
-def summarize(aligned: DataFrame) -> DataFrame:
-    """A row per row of ``align``, judged by the pair counts of all rows.
+def _last_tokens(batch: pa.RecordBatch, side: str) -> pa.Array:
+    """The last token of each group, as a list per document."""
+    sizes = batch[f"{side}_sizes"]
+    last = np.cumsum(pc.list_flatten(sizes).to_numpy()) - 1
+    return pa.ListArray.from_arrays(sizes.offsets, pc.list_flatten(batch[f"{side}_ids"]).take(pa.array(last)))
+
+
+def links(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """The linked tokens of every text, as ``align`` finds them.
+
+    Returns doc_id, n_a, n_b, n_groups, groups_sha256 and the lists a and b:
+    the ids that end each group. Ids must be below 65,536.
+    """
+
+    def summary(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts = [pc.list_value_length(batch[c]).cast(pa.int64()) for c in ("a_ids", "b_ids", "a_sizes")]
+        digests = pa.array(_spelled_groups(batch, *_id_texts()), pa.string())
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], *counts, digests, _last_tokens(batch, "a"), _last_tokens(batch, "b")],
+            names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
+
+    return _aligned_batches(docs, a_file, b_file, summary,
+                            "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, "
+                            "groups_sha256 string, a array<int>, b array<int>")
+
+
+def _link_tables(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
+    """Few rows of ``links`` at a time, and their links as a table of (doc, a,
+    b), where doc counts those rows."""
+    worker_memo.cache_clear()  # the worker has done its encoding; free the memory
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            part = batch.slice(at, rows)
+            yield part, pa.table({"doc": pc.list_parent_indices(part["a"]),
+                                  **{c: pc.list_flatten(part[c]) for c in "ab"}})
+
+
+def pair_counts(linked: DataFrame) -> DataFrame:
+    """How often each pair of ids is linked in all rows of ``links``: a, b, n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()),
+                          "n": pa.array([], pa.int64())})
+        for _, table in _link_tables(batches):
+            counts = table.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
+            total = (pa.concat_tables([total, counts.rename_columns(total.column_names)])
+                     .group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
+                     .rename_columns(total.column_names))
+        yield from total.to_batches()
+
+    return (linked.select("a", "b").mapInArrow(count, "a int, b int, n bigint")
+            .groupBy("a", "b").agg(F.sum("n").alias("n")))
+
+
+def judge_links(linked: DataFrame) -> DataFrame:
+    """Rows of ``links`` judged by the pair counts of all rows.
 
-    Returns doc_id, n_a, n_b, n_groups, n_links, n_best (links to the id of A
-    that its id of B is linked with most often, ties included), count_sum (the
-    counts of its links' pairs) and groups_sha256. ``aligned`` is read twice,
-    so it should be a stored table. Ids must be below 65,536.
+    Replaces the lists by n_links, n_best (links to the id of A that their id
+    of B is linked with most often, ties included) and count_sum (the counts of
+    their pairs). ``linked`` is read twice, so it should be a stored table.
     """
-    counts = pair_counts(aligned).toArrow()
-    most = counts.group_by("b").aggregate([("n", "max")])
-    known = counts.join(most, "b").combine_chunks()
+    counts = pair_counts(linked).toArrow()
+    known = counts.join(counts.group_by("b").aggregate([("n", "max")]), "b")
     known = known.append_column("best", pc.equal(known["n"], known["n_max"]).cast(pa.int64()))
-    shared = aligned.sparkSession.sparkContext.broadcast(known.select(["a", "b", "n", "best"]))
+    shared = linked.sparkSession.sparkContext.broadcast(
+        known.select(["a", "b", "n", "best"]).combine_chunks())
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, marks = _id_texts()
-        for batch in _small(batches):
-            sums = np.zeros((3, len(batch)), np.int64)
-            per_doc = (_links(batch).join(shared.value, ["a", "b"], use_threads=False)
+        for rows, table in _link_tables(batches):
+            sums = np.zeros((3, len(rows)), np.int64)
+            per_doc = (table.join(shared.value, ["a", "b"], use_threads=False)
                        .group_by("doc", use_threads=False)
                        .aggregate([([], "count_all"), ("best", "sum"), ("n", "sum")]))
             for total, column in zip(sums, ("count_all", "best_sum", "n_sum")):
                 total[per_doc["doc"].to_numpy()] = per_doc[column].to_numpy()
-            lengths = [pc.list_value_length(batch[c]).cast(pa.int64())
-                       for c in ("a_ids", "b_ids", "a_sizes")]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *lengths, *map(pa.array, sums),
-                 pa.array(_spelled_groups(batch, texts, marks), pa.string())], names=names)
+                [*(rows[c] for c in names[:4]), *map(pa.array, sums), rows["groups_sha256"]], names=names)
 
-    return aligned.mapInArrow(judge, ", ".join(
-        ["doc_id bigint", *(f"{c} bigint" for c in names[1:-1]), "groups_sha256 string"]))
+    return linked.mapInArrow(judge, ", ".join(
+        [*(f"{c} bigint" for c in names[:-1]), "groups_sha256 string"]))
