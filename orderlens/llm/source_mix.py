@@ -88,7 +88,7 @@ def mix(docs: DataFrame, max_epochs: int = 3, seed: int = 17, weights=cyclic_wei
         slices.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
         & (F.col("d._slice") == F.col("s._slice"))).select(
         "d.*", "_before", "source_size", "target")
-    epochs = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    epochs = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
     inside = (Window.partitionBy("source", "_slice").orderBy("_order", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     middle = F.col("_before") + F.sum("size").over(inside) - F.col("size") / 2
@@ -104,8 +104,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Documents are matched by doc_id; rows that share one are taken equally often.
     """
-    repeats = (mix(docs, **options).filter("repeats > 0").groupBy(F.col("doc_id").alias("_id"))
-               .agg(F.max("repeats").alias("_repeats")))
-    return (docs.join(repeats, docs["doc_id"].eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
-            .select(*[docs[f"`{c}`"] for c in docs.columns]))
+    repeats = (mix(docs, **options).filter("repeats > 0").groupBy("doc_id")
+               .agg(F.max("repeats").alias("repeats")))
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    taken = rows.alias("d").join(repeats.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")))
+    return (taken.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
+            .select("row.*"))

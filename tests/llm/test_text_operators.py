@@ -67,6 +67,26 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_takes_words_near_the_targets(spark):
+    """Also with a source that has no words, and columns of any name."""
+    rows = [(i, "w " * (i % 7), s, i, i) for i in range(600)
+            for s in [("a", "b", "b", "c", None)[i % 5]]]
+    rows += [(600 + i, None, "silent", 0, 0) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _id int, repeats int")
+    taken, target = Counter(), {}
+    for row in docs.select("doc_id", "source").join(source_mix.mix(docs), "doc_id").collect():
+        taken[row.source] += row.taken
+        target[row.source] = row.target
+        assert row.taken <= 3 * row.size
+    assert target["silent"] == 0 and all(abs(taken[s] - t) <= 6 for s, t in target.items())
+    mixed = source_mix.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    words = Counter()
+    for row in mixed.collect():
+        words[row.source] += len(row.text.split()) if row.text else 0
+    assert all(words[s] == n for s, n in taken.items())
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def shingles(text):
         words = words_of(text)
@@ -183,3 +203,12 @@ def test_outliers_are_rejected_and_plain_texts_kept(spark):
     docs = spark.createDataFrame(plain + odd, "doc_id bigint, text string, lang string, source string")
     kept = {r.doc_id: r.kept for r in outliers.judge(docs).collect()}
     assert all(kept[i] for i in range(60)) and not kept[100] and not kept[101]
+
+
+def test_near_copies_leave_one_row_of_each_text(spark):
+    from corpus_pipeline import drop_near_copies
+
+    texts = [(1, LONG), (1, LONG), (2, LONG), (3, "short one"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    kept = drop_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter({(1, LONG): 1, (3, "short one"): 1, (None, "no id"): 1})
