@@ -33,6 +33,8 @@ from orderlens.llm.words import small_batches
 
 #: Words in a worker's memory, twice: about 250 bytes each.
 REMEMBERED = 200_000
+#: Bytes of text aligned at a time; each takes about 100 bytes of memory.
+BATCH_BYTES = 400_000
 
 #: No token of either tokenizer crosses the start of a space after another
 #: character than white space.
@@ -185,7 +187,7 @@ def _aligned_batches(docs: DataFrame, a_file: str, b_file: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = worker_memo(WordTokens, files.value)
-        for batch in small_batches(batches, 1):
+        for batch in small_batches(batches, 1, BATCH_BYTES):
             yield then(align_batch(memo, batch.column(0), batch.column(1).to_pylist()))
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
@@ -262,6 +264,7 @@ def _link_tables(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator
             part = batch.slice(at, rows)
             yield part, pa.table({"doc": pc.list_parent_indices(part["a"]),
                                   **{c: pc.list_flatten(part[c]) for c in "ab"}})
+        pa.default_memory_pool().release_unused()
 
 
 def pair_counts(linked: DataFrame) -> DataFrame:
