@@ -16,10 +16,10 @@ every task.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from hashlib import sha256
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
-from orderlens.llm.tokenizing import PieceMemo, read_definition, worker_memo
+from orderlens.llm.tokenizing import (BYTE_LEVEL, PLAIN, byte_symbols, read_definition,
+                                      worker_memo)
 from orderlens.llm.words import small_batches
 
 #: Words in a worker's memory, twice: about 250 bytes each.
@@ -60,17 +63,22 @@ class WordTokens:
         definition, model = files
         self.recent: dict[str, tuple[bytes, bytes]] = {}
         self.older: dict[str, tuple[bytes, bytes]] = {}
-        self.a = PieceMemo(definition, lambda ids: pack(f"<{len(ids)}i", *ids), b"".join)
-        self.a.tokenizer.encode_special_tokens = True
+        self.a = Tokenizer.from_str(definition)
+        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
-        self.space = pack("<i", self.b.piece_to_id("▁"))
-        byte_of = {symbol: b for b, symbol in self.a.symbols.items()}
-        vocab = self.a.tokenizer.get_vocab()
+        self.space = [self.b.piece_to_id("▁")]
+        byte_of = {symbol: b for b, symbol in byte_symbols().items()}
+        vocab = self.a.get_vocab()
         a_bytes = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
             a_bytes[i] = (bytes(byte_of[c] for c in token) if all(c in byte_of for c in token)
                           else token.encode())
         self.a_bytes = pa.array(a_bytes, pa.large_binary())
+        # Merges in the order of their ids, as byte-level BPE files have them:
+        # the same tokens several times faster.
+        special = {t.content for t in self.a.get_added_tokens_decoder().values()}
+        self.merges = Encoding("a", pat_str=BYTE_LEVEL, special_tokens={}, mergeable_ranks={
+            a_bytes[i]: i for token, i in vocab.items() if token not in special})
         self.b_bytes = pa.array([
             bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
             else self.b.id_to_piece(i).replace("▁", " ").encode()
@@ -87,13 +95,12 @@ class WordTokens:
                 else:
                     self.recent[word] = found
         for word, b in zip(new, self.b.encode([w[1:] for w in new], num_threads=1)):
-            self.recent[word] = (self.a.encode(word, str),
-                                 pack(f"<{len(b)}i", *b) if len(word) > 1 else self.space)
+            a = (self.merges.encode_ordinary(word) if word.isascii() or max(word) < PLAIN
+                 else self.a.encode(word, add_special_tokens=False).ids)
+            self.recent[word] = (array("i", a).tobytes(), array("i", b or self.space).tobytes())
         out = [self.recent[w] for w in words]
         if len(self.recent) > REMEMBERED:
             self.older, self.recent = self.recent, {}
-            self.a.clear()
-            self.a.once.clear()
         return out
 
 

@@ -21,14 +21,14 @@ ONCE, AGAIN = 400_000, 400_000
 LONGEST_REMEMBERED = 64
 
 #: How byte-level tokenizers split a text unless they state a pattern.
-_BYTE_LEVEL = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-               r"|\s+(?!\S)|\s+")
+BYTE_LEVEL = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+              r"|\s+(?!\S)|\s+")
 #: Below this character, normal forms and classes are the same in all versions
 #: of Unicode. Pieces with others go through the whole tokenizer.
-_PLAIN = "ɐ"
+PLAIN = "ɐ"
 
 
-def _byte_symbols() -> dict[int, str]:
+def byte_symbols() -> dict[int, str]:
     """The printable character that stands for each byte in the vocabulary."""
     own = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in own)
@@ -53,15 +53,15 @@ class PieceMemo(dict):
         self.lower = '"Lowercase"' in json.dumps(spec["normalizer"])
         steps = spec["pre_tokenizer"].get("pretokenizers", [])
         stated = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
-        self.split = regex.compile(stated[0] if stated else _BYTE_LEVEL).findall
-        self.symbols = _byte_symbols()
+        self.split = regex.compile(stated[0] if stated else BYTE_LEVEL).findall
+        self.symbols = byte_symbols()
 
     def merge(self, pre_token: str) -> Any:
         symbols = pre_token.encode().decode("latin-1").translate(self.symbols)
         return self.keep([t.id for t in self.model.tokenize(symbols)])
 
     def encode(self, piece: str, as_key: Callable[[str], Any]) -> Any:
-        if not piece.isascii() and max(piece) >= _PLAIN or any(s in piece for s in self.special):
+        if not piece.isascii() and max(piece) >= PLAIN or any(s in piece for s in self.special):
             return self.keep(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         if self.lower:
             piece = piece.lower()
