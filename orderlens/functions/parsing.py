@@ -7,6 +7,8 @@ never depends on the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def moment(as_of: str | datetime | Column | None) -> Column:
+    """A report's "now" as a timestamp; the run's clock if none is given."""
+    if as_of is None:
+        return F.localtimestamp()
+    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+
+
 def strip_outer_space(c: str | Column) -> Column:
     """Remove leading and trailing white space of any kind."""
     return F.regexp_replace(_col(c), OUTER_SPACE, "")

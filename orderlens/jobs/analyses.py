@@ -144,7 +144,8 @@ def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.rfm_segments(t.order_lines, t.orders, as_of)
+    return customers.rfm_segments(t.order_lines, t.orders,
+                                  as_of or exported_at(spark, tables_dir))
 
 
 def revenue_by_customer_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,12 +275,13 @@ def repeated_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def issues_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
     return quality.issues_report(t.customers, t.raw_products, t.raw_orders,
-                                 t.raw_items, as_of)
+                                 t.raw_items, as_of or exported_at(spark, tables_dir))
 
 
 def validity_policy(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
-    return quality.validity_policy(t.order_lines, t.unkeyed_lines, t.orders, as_of)
+    return quality.validity_policy(t.order_lines, t.unkeyed_lines, t.orders,
+                                   as_of or exported_at(spark, tables_dir))
 
 
 # Order status ------------------------------------------------------------

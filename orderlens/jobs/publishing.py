@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs import analyses
 from orderlens.plans import quality
-from orderlens.plans.status import merge_order_status, read_order_status
+from orderlens.plans.status import OrderStatusTable
 from orderlens.session import scratch_path
 from orderlens.sources.files import (Versions, publish, read_csv, read_lines,
                                      write_csv, write_lines)
@@ -167,5 +167,6 @@ def order_status_upsert(spark: SparkSession, tables_dir: str,
     """Merge the status log into the current-status table and return it."""
     root = table_root or scratch_path(spark, "order_status")
     t = ShopTables(spark, tables_dir)
-    merge_order_status(spark, root, t.raw_orders, t.status_log)
-    return read_order_status(spark, root)
+    table = OrderStatusTable(spark, root)
+    table.merge(t.raw_orders, t.status_log)
+    return table.read()

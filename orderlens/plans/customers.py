@@ -12,8 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import (exact_money, is_valid_email, money,
-                                 month_text, ratio, tile_of_position)
+from orderlens.functions import (exact_money, is_valid_email, moment, money, month_text,
+                                 ratio, tile_of_position)
 from orderlens.operators import (previous_in_order, with_global_position,
                                  with_global_running_sum)
 from orderlens.plans.common import sold_lines
@@ -22,14 +22,6 @@ from orderlens.session import checkpoint_dir
 TIER_LABELS = ["Platinum", "Gold", "Silver", "Bronze"]
 
 
-def _as_of(as_of: str | Column | None) -> Column:
-    if as_of is None:
-        return F.localtimestamp()
-    if isinstance(as_of, Column):
-        return as_of
-    return F.lit(as_of).cast("timestamp_ntz")
-
-
 def customer_net(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer with a joined line: the exact sum of net (null if all null)."""
     known = orders.filter(F.col("customer_id").isNotNull())
@@ -311,7 +303,7 @@ def rfm_segments(order_lines: DataFrame, orders: DataFrame,
     whose sizes differ by at most one, larger first; the first group scores
     5. Every sort is distributed.
     """
-    cutoff = _as_of(as_of)
+    cutoff = moment(as_of)
     eligible = orders.filter(F.col("customer_id").isNotNull()
                              & (F.col("order_date") <= cutoff))
     per_order = (eligible.select("order_id", "customer_id", "order_date")

@@ -10,19 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import (is_valid_email, money, net_amount,
+from orderlens.functions import (is_valid_email, moment, money, net_amount,
                                  normalize_product_name, normalize_status,
                                  parse_customer_id, with_order_date)
 
 
-def _as_of(as_of: str | Column | None) -> Column:
-    if as_of is None:
-        return F.localtimestamp()
-    if isinstance(as_of, Column):
-        return as_of
-    return F.lit(as_of).cast("timestamp_ntz")
-
-
 def normalize_order_dates(raw_orders: DataFrame) -> DataFrame:
     """Each order's raw date text next to its parsed timestamp (or null)."""
     raw = raw_orders.select("order_id",
@@ -93,7 +85,7 @@ def zero_quantity_items(lines: DataFrame) -> DataFrame:
 
 def future_orders(orders: DataFrame, as_of: str | Column | None = None) -> DataFrame:
     """Orders dated strictly after as_of (the run's clock by default)."""
-    return orders.filter(F.col("order_date") > _as_of(as_of)).select(
+    return orders.filter(F.col("order_date") > moment(as_of)).select(
         "order_id", "order_date")
 
 
@@ -169,7 +161,7 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
     ids and counted in one aggregate; lines likewise against order and
     product ids.
     """
-    cutoff = _as_of(as_of)
+    cutoff = moment(as_of)
     typed = raw_orders.repartition("order_id").select(
         "order_id", parse_customer_id("customer_id").alias("customer_id"),
         "order_date")
@@ -241,7 +233,7 @@ def validity_policy(order_lines: DataFrame, unkeyed_lines: DataFrame,
     with an order_id meet their order flags in the order_id partitions they
     already have.
     """
-    cutoff = _as_of(as_of)
+    cutoff = moment(as_of)
     order_flags = orders.select(
         "order_id", F.lit(True).alias("_known"),
         F.coalesce(F.col("order_date") > cutoff, F.lit(False)).alias("_future"))

@@ -186,7 +186,7 @@ SELECT 'missing_customer_id' AS "check", 'shop_orders' AS table_name,
 UNION ALL SELECT 'unparseable_order_date', 'shop_orders',
        count(*) FILTER (WHERE order_date IS NULL) FROM orders
 UNION ALL SELECT 'future_order', 'shop_orders',
-       count(*) FILTER (WHERE order_date > CAST(current_localtimestamp() AS TIMESTAMP))
+       count(*) FILTER (WHERE order_date > (SELECT max(exported_at) FROM shop_export))
        FROM orders
 UNION ALL SELECT 'unknown_customer', 'shop_orders', count(*) FROM orders o
        WHERE customer_id IS NOT NULL AND NOT EXISTS
@@ -212,7 +212,7 @@ UNION ALL SELECT 'repeated_row', 'shop_order_items',
 VALIDITY_POLICY_SQL = _with(f"""
 , flagged AS (
   SELECT i.*, o.order_id IS NOT NULL AS known,
-         coalesce(o.order_date > CAST(current_localtimestamp() AS TIMESTAMP), false) AS future
+         coalesce(o.order_date > (SELECT max(exported_at) FROM shop_export), false) AS future
   FROM items i LEFT JOIN orders o USING (order_id)
 )
 SELECT 'keep' AS policy, CAST(count(*) AS BIGINT) AS line_count,
@@ -498,7 +498,7 @@ RFM_SEGMENTS_SQL = _with("""
 , e AS (
   SELECT order_id, customer_id, order_date FROM orders
   WHERE customer_id IS NOT NULL
-    AND order_date <= CAST(current_localtimestamp() AS TIMESTAMP)
+    AND order_date <= (SELECT max(exported_at) FROM shop_export)
 ), v AS (
   SELECT e.order_id, e.customer_id, e.order_date, sum(s.net) AS net
   FROM e LEFT JOIN sold s USING (order_id) GROUP BY 1, 2, 3

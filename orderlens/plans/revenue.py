@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import (exact_money, gross_amount, money, month_text,
+from orderlens.functions import (exact_money, gross_amount, moment, money, month_text,
                                  net_amount, percent_change, ratio)
 from orderlens.plans.common import sold_lines
 
 
-def _as_of(as_of: str | Column | None) -> Column:
-    if as_of is None:
-        return F.localtimestamp()
-    if isinstance(as_of, Column):
-        return as_of
-    return F.lit(as_of).cast("timestamp_ntz")
-
-
 def revenue_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue per product category over all lines, orphans included.
 
@@ -37,7 +29,7 @@ def monthly_order_counts(orders: DataFrame, as_of: str | Column | None = None,
 
     No upper bound: later and future-dated orders count.
     """
-    cutoff = F.add_months(F.to_date(_as_of(as_of)), -months).cast("timestamp_ntz")
+    cutoff = F.add_months(F.to_date(moment(as_of)), -months).cast("timestamp_ntz")
     return (orders.filter(F.col("order_date") >= cutoff)
             .groupBy(month_text("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("order_count")))

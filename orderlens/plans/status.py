@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import month_text
 from orderlens.plans.quality import clean_status_events
+from orderlens.session import checkpoint_dir
 from orderlens.sources.files import Versions, write_parquet
 
 
@@ -60,87 +61,116 @@ def delivery_lead_times(orders: DataFrame, status_log: DataFrame) -> DataFrame:
                  F.max("lead_hours").alias("max_lead_hours")))
 
 
-STATUS_TABLE_DDL = ("order_id BIGINT, current_status STRING, "
-                    "status_changed_at TIMESTAMP_NTZ, event_count BIGINT")
-EVENT_LEDGER_DDL = "order_id BIGINT, changed_at TIMESTAMP_NTZ, status STRING"
+def daily_order_backlog(orders: DataFrame, status_log: DataFrame) -> DataFrame:
+    """Orders standing in each status at the end of every day.
 
-
-def _ledger_events(ledger: Versions, versions: list[int]) -> DataFrame:
-    """The events of ledger versions, with what later runs of their merges added."""
-    events = ledger.read_parquet(versions, EVENT_LEDGER_DDL)
-    for v in versions:
-        added = _added(ledger, v)
-        if parts := added.versions():
-            events = events.union(added.read_parquet(parts, EVENT_LEDGER_DDL))
-    return events
-
-
-def _added(ledger: Versions, version: int) -> Versions:
-    return Versions(ledger.spark, f"{ledger.root}/v={version}/added")
-
-
-def merge_order_status(spark: SparkSession, root: str, orders: DataFrame,
-                       events: DataFrame, version: int | None = None) -> int:
-    """Merge status events into the current-status table under ``root``.
-
-    The table is kept as numbered, write-once snapshots (``<root>/status``),
-    next to a ledger of the events already applied (``<root>/events``). A
-    merge reads the newest snapshot below ``version``, skips events the
-    ledger already holds, updates the orders they touch (the latest change
-    wins, however late it arrives; counts add up), inserts orders it has not
-    seen, and writes snapshot ``version`` (by default the next one). The
-    ledger part (the new events themselves) is written first and read back
-    for the update; a merge cut short is simply run again (events that have
-    come in since are added to its ledger part), a version that is already complete is not written twice, and running a
-    merge again with the same events changes nothing. Returns the version.
+    An order adds one to the status it ends a day in and takes one from the
+    status it stood in before, on the day of its change only. These daily
+    changes, a few rows per day, are summed over a calendar without gaps.
+    """
+    day = F.to_date("changed_at")
+    ends = (known_events(status_log, orders).groupBy("order_id", day.alias("day"))
+            .agg(F.max_by("status", "changed_at").alias("status")))
+    before = F.lag("status").over(Window.partitionBy("order_id").orderBy("day"))
+    moves = F.array(F.struct(F.col("status"), F.lit(1).alias("n")),
+                    F.struct(F.col("_before").alias("status"), F.lit(-1).alias("n")))
+    changes = (ends.withColumn("_before", before)
+               .select("day", F.explode(moves).alias("_m")).select("day", "_m.*")
+               .filter(F.col("status").isNotNull())
+               .groupBy("day", "status").agg(F.sum("n").alias("_change")))
+    checkpoint_dir(orders.sparkSession)
+    changes = changes.checkpoint()
+    first, last = changes.agg(F.min("day"), F.max("day")).first()
+    calendar = changes.select("status").distinct().withColumn(
+        "day", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))))
+    so_far = Window.partitionBy("status").orderBy("day")
+    return (calendar.join(changes, ["day", "status"], "left")
+            .select("day", "status", F.sum(F.coalesce("_change", F.lit(0))).over(so_far)
+                    .cast("long").alias("order_count")))
+
+
+#: A row of the status table: a status event, or, where ``changed_at`` is null,
+#: the status an order was exported with, as of merge ``merged``.
+STATUS_CHANGES_DDL = "order_id BIGINT, changed_at TIMESTAMP_NTZ, status STRING, merged BIGINT"
+
+#: Merges after which a status table's changes are written together again.
+COMPACT_AFTER = 16
+
+
+class OrderStatusTable:
+    """The current status of every order, kept as changes under a folder.
+
+    A merge appends the events and exported orders the table does not hold yet
+    and never rewrites earlier ones. Reading puts them together: copies of an
+    event count once and the latest one wins, however late it came. Every
+    ``COMPACT_AFTER`` merges, all changes are written together, which readers
+    then start from.
     """
-    status = Versions(spark, f"{root}/status")
-    ledger = Versions(spark, f"{root}/events")
-    done = status.versions()
-    if version is None:
-        version = status.next_version()
-    elif version in done:
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.changes = Versions(spark, f"{root}/changes")
+        self.compacted = Versions(spark, f"{root}/compacted")
+
+    def rows(self) -> DataFrame:
+        """All events and exported statuses, copies included."""
+        base = self.compacted.latest()
+        newer = [v for v in self.changes.versions() if base is None or v > base]
+        rows = self.changes.read_parquet(newer, STATUS_CHANGES_DDL)
+        return rows if base is None else rows.union(
+            self.compacted.read_parquet([base], STATUS_CHANGES_DDL))
+
+    def _exported(self) -> DataFrame:
+        return (self.rows().filter(F.col("changed_at").isNull()).groupBy("order_id")
+                .agg(F.max_by("status", "merged").alias("_exported")))
+
+    def merge(self, orders: DataFrame, events: DataFrame, version: int | None = None,
+              may_repeat: bool = True) -> int:
+        """Append what ``events`` and ``orders`` say that the table does not hold.
+
+        Events that name no order wait in the table until their order arrives.
+        ``may_repeat=False`` skips the comparison with earlier events, for
+        callers whose batches hold few of them. A version that is complete is
+        not written again, so a merge cut short or replayed changes nothing.
+        Returns the version.
+        """
+        if version is None:
+            version = self.changes.next_version()
+        elif self.changes.path(version):
+            return version
+        new = clean_status_events(events)
+        if may_repeat and self.changes.versions():
+            new = new.join(self.rows().select("order_id", "changed_at"),
+                           ["order_id", "changed_at"], "left_anti")
+        exported = (orders.select("order_id", "status").dropDuplicates(["order_id"])
+                    .join(self._exported(), "order_id", "left")
+                    .filter(F.col("_exported").isNull() | (F.col("_exported") != F.col("status"))))
+        rows = new.select("order_id", "changed_at", "status").union(
+            exported.select("order_id", F.lit(None).cast("timestamp_ntz"), "status"))
+        self.changes.write(version, lambda p: write_parquet(
+            rows.withColumn("merged", F.lit(version).cast("long")), p))
+        if version - (self.compacted.latest() or 0) >= COMPACT_AFTER:
+            self.compact()
         return version
-    earlier = [v for v in done if v < version]
-    base = earlier[-1] if earlier else None
-
-    new = known_events(events, orders).select("order_id", "changed_at", "status")
-    written = [v for v in ledger.versions() if v <= version]
-    if written:
-        seen = _ledger_events(ledger, written).select("order_id", "changed_at")
-        new = new.join(seen, ["order_id", "changed_at"], "left_anti")
-    if version not in written:
-        ledger.write(version, lambda p: write_parquet(new, p))
-    elif not new.isEmpty():
-        added = _added(ledger, version)
-        added.write(added.next_version(), lambda p: write_parquet(new, p))
-    # Versions after the base hold events that no snapshot has yet.
-    pending = [v for v in ledger.versions() if v <= version and (base is None or v > base)]
-    new = _ledger_events(ledger, pending).dropDuplicates(["order_id", "changed_at"])
-
-    fresh = status_per_order(new)
-    current = status.read_parquet([base] if base is not None else [], STATUS_TABLE_DDL)
-    exported = orders.select("order_id", F.col("status").alias("_exported")) \
-        .dropDuplicates(["order_id"])
-    merged = (exported.join(current, "order_id", "left")
-              .join(fresh, "order_id", "left"))
-    newer = F.col("latest_at").isNotNull() & (
-        F.col("status_changed_at").isNull()
-        | (F.col("latest_at") > F.col("status_changed_at")))
-    table = merged.select(
-        "order_id",
-        F.when(newer, F.col("latest_status"))
-        .otherwise(F.coalesce("current_status", "_exported")).alias("current_status"),
-        F.when(newer, F.col("latest_at")).otherwise(F.col("status_changed_at"))
-        .alias("status_changed_at"),
-        (F.coalesce("event_count", F.lit(0)) + F.coalesce("events", F.lit(0)))
-        .cast("long").alias("event_count"))
-    status.write(version, lambda p: write_parquet(table, p))
-    return version
-
-
-def read_order_status(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot of the current-status table."""
-    status = Versions(spark, f"{root}/status")
-    latest = status.latest()
-    return status.read_parquet([latest] if latest is not None else [], STATUS_TABLE_DDL)
+
+    def compact(self) -> None:
+        """Write all changes up to now together, each event once."""
+        latest = self.changes.latest()
+        rows = (self.rows().groupBy("order_id", "changed_at")
+                .agg(F.max_by("status", "merged").alias("status"), F.max("merged").alias("merged"))
+                .select("order_id", "changed_at", "status", "merged"))
+        self.compacted.write(latest, lambda p: write_parquet(rows, p))
+
+    def read(self) -> DataFrame:
+        """order_id, current_status, status_changed_at and event_count of every
+        exported order; one without events has its exported status."""
+        return (self.rows().groupBy("order_id", "changed_at")
+                .agg(F.max_by("status", "merged").alias("status"))
+                .groupBy("order_id").agg(
+                    F.max_by("status", "changed_at").alias("_latest"),
+                    F.max("changed_at").alias("status_changed_at"),
+                    F.count("changed_at").alias("event_count"),
+                    F.max(F.when(F.col("changed_at").isNull(), F.col("status"))).alias("_exported"))
+                .filter(F.col("_exported").isNotNull())
+                .select("order_id", F.when(F.col("event_count") > 0, F.col("_latest"))
+                        .otherwise(F.col("_exported")).alias("current_status"),
+                        "status_changed_at", "event_count"))

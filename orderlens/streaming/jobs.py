@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderlens.functions import net_amount, parse_customer_id, with_order_date
-from orderlens.plans.status import merge_order_status
+from orderlens.functions import (moment, net_amount, parse_customer_id, with_order_date)
+from orderlens.plans.status import OrderStatusTable
 from orderlens.sources.files import Versions, write_parquet
 from orderlens.sources.schemas import (CLEAN_ORDER_ITEMS, CLEAN_ORDERS,
                                        RAW_ORDER_ITEMS, RAW_ORDERS,
@@ -110,13 +110,13 @@ def merge_status_stream(spark: SparkSession, log_source: str, orders: DataFrame,
                         files_per_batch: int | None = None) -> StreamingQuery:
     """Merge every micro-batch of status events into the status table.
 
-    Batch ``b`` writes snapshot ``b + 1`` from the snapshot below it, so a
-    batch that runs again after a failure rebuilds the same snapshot.
+    Batch ``b`` appends version ``b + 1``, so a batch that runs again after a
+    failure finds it complete or writes it anew.
     """
     events = file_stream(spark, log_source, RAW_STATUS_LOG, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_order_status(spark, table_root, orders, batch, version=batch_id + 1)
+        OrderStatusTable(spark, table_root).merge(orders, batch, batch_id + 1, may_repeat=False)
     return (events.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -156,14 +156,6 @@ def read_regional_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
             .agg(F.sum("daily_revenue").cast("decimal(38,6)").alias("daily_revenue")))
 
 
-def _as_of(as_of: str | Column | None) -> Column:
-    if as_of is None:
-        return F.localtimestamp()
-    if isinstance(as_of, Column):
-        return as_of
-    return F.lit(as_of).cast("timestamp_ntz")
-
-
 def issue_count_streams(spark: SparkSession, orders_source: str, items_source: str,
                         output: str, checkpoint: str, as_of=None,
                         files_per_batch: int | None = None) -> list[StreamingQuery]:
@@ -175,7 +167,7 @@ def issue_count_streams(spark: SparkSession, orders_source: str, items_source: s
     a line whose order arrives later stops being an orphan).
     """
     use_rocksdb_state(spark)
-    cutoff = _as_of(as_of)
+    cutoff = moment(as_of)
     raw_orders = file_stream(spark, orders_source, RAW_ORDERS, files_per_batch)
     raw_items = file_stream(spark, items_source, RAW_ORDER_ITEMS, files_per_batch)
     orders = clean_order_rows(raw_orders).dropDuplicates(["order_id"])
@@ -260,7 +252,7 @@ def hourly_orders_stream(spark: SparkSession, source: str, output: str,
     # the session time zone (UTC by default).
     event_time = F.col("order_date").cast("timestamp")
     orders = (clean_order_rows(file_stream(spark, source, RAW_ORDERS, files_per_batch))
-              .filter(F.col("order_date") <= _as_of(as_of))
+              .filter(F.col("order_date") <= moment(as_of))
               .withColumn("event_time", event_time)
               .withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["order_id"]))

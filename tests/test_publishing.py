@@ -4,6 +4,7 @@ and the merged order-status table."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs import analyses as jobs
 from orderlens.jobs import publishing
-from orderlens.plans.status import merge_order_status, order_status, read_order_status
+from orderlens.plans import status
+from orderlens.plans.status import OrderStatusTable, order_status
 from orderlens.sources.files import Versions
 from orderlens.sources.schemas import RAW_ORDERS, RAW_STATUS_LOG
 
@@ -83,11 +85,12 @@ def test_status_merge_in_two_parts_equals_one_and_reruns_change_nothing(spark):
             dt.timedelta(days=1)), (2, "CANCELLED", t0 + dt.timedelta(hours=1)),
             (77, "PLACED", t0)]
     root = tempfile.mkdtemp(prefix="status-")
-    merge_order_status(spark, root, orders, spark.createDataFrame(early, RAW_STATUS_LOG))
-    merge_order_status(spark, root, orders, spark.createDataFrame(late, RAW_STATUS_LOG))
-    merge_order_status(spark, root, orders, spark.createDataFrame(late, RAW_STATUS_LOG))
+    table = OrderStatusTable(spark, root)
+    table.merge(orders, spark.createDataFrame(early, RAW_STATUS_LOG))
+    table.merge(orders, spark.createDataFrame(late, RAW_STATUS_LOG))
+    table.merge(orders, spark.createDataFrame(late, RAW_STATUS_LOG))
     got = {r.order_id: (r.current_status, r.event_count)
-           for r in read_order_status(spark, root).collect()}
+           for r in table.read().collect()}
     whole = {r.order_id: (r.current_status, r.event_count) for r in
              order_status(orders, spark.createDataFrame(early + late,
                                                         RAW_STATUS_LOG)).collect()}
@@ -103,24 +106,46 @@ def test_status_merge_cut_short_takes_in_later_events_when_run_again(spark, monk
     root = tempfile.mkdtemp(prefix="status-")
     write = Versions.write
 
-    def no_snapshot(self, version, writer):
-        if self.root.endswith("/status"):
-            raise OSError("stopped before the snapshot")
-        return write(self, version, writer)
+    def cut_short(self, version, writer):
+        def stop(path):
+            writer(path)
+            os.remove(f"{path}/_SUCCESS")
+            raise OSError("stopped before the end of the write")
+        return write(self, version, stop)
 
-    merge_order_status(spark, root, orders, spark.createDataFrame(log[:1], RAW_STATUS_LOG))
+    table = OrderStatusTable(spark, root)
+    table.merge(orders, spark.createDataFrame(log[:1], RAW_STATUS_LOG))
     for known in (2, 3):
         with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(Versions, "write", no_snapshot)
-            merge_order_status(spark, root, orders,
-                               spark.createDataFrame(log[:known], RAW_STATUS_LOG))
+            patch.setattr(Versions, "write", cut_short)
+            table.merge(orders, spark.createDataFrame(log[:known], RAW_STATUS_LOG))
     for _ in range(2):
-        merge_order_status(spark, root, orders, spark.createDataFrame(log, RAW_STATUS_LOG))
+        table.merge(orders, spark.createDataFrame(log, RAW_STATUS_LOG))
         got = {r.order_id: (r.current_status, r.event_count)
-               for r in read_order_status(spark, root).collect()}
+               for r in table.read().collect()}
         assert got == {1: ("DELIVERED", 3), 2: ("CANCELLED", 1)}
 
 
+def test_status_table_writes_changes_only_and_compacts(spark, monkeypatch):
+    monkeypatch.setattr(status, "COMPACT_AFTER", 4)
+    t0 = dt.datetime(2025, 1, 1)
+    table = OrderStatusTable(spark, tempfile.mkdtemp(prefix="status-"))
+    exported, log = {}, []
+    for day in range(6):
+        exported |= {day: "PLACED", 0: f"EXPORT {day % 2}"}
+        log += [(o, s, t0 + dt.timedelta(days=day))
+                for o, s in ((1, "SHIPPED"), (day + 2, "placed"))]
+        orders = spark.createDataFrame(
+            [order(o, 1, "2025-01-01 00:00:00", s) for o, s in exported.items()], RAW_ORDERS)
+        table.merge(orders, spark.createDataFrame(log, RAW_STATUS_LOG))
+        written = table.changes.read_parquet([table.changes.latest()], status.STATUS_CHANGES_DDL)
+        assert written.count() <= 4
+        whole = order_status(orders, spark.createDataFrame(log, RAW_STATUS_LOG))
+        assert (Counter(map(tuple, table.read().collect()))
+                == Counter(map(tuple, whole.collect())))
+    assert table.compacted.versions() == [4]
+
+
 def test_validity_policies(spark):
     folder = write_tables(
         spark, products=[product(1)],
@@ -151,7 +176,6 @@ def test_csv_exports_read_with_declared_schemas(spark):
 
 
 def test_versions_skip_incomplete_attempts_and_never_rewrite(spark):
-    import os
     from orderlens.sources.files import Versions, write_parquet
     root = tempfile.mkdtemp(prefix="versions-")
     v = Versions(spark, root)

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from orderlens.plans.status import order_status, read_order_status
+from orderlens.plans.status import OrderStatusTable, order_status
 from orderlens.sources.schemas import RAW_ORDER_ITEMS, RAW_ORDERS, RAW_STATUS_LOG
 from orderlens.streaming import jobs as streaming
 
@@ -119,7 +119,7 @@ def test_status_merge_stream_equals_batch_and_ignores_late_older_events(spark):
     streaming.run_until_caught_up(streaming.merge_status_stream(
         spark, src, orders, f"{work}/t", f"{work}/ck", 1))
     got = {r.order_id: (r.current_status, r.event_count)
-           for r in read_order_status(spark, f"{work}/t").collect()}
+           for r in OrderStatusTable(spark, f"{work}/t").read().collect()}
     assert got == {1: ("DELIVERED", 3), 2: ("SHIPPED", 0)}
     log = spark.createDataFrame([r for b in batches for r in b], RAW_STATUS_LOG)
     batch = {r.order_id: (r.current_status, r.event_count)
