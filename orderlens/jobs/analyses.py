@@ -1,15 +1,16 @@
 """Runners for the batch analyses: each takes a session and the folder that
 holds the raw tables, reads them with their declared schemas and returns the
-result DataFrame. Parameters have the defaults a scheduled run would use.
+result DataFrame. Parameters have the defaults a scheduled run would use. The
+sixteen analyses of a refresh also take ``CleanTables`` instead of the folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import (baskets, customers, periods, products, quality,
-                             revenue, status)
-from orderlens.sources.tables import ShopTables, exported_at
+from orderlens.plans import (arrivals, baskets, customers, lifetime, periods, products,
+                             quality, revenue, status)
+from orderlens.sources.tables import CleanTables, ShopTables, exported_at, table_path
 
 # Report range used when a period job is run without one: November 2025, the
 # busiest month of the shop's calendar.
@@ -19,8 +20,9 @@ DEFAULT_PERIODIC_GRAIN = "weekly"
 DEFAULT_PERIODIC_END = "2025-12-31"
 
 
-def _t(spark: SparkSession, tables_dir: str) -> ShopTables:
-    return ShopTables(spark, tables_dir)
+def _t(spark: SparkSession, tables: str | CleanTables) -> ShopTables | CleanTables:
+    """The tables of a folder of raw exports, or published ones as they are."""
+    return tables if isinstance(tables, CleanTables) else ShopTables(spark, tables)
 
 
 # Revenue -----------------------------------------------------------------
@@ -148,6 +150,12 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
                                   as_of or exported_at(spark, tables_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return lifetime.customer_lifetime_value(t.order_lines, t.orders,
+                                            as_of or exported_at(spark, tables_dir))
+
+
 def revenue_by_customer_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return customers.revenue_by_customer_type(t.customers, t.order_lines, t.orders)
@@ -284,8 +292,30 @@ def validity_policy(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
                                    as_of or exported_at(spark, tables_dir))
 
 
+# Arrivals ----------------------------------------------------------------
+
+def _arrivals(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(spark.read.parquet(table_path(tables_dir, f"shop_{name}_arrivals"))
+                 for name in ("order", "order_item"))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return arrivals.revenue_restatements(t.raw_items, t.orders, *_arrivals(spark, tables_dir))
+
+
+def late_lines_report(spark: SparkSession, tables_dir: str, hours: float = 24) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return arrivals.late_lines_report(t.raw_items, *_arrivals(spark, tables_dir), hours)
+
+
 # Order status ------------------------------------------------------------
 
+def daily_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return status.daily_order_backlog(t.raw_orders, t.status_log)
+
+
 def delivery_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return status.delivery_lead_times(t.orders, t.status_log)

@@ -7,6 +7,7 @@ shared checkpoint folder (``spark.checkpoint.dir``) is used.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from orderlens.session import scratch_path
 from orderlens.sources.files import (Versions, publish, read_csv, read_lines,
                                      write_csv, write_lines)
 from orderlens.sources.schemas import RAW_ORDER_ITEMS, RAW_TABLES
-from orderlens.sources.tables import ShopTables
+from orderlens.sources.tables import ShopTables, exported_at
+
+log = logging.getLogger(__name__)
 
 # The sixteen shop analyses, in the order they are reported.
 SHOP_ANALYSES: list[tuple[str, Callable[..., DataFrame]]] = [
@@ -69,10 +72,17 @@ def clean_load(spark: SparkSession, tables_dir: str, output_dir: str | None = No
         published = publish(df, f"{out}/{name}", name)
         counts.append((name, published.count()))
     publish(quality.issues_report(t.customers, t.raw_products, t.raw_orders,
-                                  t.raw_items, as_of), f"{out}/issues", "issues")
+                                  t.raw_items, as_of or exported_at(spark, tables_dir)), f"{out}/issues", "issues")
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
+def written_rows(spark: SparkSession, path: str, df: DataFrame) -> int:
+    """Rows in the CSV files that ``df`` was written to. Files without text
+    have no line breaks inside values and are read in splits."""
+    text = any(kind == "string" for _, kind in df.dtypes)
+    return read_csv(spark, path, df.schema, multiline=text).count()
+
+
 def export_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     as_of=None) -> DataFrame:
     """Write each shop analysis as headed CSV, the next version of
@@ -90,8 +100,9 @@ def export_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None
                 else job(spark, tables_dir)
             versions = Versions(spark, f"{out}/{name}")
             path = versions.write(versions.next_version(), lambda p: write_csv(df, p))
-            manifest.append((name, "ok", read_csv(spark, path, df.schema).count()))
-        except Exception:  # a failed analysis is reported, not raised
+            manifest.append((name, "ok", written_rows(spark, path, df)))
+        except Exception:
+            log.exception("analysis %s failed", name)
             manifest.append((name, "failed", None))
     return spark.createDataFrame(manifest, "analysis STRING, status STRING, row_count BIGINT")
 
@@ -109,7 +120,7 @@ def issues_report_text(spark: SparkSession, tables_dir: str,
     out = output_dir or scratch_path(spark, "issues_report_text")
     t = ShopTables(spark, tables_dir)
     issues = quality.issues_report(t.customers, t.raw_products, t.raw_orders,
-                                   t.raw_items, as_of)
+                                   t.raw_items, as_of or exported_at(spark, tables_dir))
     label = F.coalesce(
         F.element_at(F.create_map(*[x for k, v in ISSUE_LABELS.items()
                                     for x in (F.lit(k), F.lit(v))]), F.col("check")),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import (is_valid_email, moment, money, net_amount,
                                  normalize_product_name, normalize_status,
                                  parse_customer_id, with_order_date)
+from orderlens.sources.tables import CleanTables
 
 
 def normalize_order_dates(raw_orders: DataFrame) -> DataFrame:
@@ -161,7 +162,6 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
     ids and counted in one aggregate; lines likewise against order and
     product ids.
     """
-    cutoff = moment(as_of)
     typed = raw_orders.repartition("order_id").select(
         "order_id", parse_customer_id("customer_id").alias("customer_id"),
         "order_date")
@@ -169,32 +169,53 @@ def issues_report(customers: DataFrame, raw_products: DataFrame,
                  .agg(F.count(F.lit(1)).alias("_copies"),
                       F.first("customer_id").alias("customer_id"),
                       F.first("order_date").alias("order_date")))
+
+    def per_item(df: DataFrame) -> DataFrame:
+        return df.groupBy("item_id", "order_id").agg(
+            F.count(F.lit(1)).alias("_copies"),
+            F.first("product_id").alias("product_id"),
+            F.first("quantity").alias("quantity"),
+            F.first("discount_percent").alias("discount_percent"))
+    keyed = per_item(raw_items.filter(F.col("order_id").isNotNull()).repartition("order_id"))
+    unkeyed = per_item(raw_items.filter(F.col("order_id").isNull()))
+    return _count_issues(customers, raw_products, per_order, keyed, unkeyed, as_of)
+
+
+def published_issues(tables: CleanTables, raw_products: DataFrame, surplus: dict[str, int],
+                     as_of: str | Column | None = None) -> DataFrame:
+    """``issues_report`` from the published tables.
+
+    They hold each key once, so ``surplus`` gives the repeated rows of the raw
+    orders and order lines. Only the catalogue's raw names are read again.
+    """
+    counts = _count_issues(tables.customers, raw_products,
+                           *[t.withColumn("_copies", F.lit(1)) for t in
+                             (tables.orders, tables.order_lines, tables.unkeyed_lines)], as_of)
+    repeated = F.create_map(*[F.lit(x) for pair in surplus.items() for x in pair])
+    return counts.withColumn("issue_count", F.when(
+        F.col("check") == "repeated_row", F.element_at(repeated, F.col("table_name")).cast("long"))
+        .otherwise(F.col("issue_count")))
+
+
+def _count_issues(customers: DataFrame, raw_products: DataFrame, orders: DataFrame,
+                  keyed: DataFrame, unkeyed: DataFrame, as_of) -> DataFrame:
+    """The counts of all checks, from orders and order lines (with and without
+    an order_id) that appear once each, with their number of ``_copies``."""
     known_customers = customers.select("customer_id", F.lit(True).alias("_known"))
-    order_counts = (per_order.join(known_customers, "customer_id", "left")
+    order_counts = (orders.join(known_customers, "customer_id", "left")
                     .agg(F.count_if(F.col("customer_id").isNull())
                          .alias("missing_customer_id"),
                          F.count_if(F.col("order_date").isNull())
                          .alias("unparseable_order_date"),
-                         F.count_if(F.col("order_date") > cutoff).alias("future_order"),
+                         F.count_if(F.col("order_date") > moment(as_of)).alias("future_order"),
                          F.count_if(F.col("customer_id").isNotNull()
                                     & F.col("_known").isNull()).alias("unknown_customer"),
                          (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_row")))
-
-    def per_item(df: DataFrame) -> DataFrame:
-        return df.groupBy("item_id", "order_id").agg(
-            F.count(F.lit(1)).alias("_copies"),
-            F.first("product_id").alias("product_id"),
-            F.first("quantity").alias("quantity"),
-            F.first("discount_percent").alias("discount_percent"))
-    order_ids = raw_orders.select("order_id").distinct().withColumn(
-        "_order_known", F.lit(True))
-    keyed = (per_item(raw_items.filter(F.col("order_id").isNotNull())
-                      .repartition("order_id"))
-             .join(order_ids, "order_id", "left"))
-    unkeyed = per_item(raw_items.filter(F.col("order_id").isNull())).withColumn(
-        "_order_known", F.lit(None).cast("boolean"))
+    order_ids = orders.select("order_id", F.lit(True).alias("_order_known"))
     product_ids = raw_products.select("product_id", F.lit(True).alias("_product_known"))
-    items = keyed.unionByName(unkeyed).join(product_ids, "product_id", "left")
+    items = (keyed.join(order_ids, "order_id", "left")
+             .unionByName(unkeyed.withColumn("_order_known", F.lit(None).cast("boolean")))
+             .join(product_ids, "product_id", "left"))
     d = F.col("discount_percent")
     item_counts = items.agg(
         F.count_if(F.col("_order_known").isNull()).alias("orphan_order_item"),

@@ -504,7 +504,7 @@ RFM_SEGMENTS_SQL = _with("""
   FROM e LEFT JOIN sold s USING (order_id) GROUP BY 1, 2, 3
 ), m AS (
   SELECT customer_id,
-         CAST(date_diff('day', CAST(max(order_date) AS DATE), current_date) AS INTEGER)
+         CAST(date_diff('day', CAST(max(order_date) AS DATE), (SELECT CAST(max(exported_at) AS DATE) FROM shop_export)) AS INTEGER)
            AS recency_days,
          CAST(count(*) AS BIGINT) AS frequency,
          CAST(coalesce(sum(net), 0) AS DECIMAL(38,6)) AS monetary
@@ -847,3 +847,50 @@ SELECT i.item_id, i.order_id, i.product_id, o.customer_id, o.order_date, o.statu
 FROM items i LEFT JOIN orders o USING (order_id)
 LEFT JOIN products p USING (product_id)
 LEFT JOIN shop_customers c ON c.customer_id = o.customer_id""")
+
+ANALYTICS_REFRESH_SQL = f"""
+SELECT 'table' AS kind, table_name AS name, 'ok' AS status, row_count FROM ({CLEAN_LOAD_SQL})
+UNION ALL
+SELECT 'issues', 'issues_report', 'ok', 12
+UNION ALL
+SELECT 'analysis', analysis, status, row_count FROM ({EXPORT_ANALYSES_SQL})"""
+
+_FIRST_ARRIVALS = """
+, order_first AS (SELECT order_id, min(arrived_at) AS at FROM shop_order_arrivals GROUP BY order_id),
+item_first AS (SELECT item_id, min(arrived_at) AS at FROM shop_order_item_arrivals GROUP BY item_id)"""
+
+LATE_LINES_REPORT_SQL = _with(f"""{_FIRST_ARRIVALS}
+SELECT i.item_id, i.order_id, o.at AS order_arrived_at, l.at AS line_arrived_at,
+       epoch_us(l.at - o.at) / 3600000000.0 AS delay_hours
+FROM items i, order_first o, item_first l
+WHERE i.order_id = o.order_id AND i.item_id = l.item_id AND l.at > o.at + INTERVAL 24 HOUR""")
+
+REVENUE_RESTATEMENTS_SQL = _with(f"""{_FIRST_ARRIVALS}
+, known AS (
+  SELECT strftime(o.order_date, '%Y-%m') AS month, coalesce({_NET}, 0) AS net,
+         coalesce(f.at <= close AND l.at <= close, false) AS in_time
+  FROM items i JOIN (SELECT *, date_trunc('month', order_date) + INTERVAL 1 MONTH AS close
+                     FROM orders WHERE order_date IS NOT NULL) o USING (order_id)
+  LEFT JOIN order_first f USING (order_id) LEFT JOIN item_first l USING (item_id)
+)
+SELECT month, CAST(coalesce(sum(net) FILTER (in_time), 0) AS DECIMAL(38,6)) AS closing_revenue,
+       CAST(sum(net) AS DECIMAL(38,6)) AS current_revenue,
+       CAST(coalesce(sum(net) FILTER (NOT in_time), 0) AS DECIMAL(38,6)) AS restatement,
+       count(*) FILTER (NOT in_time) AS late_lines
+FROM known GROUP BY month""")
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH events AS (
+  SELECT DISTINCT order_id, upper(trim(status)) AS status, changed_at FROM order_status_log
+  WHERE order_id IN (SELECT order_id FROM shop_orders)
+), stays AS (
+  SELECT status, CAST(changed_at AS DATE) AS since,
+         lead(CAST(changed_at AS DATE)) OVER (PARTITION BY order_id ORDER BY changed_at) AS until
+  FROM events
+), days AS (
+  SELECT CAST(unnest(generate_series(min(since), max(since), INTERVAL 1 DAY)) AS DATE) AS day FROM stays
+)
+SELECT day, k.status, count(s.since) AS order_count
+FROM days CROSS JOIN (SELECT DISTINCT status FROM stays) k
+LEFT JOIN stays s ON s.status = k.status AND s.since <= day AND coalesce(s.until > day, true)
+GROUP BY day, k.status"""

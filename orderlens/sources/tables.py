@@ -100,6 +100,26 @@ def unkeyed_lines(raw_items: DataFrame) -> DataFrame:
     return raw_items.filter(F.col("order_id").isNull()).dropDuplicates(["item_id"])
 
 
+class CleanTables:
+    """The four clean tables as published, for analyses that do not touch the
+    raw exports. It offers what the analyses take from ``ShopTables``."""
+
+    def __init__(self, customers: DataFrame, products: DataFrame, orders: DataFrame,
+                 order_items: DataFrame):
+        self.customers = customers
+        self.products = products
+        self.orders = orders
+        self.lines = order_items
+
+    @property
+    def order_lines(self) -> DataFrame:
+        return self.lines.filter(F.col("order_id").isNotNull()).repartition("order_id")
+
+    @property
+    def unkeyed_lines(self) -> DataFrame:
+        return self.lines.filter(F.col("order_id").isNull())
+
+
 def exported_at(spark: SparkSession, tables_dir: str) -> datetime:
     """The moment of the export: the "now" of orders, products and customers."""
     export = spark.read.parquet(table_path(tables_dir, "shop_export"))

@@ -15,7 +15,8 @@ import pytest
 from orderlens.session import build_session
 
 SHOP_TABLES = ["shop_export", "shop_customers", "shop_products", "shop_orders", "shop_order_items",
-               "order_status_log", "report_requests"]
+               "order_status_log", "report_requests", "shop_order_arrivals",
+               "shop_order_item_arrivals"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
