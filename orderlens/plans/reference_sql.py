@@ -504,7 +504,8 @@ RFM_SEGMENTS_SQL = _with("""
   FROM e LEFT JOIN sold s USING (order_id) GROUP BY 1, 2, 3
 ), m AS (
   SELECT customer_id,
-         CAST(date_diff('day', CAST(max(order_date) AS DATE), (SELECT CAST(max(exported_at) AS DATE) FROM shop_export)) AS INTEGER)
+         CAST(date_diff('day', CAST(max(order_date) AS DATE),
+              (SELECT CAST(max(exported_at) AS DATE) FROM shop_export)) AS INTEGER)
            AS recency_days,
          CAST(count(*) AS BIGINT) AS frequency,
          CAST(coalesce(sum(net), 0) AS DECIMAL(38,6)) AS monetary

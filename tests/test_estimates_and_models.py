@@ -16,7 +16,7 @@ from orderlens.plans import baskets as basket_plans
 from orderlens.sources.tables import ShopTables, exported_at
 
 from .conftest import data_dir
-from .shop import item, order, write_tables
+from .shop import item, order, product, write_tables
 
 
 def _made_up_baskets(spark):
@@ -179,13 +179,12 @@ def test_segments_and_recommendations_cover_every_customer(spark):
 
 
 def test_forecast_extends_a_straight_line(spark):
-    rows = []
-    for m in range(30):
-        month = f"{2023 + m // 12}-{m % 12 + 1:02d}"
-        rows.append(("Home", month, 100.0 + 10.0 * m))
-    from orderlens.plans.learning import FORECAST_SCHEMA, _fit_and_forecast
-    monthly = spark.createDataFrame(rows, "category string, month string, revenue double")
-    out = monthly.groupBy("category").applyInPandas(_fit_and_forecast(3), FORECAST_SCHEMA)
+    months = [f"{2023 + m // 12}-{m % 12 + 1:02d}" for m in range(30)]
+    folder = write_tables(
+        spark, products=[product(1)],
+        orders=[order(i, 1, f"{m}-05 00:00:00") for i, m in enumerate(months)],
+        items=[item(i, i, 1, 1, f"{100 + 10 * i}.00") for i in range(30)])
+    out = models.category_demand_forecast(spark, folder, "2025-06")
     got = {r.month: r.forecast_revenue for r in out.collect()}
     assert set(got) == {"2025-07", "2025-08", "2025-09"}
     assert math.isclose(got["2025-07"], 400.0, rel_tol=1e-6)
