@@ -214,9 +214,8 @@ def period_report_requests(requests: DataFrame, order_lines: DataFrame,
     """Answer every valid report request; invalid ones get null figures.
 
     Requests are expanded to their days (current and preceding range) and
-    equi-joined on the day with per-(day, customer) order facts and
-    per-(day, product) gross revenue, so all requests are answered by one
-    distributed job, however many there are. The lines are read once.
+    equi-joined on the day with daily figures, so all requests are answered by
+    one distributed job, however many there are. The lines are read once.
     """
     checked = report_request_validation(requests)
     valid = checked.filter("valid").select(
@@ -230,30 +229,43 @@ def period_report_requests(requests: DataFrame, order_lines: DataFrame,
         F.explode(F.sequence("prev_start", "end_date")).alias("day"))
     days = days.withColumn("_current", F.col("day") >= F.col("start_date"))
 
-    # One pass over the lines: per order (for counts, revenue, customers) and
-    # per product (for gross revenue), both per day, as two grouping sets of
-    # a single aggregate; the small result is checkpointed for both uses.
+    # One pass over the lines of the days asked for (one row per calendar day
+    # at most, so they can be sent to every task): per order and per product,
+    # as two grouping sets of a single aggregate, checkpointed for both uses.
     checkpoint_dir(orders.sparkSession)
-    sold = (sold_lines(order_lines, orders.filter(F.col("order_date").isNotNull()),
-                       ("customer_id", "order_date"))
-            .withColumn("day", F.to_date("order_date"))
+    asked = F.broadcast(days.select("day").distinct())
+    dated = (orders.withColumn("day", F.to_date("order_date")).join(asked, "day", "left_semi"))
+    sold = (sold_lines(order_lines, dated, ("customer_id", "day"))
             .withColumn("gross", gross_amount()))
     facts = (sold.groupingSets([["day", "order_id", "customer_id"], ["day", "product_id"]],
                                "day", "order_id", "customer_id", "product_id")
              .agg(F.sum("net").alias("net"), F.sum("gross").alias("gross"),
                   F.grouping_id().alias("_set"))
              .checkpoint(eager=True))
-    per_order = facts.filter(F.col("_set") == _ORDER_SET)
-    per_day = (per_order.groupBy("day", "customer_id")
-               .agg(F.count(F.lit(1)).alias("_orders"), F.sum("net").alias("_net")))
+    per_customer = (facts.filter(F.col("_set") == _ORDER_SET).groupBy("day", "customer_id")
+                    .agg(F.count(F.lit(1)).alias("_orders"), F.sum("net").alias("_net"))
+                    .checkpoint(eager=True))
+    per_day = per_customer.groupBy("day").agg(F.sum("_orders").alias("_orders"),
+                                              F.sum("_net").alias("_net"))
     cur = F.col("_current")
-    stats = (days.join(per_day, "day")
-             .groupBy("request_id")
-             .agg(F.sum(F.when(cur, F.col("_orders"))).alias("_c_orders"),
-                  F.sum(F.when(cur, F.col("_net"))).alias("_c_net"),
-                  F.count_distinct(F.when(cur, F.col("customer_id"))).alias("_c_customers"),
-                  F.sum(F.when(~cur, F.col("_orders"))).alias("_p_orders"),
-                  F.sum(F.when(~cur, F.col("_net"))).alias("_p_net")))
+    sums = (days.join(per_day, "day")
+            .groupBy("request_id")
+            .agg(F.sum(F.when(cur, F.col("_orders"))).alias("_c_orders"),
+                 F.sum(F.when(cur, F.col("_net"))).alias("_c_net"),
+                 F.sum(F.when(~cur, F.col("_orders"))).alias("_p_orders"),
+                 F.sum(F.when(~cur, F.col("_net"))).alias("_p_net")))
+
+    # A range counts a customer on their first day in it: the day whose previous
+    # order day lies before the range. Days are first counted by previous day,
+    # so what meets the requests does not grow with the customers.
+    before = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    newcomers = (per_customer.filter(F.col("customer_id").isNotNull())
+                 .withColumn("_before", before)
+                 .groupBy("day", "_before").agg(F.count(F.lit(1)).alias("_n")))
+    counted = (days.filter(cur).join(newcomers, "day")
+               .filter(F.col("_before").isNull() | (F.col("_before") < F.col("start_date")))
+               .groupBy("request_id").agg(F.sum("_n").alias("_c_customers")))
+    stats = sums.join(counted, "request_id", "left")
 
     gross_per_day = (facts.filter(F.col("_set") == _PRODUCT_SET)
                      .select("day", "product_id", "gross")
