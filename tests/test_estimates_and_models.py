@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.jobs import analyses as jobs
@@ -178,6 +180,41 @@ def test_segments_and_recommendations_cover_every_customer(spark):
     assert per_customer and max(per_customer.values()) <= 3
 
 
+@pytest.mark.parametrize("active", [0, 2, 5, 1000])
+def test_similarity_is_exact_however_many_customers_count_as_active(spark, active):
+    pick = random.Random(active)
+    buys = {(c, p) for c in range(40) for p in pick.sample(range(30), 3 if c % 7 else 20)}
+    buys |= {(99, p) for p in range(60)}  # some products have no other buyer
+    folder = write_tables(spark, orders=[order(c, c, "2025-01-01 00:00:00") for c in [*range(40), 99]],
+                          items=[item(i, c, p, 1) for i, (c, p) in enumerate(sorted(buys))])
+    t = ShopTables(spark, folder)
+    buyers = {p: {c for c, q in buys if q == p} for _, p in buys}
+    expected = set()
+    for p, own in buyers.items():
+        found = sorted((-len(own & others) / math.sqrt(len(own) * len(others)), q)
+                       for q, others in buyers.items() if q != p and own & others)
+        expected |= {(p, rank, q, len(own & buyers[q])) for rank, (_, q) in enumerate(found[:4], 1)}
+    got = basket_plans.product_similarity(t.order_lines, t.orders, 4, active).collect()
+    assert {(r.product_id, r.rank, r.similar_id, r.shared_buyers) for r in got} == expected
+
+
+def test_recommendations_follow_each_customers_taste(spark):
+    pick, rows = random.Random(2), []
+    for customer in range(60):
+        first = 100 * (customer % 2)  # even customers buy products 0 to 9, odd ones 100 to 109
+        for n in range(3):
+            rows += [(10 * customer + n, customer, p) for p in
+                     pick.sample(range(first, first + 10), 3)]
+    folder = write_tables(
+        spark, orders=[order(o, c, "2025-01-01 00:00:00") for o, c in {(o, c) for o, c, _ in rows}],
+        items=[item(i, o, p, 1) for i, (o, _, p) in enumerate(rows)])
+    got = models.product_recommendations(spark, folder, top=10).collect()
+    bought = {(c, p) for _, c, p in rows}
+    assert {r.customer_id for r in got} == set(range(60))
+    assert all(r.product_id // 100 == r.customer_id % 2 for r in got)
+    assert any((r.customer_id, r.product_id) not in bought for r in got)
+
+
 def test_forecast_extends_a_straight_line(spark):
     months = [f"{2023 + m // 12}-{m % 12 + 1:02d}" for m in range(30)]
     folder = write_tables(
