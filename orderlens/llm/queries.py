@@ -4,6 +4,8 @@ all their rows. Each takes (spark, tables_dir)."""
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,11 +114,25 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+@contextmanager
+def _rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send Python workers fewer rows at a time in what runs meanwhile."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     links = token_alignment.links(_table(spark, tables_dir, "documents"),
                                   _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
-    return token_alignment.judge_links(shingle_join.stored(links, "token-links"))
+    links = shingle_join.stored(links, "token-links")
+    with _rows_per_batch(spark, 1000):  # a row holds all links of a text
+        return shingle_join.stored(token_alignment.judge_links(links), "judged-links")
 
 
 def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
