@@ -48,6 +48,11 @@ def yoy_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.yoy_revenue(t.order_lines, t.orders)
 
 
+def monthly_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.monthly_revenue_bridge(t.order_lines, t.orders)
+
+
 def monthly_average_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return revenue.monthly_average_order_value(t.order_lines, t.orders)
@@ -91,6 +96,11 @@ def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_return_rates(t.lines)
 
 
+def product_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return products.product_profit(t.lines, t.products)
+
+
 def discount_cost_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return products.discount_cost_by_category(t.lines, t.products)

@@ -1,7 +1,7 @@
-"""The nightly refresh: clean the raw exports once, publish the clean tables,
-and run every shop analysis on the published tables.
+"""Nightly jobs that keep published tables up to date.
 
-A refresh is a numbered run. Each of its outputs is written once under the
+The analytics refresh cleans the raw exports once, publishes the clean tables
+and runs every shop analysis on the published tables. A refresh is a numbered run. Each of its outputs is written once under the
 run's number, so a run that was stopped goes on with the steps it still lacks.
 A run ends with its manifest; the next one replaces every output. A stopped
 run whose exports have changed since is not continued.
@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.jobs.publishing import SHOP_ANALYSES, written_rows
-from orderlens.plans import quality
-from orderlens.session import scratch_path
-from orderlens.sources.files import Versions, write_csv, write_parquet
+from orderlens.plans import arrivals, quality
+from orderlens.session import checkpoint_dir, scratch_path
+from orderlens.sources.files import Versions, publish, write_csv, write_parquet
 from orderlens.sources.tables import CleanTables, ShopTables, exported_at, table_path
 
 log = logging.getLogger(__name__)
@@ -96,3 +97,60 @@ def analytics_refresh(spark: SparkSession, tables_dir: str, output_dir: str | No
     rows = spark.createDataFrame(manifest, MANIFEST).coalesce(1)
     Versions(spark, f"{out}/manifest").write(run, lambda p: write_parquet(rows, p))
     return Versions(spark, f"{out}/manifest").read_parquet([run], MANIFEST)
+
+
+DAILY_REVENUE = "order_day DATE, revenue DECIMAL(38,6), version BIGINT"
+
+
+def read_daily_revenue(spark: SparkSession, table_root: str) -> DataFrame:
+    """The published net revenue of each order day: its latest version."""
+    versions = Versions(spark, table_root)
+    return (versions.read_parquet(versions.versions(), DAILY_REVENUE).groupBy("order_day")
+            .agg(F.max_by("revenue", "version").alias("revenue")))
+
+
+def nightly_revenue_refresh(spark: SparkSession, tables_dir: str, since=None,
+                            table_root: str | None = None) -> DataFrame:
+    """Bring the published daily revenue up to date with what arrived after
+    ``since`` (by default a day before the export) and return the days that
+    changed.
+
+    A table that does not exist yet starts with what was known by ``since``. An
+    update appends the new totals of changed days and leaves other days alone.
+    As it writes totals and not differences, repeating it counts nothing twice.
+    """
+    root = table_root or scratch_path(spark, "daily_revenue")
+    since = since or exported_at(spark, tables_dir) - timedelta(hours=24)
+    raw = ShopTables(spark, tables_dir)
+    order_arrivals, item_arrivals = (spark.read.parquet(table_path(tables_dir, f"shop_{name}_arrivals"))
+                                     for name in ("order", "order_item"))
+    checkpoint_dir(spark)
+    days = arrivals.revenue_by_arrival(
+        arrivals.known_lines(raw.raw_items, raw.orders, order_arrivals, item_arrivals), since).checkpoint()
+    table = Versions(spark, root)
+
+    def append(rows: DataFrame, revenue: str) -> None:
+        version = table.next_version()
+        table.write(version, lambda p: write_parquet(
+            rows.select("order_day", F.col(revenue).alias("revenue"),
+                        F.lit(version).cast("long").alias("version")), p))
+
+    if table.latest() is None:
+        append(days.filter("old_lines > 0"), "revenue_before")
+    changed = days.filter("new_lines > 0").drop("old_lines")
+    append(changed, "revenue_after")
+    return changed
+
+
+def quarantine_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    as_of=None) -> DataFrame:
+    """Publish order lines fit for revenue figures as ``<output_dir>/accepted``
+    and the others, with every reason against them, as ``quarantine``; return
+    the latter."""
+    out = (output_dir or scratch_path(spark, "quarantine_load")).rstrip("/")
+    raw = ShopTables(spark, tables_dir)
+    checkpoint_dir(spark)
+    judged = quality.line_faults(raw.order_lines, raw.unkeyed_lines, raw.orders,
+                                 as_of or exported_at(spark, tables_dir)).checkpoint()
+    publish(judged.filter(F.size("reasons") == 0).drop("reasons"), f"{out}/accepted")
+    return publish(judged.filter(F.size("reasons") > 0), f"{out}/quarantine")

@@ -7,10 +7,12 @@ delivered again was known from its first arrival.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import exact_money, month_text, net_amount
+from orderlens.functions import exact_money, moment, month_text, net_amount
 from orderlens.sources.tables import order_lines
 
 
@@ -78,3 +80,14 @@ def revenue_restatements(raw_items: DataFrame, orders: DataFrame, order_arrivals
             .select("month", "closing_revenue", "current_revenue",
                     exact_money(F.col("current_revenue") - F.col("closing_revenue"))
                     .alias("restatement"), "late_lines"))
+
+
+def revenue_by_arrival(lines: DataFrame, since: str | datetime | Column) -> DataFrame:
+    """Each order day's revenue from the ``known_lines`` known by ``since`` and
+    from all of them, with the number that came later (or have no arrival)."""
+    old = F.coalesce(F.col("known_at") <= moment(since), F.lit(False))
+    return (lines.withColumn("_old", old).groupBy(F.to_date("order_date").alias("order_day"))
+            .agg(F.count_if(~F.col("_old")).alias("new_lines"),
+                 F.count_if("_old").alias("old_lines"),
+                 _total(F.when(F.col("_old"), F.col("net"))).alias("revenue_before"),
+                 _total(F.col("net")).alias("revenue_after")))

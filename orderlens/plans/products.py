@@ -81,3 +81,22 @@ def discount_cost_by_category(lines: DataFrame, products: DataFrame) -> DataFram
         "category", money("gross").alias("gross"), money("discount").alias("discount"),
         F.col("invalid").cast("long").alias("invalid_discount_lines"),
         money("net").alias("net_revenue"))
+
+
+def product_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """What each product earned after its cost price.
+
+    Returned units give their cost back. Lines without a price or a discount
+    have no revenue and do not count. Lines are summed per product before they
+    meet the catalogue.
+    """
+    sold = (lines.filter(F.col("unit_price").isNotNull() & F.col("discount_percent").isNotNull())
+            .groupBy("product_id")
+            .agg(F.sum("quantity").alias("units"), exact_money(F.sum(net_amount())).alias("net_revenue")))
+    cost = (F.col("units").cast("decimal(20,0)") * F.col("cost_price")).cast("decimal(38,2)")
+    profit = exact_money(F.col("net_revenue") - F.col("cost"))
+    return (sold.join(products.select("product_id", "product_name", "category", "cost_price"), "product_id")
+            .withColumn("cost", cost).withColumn("profit", profit)
+            .select("product_id", "product_name", "category", "units", "net_revenue", "cost", "profit",
+                    ratio(F.col("profit") * F.lit(100).cast("decimal(3,0)"), "net_revenue", 2)
+                    .alias("margin_percent")))

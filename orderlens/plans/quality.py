@@ -244,6 +244,24 @@ def _count_issues(customers: DataFrame, raw_products: DataFrame, orders: DataFra
     return out
 
 
+def line_faults(order_lines: DataFrame, unkeyed_lines: DataFrame, orders: DataFrame,
+                as_of: str | Column | None = None) -> DataFrame:
+    """Every line with the ``reasons`` that keep it out of revenue figures, in
+    alphabetical order; a line without any is fit for them."""
+    known = orders.select("order_id", F.lit(True).alias("_known"),
+                          (F.col("order_date") > moment(as_of)).alias("_future"))
+    lines = order_lines.join(known, "order_id", "left").unionByName(
+        unkeyed_lines.withColumn("_known", F.lit(None).cast("boolean"))
+        .withColumn("_future", F.lit(False)))
+    d = F.col("discount_percent")
+    faults = {"future_order": F.col("_future"), "invalid_discount": (d < 0) | (d > 100),
+              "orphan_order_item": F.col("_known").isNull(), "zero_quantity": F.col("quantity") == 0}
+    return lines.select(
+        "item_id", "order_id", "product_id", "quantity", "unit_price", "discount_percent",
+        F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()]))
+        .alias("reasons"))
+
+
 def validity_policy(order_lines: DataFrame, unkeyed_lines: DataFrame,
                     orders: DataFrame, as_of: str | Column | None = None) -> DataFrame:
     """Line count and net revenue under the keep, exclude and cap policies.

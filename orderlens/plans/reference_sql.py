@@ -895,3 +895,67 @@ SELECT day, k.status, count(s.since) AS order_count
 FROM days CROSS JOIN (SELECT DISTINCT status FROM stays) k
 LEFT JOIN stays s ON s.status = k.status AND s.since <= day AND coalesce(s.until > day, true)
 GROUP BY day, k.status"""
+
+NIGHTLY_REVENUE_REFRESH_SQL = _with(f"""{_FIRST_ARRIVALS}
+, known AS (
+  SELECT CAST(o.order_date AS DATE) AS order_day, coalesce({_NET}, 0) AS net,
+         coalesce(greatest(f.at, l.at) <= (SELECT max(exported_at) - INTERVAL 24 HOUR FROM shop_export)
+                  AND f.at IS NOT NULL AND l.at IS NOT NULL, false) AS old
+  FROM items i JOIN orders o USING (order_id)
+  LEFT JOIN order_first f USING (order_id) LEFT JOIN item_first l USING (item_id)
+)
+SELECT order_day, count(*) FILTER (NOT old) AS new_lines,
+       CAST(coalesce(sum(net) FILTER (old), 0) AS DECIMAL(38,6)) AS revenue_before,
+       CAST(sum(net) AS DECIMAL(38,6)) AS revenue_after
+FROM known GROUP BY order_day HAVING count(*) FILTER (NOT old) > 0""")
+
+QUARANTINE_LOAD_SQL = _with("""
+, judged AS (
+  SELECT i.*, list_filter([
+      CASE WHEN o.order_date > (SELECT max(exported_at) FROM shop_export) THEN 'future_order' END,
+      CASE WHEN discount_percent NOT BETWEEN 0 AND 100 THEN 'invalid_discount' END,
+      CASE WHEN o.order_id IS NULL THEN 'orphan_order_item' END,
+      CASE WHEN quantity = 0 THEN 'zero_quantity' END], lambda x: x IS NOT NULL) AS reasons
+  FROM items i LEFT JOIN orders o USING (order_id)
+)
+SELECT item_id, order_id, product_id, quantity, unit_price, discount_percent, reasons
+FROM judged WHERE len(reasons) > 0""")
+
+PRODUCT_PROFIT_SQL = _with(f"""
+, sums AS (
+  SELECT product_id, sum(quantity) AS units, sum({_NET}) AS net,
+         sum(quantity) * any_value(p.cost_price) AS cost
+  FROM items JOIN shop_products p USING (product_id)
+  WHERE unit_price IS NOT NULL AND discount_percent IS NOT NULL GROUP BY product_id
+)
+SELECT product_id, {_clean_name('product_name')} AS product_name, category,
+       CAST(units AS BIGINT) AS units, CAST(net AS DECIMAL(38,6)) AS net_revenue,
+       CAST(cost AS DECIMAL(38,2)) AS cost, CAST(net - cost AS DECIMAL(38,6)) AS profit,
+       {_dec_ratio('net - cost', 'net', 2, 100)} AS margin_percent
+FROM sums JOIN shop_products USING (product_id)""")
+
+MONTHLY_REVENUE_BRIDGE_SQL = _with(f"""
+, bought AS (
+  SELECT customer_id, date_trunc('month', order_date) AS month, sum(coalesce({_NET}, 0)) AS spend
+  FROM items JOIN orders USING (order_id) WHERE order_date IS NOT NULL GROUP BY ALL
+), months AS (
+  SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM bought
+), grid AS (
+  SELECT c.customer_id, m.month, b.spend, lag(b.spend) OVER w AS before,
+         count(b.spend) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0 AS earlier
+  FROM (SELECT DISTINCT customer_id FROM bought) c CROSS JOIN months m
+  LEFT JOIN bought b ON b.month = m.month AND b.customer_id IS NOT DISTINCT FROM c.customer_id
+  WINDOW w AS (PARTITION BY c.customer_id ORDER BY m.month)
+), moves AS (
+  SELECT month, customer_id, coalesce(spend, 0) - coalesce(before, 0) AS change,
+         CASE WHEN customer_id IS NULL THEN 'no_customer' WHEN spend IS NULL AND before IS NULL THEN NULL
+              WHEN spend IS NULL THEN 'lost' WHEN NOT earlier THEN 'new'
+              WHEN before IS NULL THEN 'reactivated' WHEN spend < before THEN 'less'
+              ELSE 'same_or_more' END AS movement
+  FROM grid
+)
+SELECT strftime(month, '%Y-%m') AS month, k.movement, count(v.customer_id) AS customers,
+       CAST(coalesce(sum(change), 0) AS DECIMAL(38,6)) AS revenue_change
+FROM months CROSS JOIN (SELECT unnest(['new', 'reactivated', 'lost', 'less', 'same_or_more',
+                                       'no_customer']) AS movement) k
+LEFT JOIN moves v USING (month, movement) GROUP BY ALL""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import (exact_money, gross_amount, moment, money, month_text,
                                  net_amount, percent_change, ratio)
 from orderlens.plans.common import sold_lines
+from orderlens.session import checkpoint_dir
 
 
 def revenue_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -146,3 +147,56 @@ def order_line_facts(order_lines: DataFrame, unkeyed_lines: DataFrame,
         "region_code", "product_name", "category", "customer_type", "quantity",
         "unit_price", "discount_percent",
         exact_money(gross_amount()).alias("gross"), exact_money(net_amount()).alias("net"))
+
+
+MOVEMENTS = ("new", "reactivated", "lost", "less", "same_or_more", "no_customer")
+
+
+def monthly_revenue_bridge(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each month's change in net revenue, by what its customers did.
+
+    One row per customer and active month tells both how the customer moved in
+    that month and, if the next one is missing, what was lost in it. Orders
+    without a customer change the revenue by their own difference.
+    """
+    month = F.to_date(F.trunc("order_date", "month"))
+    spend = (sold_lines(order_lines, orders.filter(F.col("order_date").isNotNull()),
+                        ("customer_id", "order_date"))
+             .groupBy("customer_id", month.alias("month"))
+             .agg(exact_money(F.coalesce(F.sum("net"), F.lit(0))).alias("spend")))
+    checkpoint_dir(orders.sparkSession)
+    spend = spend.checkpoint()
+    first, last = (F.lit(x).cast("date") for x in spend.agg(F.min("month"), F.max("month")).first())
+
+    own = Window.partitionBy("customer_id").orderBy("month")
+    before, after = F.add_months("month", -1), F.add_months("month", 1)
+    stayed = F.col("_previous") == before
+    gain = F.col("spend") - F.when(stayed, F.col("_spent")).otherwise(0)
+    moved = (F.when(F.col("_previous").isNull(), "new").when(~stayed, "reactivated")
+             .when(F.col("spend") < F.col("_spent"), "less").otherwise("same_or_more"))
+
+    def row(at: Column, movement: Column, customers: int, change: Column) -> Column:
+        return F.struct(at.alias("month"), movement.alias("movement"),
+                        F.lit(customers).cast("long").alias("customers"),
+                        exact_money(change).alias("revenue_change"))
+
+    left = F.coalesce(F.col("_next") != after, F.lit(True))
+    known = (spend.filter(F.col("customer_id").isNotNull())
+             .withColumn("_previous", F.lag("month").over(own)).withColumn("_spent", F.lag("spend").over(own))
+             .withColumn("_next", F.lead("month").over(own))
+             .select(F.explode(F.array(
+                 row(F.col("month"), moved, 1, gain),
+                 F.when(left, row(after, F.lit("lost"), 1, -F.col("spend"))))).alias("_r")))
+    unknown = (spend.filter(F.col("customer_id").isNull())
+               .select(F.explode(F.array(
+                   row(F.col("month"), F.lit("no_customer"), 0, F.col("spend")),
+                   row(after, F.lit("no_customer"), 0, -F.col("spend")))).alias("_r")))
+    every = (orders.sparkSession.range(1)
+             .select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+             .select("month", F.explode(F.array(*map(F.lit, MOVEMENTS))).alias("movement"))
+             .select("month", "movement", F.lit(0).cast("long").alias("customers"),
+                     exact_money(F.lit(0)).alias("revenue_change")))
+    rows = known.union(unknown).filter(F.col("_r").isNotNull()).select("_r.*").filter(F.col("month") <= last)
+    return (rows.unionByName(every).groupBy(month_text("month").alias("month"), "movement")
+            .agg(F.sum("customers").alias("customers"),
+                 exact_money(F.sum("revenue_change")).alias("revenue_change")))
