@@ -6,6 +6,8 @@ sixteen analyses of a refresh also take ``CleanTables`` instead of the folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (arrivals, baskets, customers, lifetime, periods, products,
@@ -285,6 +287,13 @@ def orphan_status_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_status_events(t.status_log, t.raw_orders)
 
 
+def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    profiles = [quality.column_profile(t.raw(name), name) for name in
+                ("shop_customers", "shop_products", "shop_orders", "shop_order_items")]
+    return reduce(DataFrame.union, profiles)
+
+
 def repeated_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return quality.repeated_rows_report(t.raw_orders, t.raw_items, t.status_log)

@@ -7,12 +7,14 @@ anti-joins for the cross-table checks, instead of one scan per check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import (is_valid_email, moment, money, net_amount,
                                  normalize_product_name, normalize_status,
-                                 parse_customer_id, with_order_date)
+                                 parse_customer_id, strip_outer_space, with_order_date)
 from orderlens.sources.tables import CleanTables
 
 
@@ -244,6 +246,34 @@ def _count_issues(customers: DataFrame, raw_products: DataFrame, orders: DataFra
     return out
 
 
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of a raw table: nulls, blanks, distinct values, the
+    least, greatest and most common one, to find faults no check looks for.
+
+    Each column is read and grouped by value on its own, with partial counts
+    before the shuffle, so a value on most rows is one row per task.
+    """
+    parts = []
+    for column, kind in table.dtypes:
+        value = F.col("value")
+        blank = strip_outer_space(value) == "" if kind == "string" else F.lit(False)
+        counts = table.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+        def rows(where: Column) -> Column:
+            return F.coalesce(F.sum(F.when(where, F.col("n"))), F.lit(0)).alias("n")
+        common = F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("n"), "value")))
+        parts.append(counts.agg(
+            rows(F.lit(True)).alias("row_count"), rows(value.isNull()).alias("null_count"),
+            rows(blank).alias("blank_count"), F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"), common.alias("_common"))
+            .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "row_count",
+                    "null_count", "blank_count", "distinct_count", "min_value", "max_value",
+                    F.col("_common.value").cast("string").alias("most_common"),
+                    F.coalesce(-F.col("_common.n"), F.lit(0)).alias("most_common_count")))
+    return reduce(DataFrame.union, parts)
+
+
 def line_faults(order_lines: DataFrame, unkeyed_lines: DataFrame, orders: DataFrame,
                 as_of: str | Column | None = None) -> DataFrame:
     """Every line with the ``reasons`` that keep it out of revenue figures, in

@@ -9,6 +9,8 @@ arithmetic so the rounding of exact ties does not depend on floating point.
 
 from __future__ import annotations
 
+from orderlens.sources.schemas import RAW_TABLES
+
 # Outer white space of any script, as an RE2 character class.
 _WS = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
 
@@ -260,10 +262,11 @@ YOY_REVENUE_SQL = _with(f"""
          CAST(sum(net) AS DECIMAL(38,6)) AS revenue
   FROM sold GROUP BY 1, 2
 )
-SELECT a.year, a.month, a.revenue, b.revenue AS prev_year_revenue,
-       {_pct_change('a.revenue', 'b.revenue')} AS yoy_growth_percent
-FROM m a LEFT JOIN m b
-  ON b.month = a.month AND CAST(b.year AS INTEGER) = CAST(a.year AS INTEGER) - 1""")
+SELECT year, month, revenue, before AS prev_year_revenue,
+       {_pct_change('revenue', 'before')} AS yoy_growth_percent
+FROM (SELECT *, CASE WHEN year IS NOT NULL THEN max(revenue) OVER (
+        PARTITION BY month ORDER BY CAST(year AS INTEGER) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+      ) END AS before FROM m)""")
 
 MONTHLY_AVERAGE_ORDER_VALUE_SQL = _with("""
 , v AS (SELECT order_id, order_date, sum(net) AS value FROM sold GROUP BY 1, 2)
@@ -959,3 +962,35 @@ SELECT strftime(month, '%Y-%m') AS month, k.movement, count(v.customer_id) AS cu
 FROM months CROSS JOIN (SELECT unnest(['new', 'reactivated', 'lost', 'less', 'same_or_more',
                                        'no_customer']) AS movement) k
 LEFT JOIN moves v USING (month, movement) GROUP BY ALL""")
+
+STREAM_OVERDUE_ORDERS_SQL = f"""
+WITH {_EVENTS}, known AS (
+  SELECT * FROM events WHERE order_id IN (SELECT order_id FROM shop_orders)
+), waits AS (
+  SELECT p.order_id, p.placed_at, (SELECT min(changed_at) FROM known k WHERE k.order_id = p.order_id
+         AND k.status <> 'PLACED' AND k.changed_at > p.placed_at) AS moved_at
+  FROM (SELECT order_id, min(changed_at) AS placed_at FROM known WHERE status = 'PLACED' GROUP BY 1) p
+)
+SELECT *, epoch_us(coalesce(moved_at, (SELECT max(changed_at) FROM order_status_log)) - placed_at)
+          / 3600000000.0 AS waited_hours
+FROM waits WHERE waited_hours > 168"""
+
+
+def _profile(table: str, column: str, text: bool) -> str:
+    blank = f"count(*) FILTER (WHERE regexp_full_match({column}, '{_WS}*'))" if text else "0"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) - count({column}) AS null_count, {blank} AS blank_count,
+       count(DISTINCT {column}) AS distinct_count, CAST(min({column}) AS VARCHAR) AS min_value,
+       CAST(max({column}) AS VARCHAR) AS max_value,
+       (SELECT CAST({column} AS VARCHAR) FROM {table} WHERE {column} IS NOT NULL
+        GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1) AS most_common,
+       coalesce((SELECT count(*) FROM {table} WHERE {column} IS NOT NULL
+                 GROUP BY {column} ORDER BY 1 DESC LIMIT 1), 0) AS most_common_count
+FROM {table}"""
+
+
+RAW_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile(table, field.name, field.dataType.simpleString() == "string")
+    for table in ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
+    for field in RAW_TABLES[table])

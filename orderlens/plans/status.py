@@ -89,6 +89,25 @@ def daily_order_backlog(orders: DataFrame, status_log: DataFrame) -> DataFrame:
                     .cast("long").alias("order_count")))
 
 
+def overdue_orders(events: DataFrame, orders: DataFrame, days: float = 7) -> DataFrame:
+    """Orders that waited more than ``days`` after being placed.
+
+    The wait runs from an order's first PLACED event to its next event of
+    another status, or to the end of the log if there is none.
+    """
+    end = F.lit(events.agg(F.max("changed_at")).first()[0]).cast("timestamp_ntz")
+    known = known_events(events, orders)
+    placed = (known.filter(F.col("status") == "PLACED").groupBy("order_id")
+              .agg(F.min("changed_at").alias("placed_at")))
+    others = known.filter(F.col("status") != "PLACED").select("order_id", "changed_at")
+    waits = (placed.join(others, "order_id", "left").groupBy("order_id", "placed_at")
+             .agg(F.min(F.when(F.col("changed_at") > F.col("placed_at"), F.col("changed_at")))
+                  .alias("moved_at")))
+    waited = F.timestamp_diff("MICROSECOND", F.col("placed_at"), F.coalesce("moved_at", end))
+    return (waits.withColumn("waited_hours", waited / F.lit(3.6e9))
+            .filter(F.col("waited_hours") > 24 * days))
+
+
 #: A row of the status table: a status event, or, where ``changed_at`` is null,
 #: the status an order was exported with, as of merge ``merged``.
 STATUS_CHANGES_DDL = "order_id BIGINT, changed_at TIMESTAMP_NTZ, status STRING, merged BIGINT"

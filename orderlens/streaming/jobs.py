@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlens.functions import (moment, net_amount, parse_customer_id, with_order_date)
+from orderlens.plans.quality import clean_status_events
 from orderlens.plans.status import OrderStatusTable
 from orderlens.sources.files import Versions, write_parquet
 from orderlens.sources.schemas import (CLEAN_ORDER_ITEMS, CLEAN_ORDERS,
@@ -122,6 +123,22 @@ def merge_status_stream(spark: SparkSession, log_source: str, orders: DataFrame,
             .trigger(availableNow=True).start())
 
 
+def status_event_stream(spark: SparkSession, log_source: str, output: str, checkpoint: str,
+                        files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep every micro-batch of status events, each event once per batch.
+
+    Alerts are made from all events kept so far (``read_status_events``), so a
+    late event changes or withdraws one.
+    """
+    events = file_stream(spark, log_source, RAW_STATUS_LOG, files_per_batch)
+    return _per_batch(events, output, checkpoint, clean_status_events)
+
+
+def read_status_events(spark: SparkSession, output: str) -> DataFrame:
+    versions = Versions(spark, output)
+    return versions.read_parquet(versions.versions(), RAW_STATUS_LOG)
+
+
 def _joined_lines(spark: SparkSession, orders_source: str, items_source: str,
                   files_per_batch: int | None) -> DataFrame:
     """Distinct lines joined to distinct orders, whichever arrives first."""

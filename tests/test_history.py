@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from orderlens.jobs import analyses as jobs
 from orderlens.jobs import models, publishing, refresh
 from orderlens.plans import arrivals, lifetime
+from orderlens.plans.status import overdue_orders
 from orderlens.sources.files import Versions
-from orderlens.sources.schemas import RAW_ORDER_ITEMS, RAW_ORDERS
+from orderlens.sources.schemas import RAW_ORDER_ITEMS, RAW_ORDERS, RAW_STATUS_LOG
 from orderlens.sources.tables import ShopTables, clean_orders, exported_at
+from orderlens.streaming import jobs as streaming
 
 from .conftest import data_dir
 from .shop import item, order, product, write_tables
@@ -168,3 +170,31 @@ def test_refreshed_analyses_read_published_tables_only(spark, monkeypatch):
     assert (Counter((r.check, r.table_name, int(r.issue_count)) for r in counts.collect())
             == Counter(map(tuple, jobs.issues_report(spark, folder).collect())))
     assert spark.table("orders").filter(F.col("order_id").isNull()).isEmpty()
+
+
+def test_daily_revenue_is_updated_night_after_night(spark):
+    folder, root = data_dir("sf0.01"), tempfile.mkdtemp(prefix="daily-")
+    now = exported_at(spark, folder)
+    for hours in (24 * 60, 24, 24):  # the last night is run twice
+        changed = refresh.nightly_revenue_refresh(spark, folder, now - dt.timedelta(hours=hours), root)
+        assert changed.filter("new_lines = 0").isEmpty()
+    table = Counter(map(tuple, refresh.read_daily_revenue(spark, root).collect()))
+    whole = refresh.nightly_revenue_refresh(spark, folder, dt.datetime(2000, 1, 1))
+    assert table == Counter((r.order_day, r.revenue_after) for r in whole.collect())
+
+
+def test_alerts_are_withdrawn_when_a_late_event_arrives(spark):
+    t0, folder = dt.datetime(2025, 1, 1), tempfile.mkdtemp(prefix="log-")
+    orders = spark.createDataFrame([order(o, 1, "2025-01-01 00:00:00") for o in (1, 2, 3)], RAW_ORDERS)
+    days = [[(1, "placed", 0), (2, "PLACED", 0), (3, "PLACED", 1), (9, "PLACED", 8)],
+            [(1, "SHIPPED", 2), (2, "PLACED", 3), (2, "SHIPPED", 9)]]
+    seen = []
+    for log in days:
+        rows = [(o, s, t0 + dt.timedelta(days=d)) for o, s, d in log]
+        spark.createDataFrame(rows, RAW_STATUS_LOG).coalesce(1).write.mode("append").parquet(f"{folder}/log")
+        streaming.run_until_caught_up(streaming.status_event_stream(
+            spark, f"{folder}/log", f"{folder}/events", f"{folder}/progress"))
+        alerts = overdue_orders(streaming.read_status_events(spark, f"{folder}/events"), orders)
+        seen.append({r.order_id: r.waited_hours for r in alerts.collect()})
+    # Order 3 has waited exactly seven days at first, which is not too long.
+    assert seen == [{1: 192.0, 2: 192.0}, {2: 216.0, 3: 192.0}]
