@@ -71,8 +71,9 @@ def clean_load(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     for name, df in tables:
         published = publish(df, f"{out}/{name}", name)
         counts.append((name, published.count()))
-    publish(quality.issues_report(t.customers, t.raw_products, t.raw_orders,
-                                  t.raw_items, as_of or exported_at(spark, tables_dir)), f"{out}/issues", "issues")
+    issues = quality.issues_report(t.customers, t.raw_products, t.raw_orders, t.raw_items,
+                                   as_of or exported_at(spark, tables_dir))
+    publish(issues, f"{out}/issues", "issues")
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 

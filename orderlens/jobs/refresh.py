@@ -1,10 +1,11 @@
 """Nightly jobs that keep published tables up to date.
 
 The analytics refresh cleans the raw exports once, publishes the clean tables
-and runs every shop analysis on the published tables. A refresh is a numbered run. Each of its outputs is written once under the
-run's number, so a run that was stopped goes on with the steps it still lacks.
-A run ends with its manifest; the next one replaces every output. A stopped
-run whose exports have changed since is not continued.
+and runs every shop analysis on the published tables. A refresh is a numbered
+run. Each of its outputs is written once under the run's number, so a run that
+was stopped goes on with the steps it still lacks. A run ends with its
+manifest; the next one replaces every output. A stopped run whose exports have
+changed since is not continued.
 """
 
 from __future__ import annotations
