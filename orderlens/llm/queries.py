@@ -88,7 +88,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     held_out = _held_out(7, 2)
     scores = backoff_lm.score(docs, F.coalesce(~held_out, F.lit(True)))
-    return scores.withColumn("held_out", held_out)
+    return scores.select("doc_id", held_out.alias("held_out"),
+                         *[c for c in scores.columns if c != "doc_id"])
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
