@@ -1,19 +1,21 @@
 """Language-model scores from a weighted backoff automaton.
 
-Words are counted over the whole training part; a text's unigram score uses the
-exact counts, with one added. On top of it, every run of two or three words that
-occurs at least ``LEAST`` times is an arc from its history (all words but the
-last). A history without an arc for the next word fails to the next shorter one,
-at a cost.
-
-A path's weight is the sum of its arcs and failures. Each arc's weight is taken
-against failing at its history, so a path weighs what the words and runs of the
-text weigh, each on its own. The weights are one table: those of the most
-frequent words and runs are sent to every task, all others are joined.
+The empty history is the start state. A word, or two in a row, is a state if it is
+followed by some word ``LEAST`` times or more in the training part; each such word
+is an arc. A state without an arc for the next word fails, at a cost, to the state
+of one word less. At the start state every word has an arc: its share of the
+training part, with one added to every count.
+
+The automaton is a table of counts and failure costs that grows with the training
+part. No task holds it whole: texts are packed into blocks, each block asks for the
+part of the automaton that its words can reach, and then walks its texts through it.
+Questions and answers travel as arrays, one for each block and range of keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,16 +26,17 @@ from orderlens.session import checkpoint_dir, scratch_path
 
 #: A run seen less often is no arc.
 LEAST = 2
-#: About so many weights are sent to every task (48 MB); the others are joined.
-SENT = 2_000_000
 DISCOUNT = 0.5
+#: Bytes of text in a block, and words of text to a range of keys.
+BLOCK_BYTES = 8_000_000
+RANGE_WORDS = 4_000_000
 #: Stands for the end of a text.
 _END = np.array([0x656E64], np.uint64)
 #: A run's key is that of its history, turned by so many bits, XOR that of the
 #: run without its first word.
 _TURN = {2: 21, 3: 7}
-#: Bits of a key filter (16 MB). More keys let more others pass, never fewer.
-_FILTER_BITS = 1 << 27
+#: Most bits of a key filter (32 MB). More keys let more others pass, never fewer.
+_FILTER_BITS = 28
 #: Whether Spark deletes a query's shuffle files when the query ends.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -61,9 +64,36 @@ def _remove(spark: SparkSession, folders: list[str]) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _tokens(texts: list[str | None]) -> np.ndarray:
-    """Word hashes of all texts, each text closed by the end."""
-    return np.concatenate([x for t in texts for x in (word_hashes(t), _END)] or [_END[:0]])
+def _blocks(docs: DataFrame, is_training: Column, folders: list[str]) -> DataFrame:
+    """The texts as numbered words: ``tokens`` are places in ``words``, the distinct
+    hashes of the block; every text is closed by the end."""
+
+    def pack(batches):
+        for batch in small_batches(batches, 2, BLOCK_BYTES):
+            if len(batch):
+                texts = batch.column(2).to_pylist()
+                words, tokens = np.unique(
+                    np.concatenate([x for t in texts for x in (word_hashes(t), _END)]), return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
+                     pa.array([batch.column(1).to_pylist()], pa.list_(pa.bool_())),
+                     pa.array([words.tobytes()]), pa.array([tokens.astype(np.uint32).tobytes()]),
+                     pa.array([len(tokens)])], ["doc_id", "training", "words", "tokens", "size"])
+
+    return _stored(docs.select(F.col("doc_id").cast("bigint"), F.coalesce(is_training, F.lit(False)), "text")
+                   .mapInArrow(pack, "doc_id array<bigint>, training array<boolean>, words binary, "
+                                     "tokens binary, size bigint")
+                   .withColumn("block", F.monotonically_increasing_id()), "blocks", folders)
+
+
+def _tokens(block: dict, training: bool = False) -> np.ndarray:
+    """Word hashes of all texts of a block, or of those to train on."""
+    words = np.frombuffer(block["words"], np.uint64)
+    tokens = words[np.frombuffer(block["tokens"], np.uint32)]
+    if training:
+        ends = tokens == _END
+        tokens = tokens[np.array(block["training"], bool)[np.cumsum(ends) - ends]]
+    return tokens
 
 
 def _runs(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,10 +119,11 @@ def _key_column(length: int) -> Column:
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
-    """A bitmap that has the bit of every key."""
-    cells = keys.groupBy(F.col("key").bitwiseAND(_FILTER_BITS // 64 - 1).alias("cell")).agg(
+    """A bitmap that has the bit of every key, with eight bits or more to a key."""
+    size = 1 << min(max((8 * keys.count()).bit_length(), 16), _FILTER_BITS)
+    cells = keys.groupBy(F.col("key").bitwiseAND(size // 64 - 1).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(_FILTER_BITS // 64, np.uint64)
+    bitmap = np.zeros(size // 64, np.uint64)
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return bitmap
 
@@ -102,92 +133,191 @@ def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (cells >> (keys >> np.uint64(58)) & np.uint64(1)).astype(bool)
 
 
-def _count_words(training: DataFrame) -> DataFrame:
+def _by_range(bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """(range, keys, columns...) of sorted ``keys``, which fall into ranges by
+    their first ``bits`` bits."""
+    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            yield i, *(x[a:b].tobytes() for x in (keys, *columns))
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The arrays of all rows, one after another."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _count_words(blocks: DataFrame, folders: list[str]) -> DataFrame:
     """Exact counts of all words and ends: key, n."""
 
     def count(batches):
-        for batch in small_batches(batches, 0, 8_000_000):
-            keys, n = np.unique(_tokens(batch.column(0).to_pylist()), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        for batch in batches:
+            for block in batch.to_pylist():
+                keys, n = np.unique(_tokens(block, training=True), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return _stored(training.select("text").mapInArrow(count, "key bigint, n bigint")
-                  .groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    return _stored(blocks.select("training", "words", "tokens").mapInArrow(count, "key bigint, n bigint")
+                   .groupBy("key").agg(F.sum("n").alias("n")), "word-counts", folders)
 
 
-def _count_runs(training: DataFrame, length: int, folders: list[str],
+def _count_runs(blocks: DataFrame, bits: int, length: int, folders: list[str],
                 shorter: DataFrame | None = None) -> DataFrame:
-    """Exact counts of the runs seen ``LEAST`` times or more: history, rest, n.
+    """Exact counts of the runs seen ``LEAST`` times or more: history, rest, n, key.
 
     A run is as rare as its history or its rest at least, so those that are not
     among the ``shorter`` runs need no counting.
     """
-    frequent = None if shorter is None else training.sparkSession.sparkContext.broadcast(_filter(shorter))
+    frequent = None if shorter is None else blocks.sparkSession.sparkContext.broadcast(_filter(shorter))
 
     def count(batches):
-        for batch in small_batches(batches, 0, 8_000_000):
-            _, history, rest = _runs(_tokens(batch.column(0).to_pylist()), length)
-            if frequent:
-                kept = _passes(frequent.value, history) & _passes(frequent.value, rest)
-                history, rest = history[kept], rest[kept]
-            _, at, n = np.unique(_key(history, rest, length), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(history[at].view(np.int64)), pa.array(rest[at].view(np.int64)), pa.array(n)],
-                ["history", "rest", "n"])
-
-    return _stored(training.select("text").mapInArrow(count, "history bigint, rest bigint, n bigint")
-                  .groupBy("history", "rest").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST),
-                  f"runs-of-{length}", folders).withColumn("key", _key_column(length))
-
-
-def _arcs(runs: DataFrame, shorter: DataFrame, name: str,
-          folders: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Arcs (key, n, chance, gain) of ``runs``, and what it costs to fail at their
-    histories (key, cost). ``shorter`` has key, n and chance of runs one word
-    shorter. An arc's gain is against failing and taking the shorter run."""
-    runs = _stored(runs.join(shorter.select(F.col("key").alias("rest"), F.col("chance").alias("lower")),
-                            "rest").drop("rest"), f"{name}-lower", folders)
-    left = 1 - (F.col("_n") - DISCOUNT * F.col("_arcs")) / F.col("whole")
-    histories = _stored(
-        runs.groupBy("history").agg(F.sum("n").alias("_n"), F.count("n").alias("_arcs"),
+        for batch in batches:
+            for block in batch.to_pylist():
+                _, history, rest = _runs(_tokens(block, training=True), length)
+                if frequent:
+                    kept = _passes(frequent.value, history) & _passes(frequent.value, rest)
+                    history, rest = history[kept], rest[kept]
+                keys, at, n = np.unique(_key(history, rest, length), return_index=True, return_counts=True)
+                yield from _rows(_by_range(bits, keys, history[at], rest[at], n),
+                                 ["range", "keys", "history", "rest", "n"])
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, at = np.unique(_joined(table["keys"], np.uint64), return_inverse=True)
+        n = np.bincount(at, _joined(table["n"], np.int64), len(keys)).astype(np.int64)
+        columns = []
+        for name in ("history", "rest"):
+            column = np.empty(len(keys), np.int64)
+            column[at] = _joined(table[name], np.int64)
+            columns.append(column[n >= LEAST])
+        return pa.table([*columns, n[n >= LEAST]], ["history", "rest", "n"])
+
+    return _stored(
+        blocks.select("training", "words", "tokens")
+        .mapInArrow(count, "range int, keys binary, history binary, rest binary, n binary")
+        .groupBy("range").applyInArrow(add, "history bigint, rest bigint, n bigint"),
+        f"runs-of-{length}", folders).withColumn("key", _key_column(length))
+
+
+def _rows(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """One batch of ``rows``, which start with a range, or none."""
+    columns = list(zip(*rows))
+    if columns:
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *map(pa.array, columns[1:])], names)
+
+
+def _costs(runs: DataFrame, shorter: DataFrame) -> DataFrame:
+    """What it costs to fail at the histories of ``runs``: key, cost. ``shorter``
+    has key, n and chance of runs one word shorter.
+
+    The chance that a state's arcs leave is shared out among the words without
+    an arc, by their chances at the next shorter state.
+    """
+    left = 1 - (F.col("_n") - DISCOUNT * F.col("_arcs")) / F.col("n")
+    return (runs.join(shorter.select(F.col("key").alias("rest"), F.col("chance").alias("lower")), "rest")
+            .groupBy("history").agg(F.sum("n").alias("_n"), F.count("n").alias("_arcs"),
                                     F.sum("lower").alias("_lower"))
-        .join(shorter.select(F.col("key").alias("history"), F.col("n").alias("whole")), "history")
-        .select("history", "whole", F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(
-            1 - F.col("_lower"), F.lit(1e-9))).alias("cost")), f"{name}-histories", folders)
-    chance = (F.col("n") - DISCOUNT) / F.col("whole")
-    arcs = _stored(runs.join(histories, "history").select(
-        "key", "n", chance.alias("chance"),
-        (F.log10(chance / F.col("lower")) - F.col("cost")).alias("gain")), name, folders)
-    return arcs, histories.select(F.col("history").alias("key"), "cost")
-
-
-def _weights(training: DataFrame, counts: DataFrame, scale: int) -> DataFrame:
-    """What each word and run adds to a text: key, n, base (to the unigram score,
-    against an unknown word; 0 for runs only) and gain (on top of it)."""
-    words = counts.withColumn("chance", (F.col("n") + 1) / F.lit(scale))
-    folders: list[str] = []
-    runs = _count_runs(training, 2, folders)
-    pairs, word_costs = _arcs(runs, words, "pairs", folders)
-    triples, pair_costs = _arcs(_count_runs(training, 3, folders, runs), pairs, "triples", folders)
-    cost, none = F.coalesce("cost", F.lit(0.0)), F.lit(0.0)
-    weights = _stored(
-        words.join(word_costs, "key", "left").select(
-            "key", "n", F.log10(F.col("n") + 1).alias("base"), cost.alias("gain"))
-        .union(pairs.join(pair_costs, "key", "left").select(
-            "key", "n", none, F.col("gain") + cost))
-        .union(triples.select("key", "n", none, "gain")), "weights")
-    _remove(training.sparkSession, folders)
-    return weights
-
-
-def _least_sent(weights: DataFrame) -> int:
-    """The least count from which on no more than ``SENT`` weights are left."""
-    sent, least = 0, None
-    for n, keys in weights.groupBy("n").count().orderBy(F.desc("n")).collect():
-        sent += keys
-        if sent > SENT:
-            return n + 1
-        least = n
-    return least or 1
+            .join(shorter.select(F.col("key").alias("history"), "n"), "history")
+            .select(F.col("history").alias("key"), F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(
+                1 - F.col("_lower"), F.lit(1e-9))).alias("cost")))
+
+
+def _automaton(blocks: DataFrame, words: DataFrame, scale: int, bits: int,
+               folders: list[str]) -> DataFrame:
+    """All words and arcs by the key of their run: key, n (its count) and cost (of
+    failing at the state that the run is, null if it is none)."""
+    words = words.withColumn("chance", (F.col("n") + 1) / F.lit(scale))
+    runs = _count_runs(blocks, bits, 2, folders)
+    triples = _count_runs(blocks, bits, 3, folders, runs)
+    pairs = runs.join(words.select(F.col("key").alias("history"), F.col("n").alias("whole")), "history").select(
+        "key", "n", ((F.col("n") - DISCOUNT) / F.col("whole")).alias("chance"))
+    return _stored(
+        words.select("key", "n").join(_costs(runs, words), "key", "left")
+        .union(runs.select("key", "n").join(_costs(triples, pairs), "key", "left"))
+        .union(triples.select("key", "n", F.lit(None).cast("double"))), "automaton")
+
+
+def _reachable(tokens: np.ndarray, arcs: np.ndarray) -> np.ndarray:
+    """Sorted keys of all words, and of the runs that may be ``arcs``."""
+    keys = [np.unique(tokens)]
+    for length in (2, 3):
+        _, history, rest = _runs(tokens, length)
+        key = _key(history, rest, length)
+        keys.append(np.unique(key[_passes(arcs, key)]))
+    return np.unique(np.concatenate(keys))
+
+
+def _walk(tokens: np.ndarray, keys: np.ndarray, n: np.ndarray, cost: np.ndarray,
+          scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count, start-state weight and path weight of every token.
+
+    A state is known by its last two words, so all tokens take their step at the
+    same time: first from the longest history, and those without an arc there
+    fail to the next shorter one and try again.
+    """
+
+    def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        found = keys[at] == wanted
+        return np.where(found, n[at], 0), np.where(found, cost[at], 0.0)
+
+    count, word_cost = find(tokens)
+    base = np.log10((count + 1) / scale)
+    path, waiting = np.zeros(len(tokens)), np.ones(len(tokens), bool)
+    pair, pair_cost = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
+    at, history, rest = _runs(tokens, 2)
+    pair[at + 1], pair_cost[at + 1] = find(_key(history, rest, 2))
+    for length, state, state_cost in ((3, pair, pair_cost), (2, count, word_cost)):
+        at, history, rest = _runs(tokens, length)
+        here = at + length - 1
+        arc = pair[here] if length == 2 else find(_key(history, rest, 3))[0]
+        step = waiting[here]
+        here, arc = here[step], arc[step]
+        taken, failed = here[arc > 0], here[arc == 0]
+        path[taken] += np.log10((arc[arc > 0] - DISCOUNT) / state[taken - 1])
+        path[failed] += state_cost[failed - 1]
+        waiting[taken] = False
+    return count, base, path + np.where(waiting, base, 0.0)
+
+
+def _answer(requests: pa.Table, automaton: pa.Table) -> pa.Table:
+    """Counts and costs of the keys that each block asks one range for."""
+    keys = automaton["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    n = automaton["n"].to_numpy()[order]
+    cost = automaton["cost"].fill_null(0.0).to_numpy()[order]
+    rows = []
+    for block, part, asked in zip(*(requests[c].to_pylist() for c in ("block", "range", "keys"))):
+        asked = np.frombuffer(asked, np.uint64)
+        at = np.searchsorted(keys, asked)
+        found = keys.take(at, mode="clip") == asked if len(keys) else np.zeros(len(asked), bool)
+        at = at[found]
+        rows.append((block, part, asked[found].tobytes(), n[at].tobytes(), cost[at].tobytes()))
+    columns = list(zip(*rows)) or [[]] * 5
+    return pa.table([pa.array(c, t) for c, t in zip(
+        columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+        ["block", "range", "keys", "n", "cost"])
+
+
+def _scorer(scale: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that walks the texts of a block through the answers to it."""
+
+    def score_block(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("range")
+        keys, n, cost = (_joined(answers[c], t) for c, t in (
+            ("keys", np.uint64), ("n", np.int64), ("cost", np.float64)))
+        if not len(keys):
+            keys, n, cost = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1)
+        block = blocks.to_pylist()[0]
+        tokens = _tokens(block)
+        starts = np.concatenate([[0], np.flatnonzero(tokens == _END)[:-1] + 1])
+        count, base, path = _walk(tokens, keys, n, cost, scale)
+        sums = [np.add.reduceat(x, starts) for x in (
+            np.ones(len(tokens), np.int64), (count > 0).astype(np.int64), base, path)]
+        return pa.table([pa.array(block["doc_id"], pa.int64()), *sums],
+                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return score_block
 
 
 def score(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -195,57 +325,38 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
 
     Returns a row per row: doc_id, n_tokens (words and the end), n_known (those
     the training part has), train_tokens, base_score (log10 probability by
-    unigrams) and score (by the automaton). A null text is empty: its end only.
+    single words) and score (by the automaton). A null text is empty: its end
+    only. Repeated rows count and are scored each; an empty table has no scores.
     Without training rows every token has count 0.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    training = docs.filter(is_training)
-    counts = _count_words(training)
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
+    folders: list[str] = []
+    blocks = _blocks(docs, is_training, [])
+    words = _count_words(blocks, folders)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
     scale = total + distinct + 1
-    weights = _weights(training, counts, scale)
-    least = _least_sent(weights)
-    top = weights.filter(F.col("n") >= least).drop("n").toArrow()
-    keys = top["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    model = spark.sparkContext.broadcast(
-        (keys[order], *(top[c].to_numpy()[order] for c in ("base", "gain")), _filter(weights)))
-
-    def traverse(batches):
-        sent, base, gain, weighed = model.value
-        for batch in small_batches(batches, 1):
-            tokens = _tokens(batch.column(1).to_pylist())
-            ends = tokens == _END
-            text = np.cumsum(ends) - ends
-            runs = [(at, _key(history, rest, length))
-                    for length in (2, 3) for at, history, rest in [_runs(tokens, length)]]
-            text_of = np.concatenate([text, *(text[at] for at, _ in runs)])
-            keys = np.concatenate([tokens, *(k for _, k in runs)])
-            some = _passes(weighed, keys)
-            keys, text_of = keys[some], text_of[some]
-            at = np.searchsorted(sent, keys)
-            found = sent.take(at, mode="clip") == keys if len(sent) else np.zeros(len(keys), bool)
-            joined = np.flatnonzero(~found)
-            joined = joined[np.argsort(text_of[joined], kind="stable")]
-            lists = np.searchsorted(text_of[joined], np.arange(len(batch) + 1))
-            at, owner = at[found], text_of[found]
-            sums = [np.bincount(owner, x[at], len(batch)) for x in (base > 0, base, gain)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.bincount(text, minlength=len(batch))),
-                 pa.array(sums[0].astype(np.int64)), *(pa.array(x.astype(np.float64)) for x in sums[1:]),
-                 pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(keys[joined].view(np.int64)))],
-                ["doc_id", "n_tokens", "known", "base", "gain", "others"])
-
-    parts = _stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        traverse, "doc_id bigint, n_tokens bigint, known bigint, base double, gain double, "
-                  "others array<bigint>").withColumn("_row", F.monotonically_increasing_id()), "parts")
-    more = (parts.select("_row", F.explode("others").alias("key"))
-            .join(weights.filter(F.col("n") < least), "key").groupBy("_row")
-            .agg(F.count_if(F.col("base") > 0).alias("_known"), F.sum("base").alias("_base"),
-                 F.sum("gain").alias("_gain")))
-    known, base, gain = (F.col(c) + F.coalesce(f"_{c}", F.lit(0)) for c in ("known", "base", "gain"))
-    base = base - F.col("n_tokens") * F.log10(F.lit(float(scale)))
-    return parts.join(more, "_row", "left").select(
-        "doc_id", "n_tokens", known.alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        base.alias("base_score"), (base + gain).alias("score"))
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    bits = max((size // RANGE_WORDS).bit_length(), 1)
+    automaton = _automaton(blocks, words, scale, bits, folders)
+    _remove(spark, folders)
+    arcs = spark.sparkContext.broadcast(_filter(automaton))
+
+    def ask(batches):
+        for batch in batches:
+            for block in batch.to_pylist():
+                keys = _reachable(_tokens(block), arcs.value)
+                yield from _rows(((i, block["block"], k) for i, k in _by_range(bits, keys)),
+                                 ["range", "block", "keys"])
+
+    requests = blocks.select("block", "words", "tokens").mapInArrow(
+        ask, "range int, block bigint, keys binary")
+    key_range = F.expr(f"cast(shiftrightunsigned(key, {64 - bits}) as int)").alias("range")
+    answers = _stored(
+        requests.groupBy("range").cogroup(automaton.select(key_range, "key", "n", "cost").groupBy("range"))
+        .applyInArrow(_answer, "block bigint, range int, keys binary, n binary, cost binary"), "answers")
+    return blocks.select("block", "doc_id", "words", "tokens").groupBy("block").cogroup(
+        answers.groupBy("block")).applyInArrow(
+        _scorer(scale), "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    ).select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+             "base_score", "score")

@@ -136,11 +136,14 @@ def test_base_scores_are_exact(docs):
                        for w in tokens[row.doc_id])
         assert isclose(row.base_score, expected, rel_tol=1e-9)
         assert row.n_known == sum(w in seen for w in tokens[row.doc_id])
+    assert backoff_lm.score(docs.limit(0), training).count() == 0
+    assert {r.n_known for r in backoff_lm.score(docs, F.lit(False)).collect()} == {0}
 
 
-@pytest.mark.parametrize("sent", [1_000_000, 20])
-def test_all_repeated_runs_count_however_rare_their_words(spark, monkeypatch, sent):
-    monkeypatch.setattr(backoff_lm, "SENT", sent)
+@pytest.mark.parametrize(("range_words", "block_bytes"), [(1_000_000, 1_000_000), (200, 50)])
+def test_all_repeated_runs_count_however_rare_their_words(spark, monkeypatch, range_words, block_bytes):
+    monkeypatch.setattr(backoff_lm, "RANGE_WORDS", range_words)
+    monkeypatch.setattr(backoff_lm, "BLOCK_BYTES", block_bytes)
     rare = " ".join(f"r{i}" for i in range(30))
     texts = [" ".join(f"c{i} c{i}" for i in range(1100))] * 3 + [
         rare, rare, "r1 r2 r3 r9 r2 r3 r4", "r1 r2 r5 r6 new r7 r8", "", None]
