@@ -1,23 +1,25 @@
 """Language-model scores from a weighted backoff automaton.
 
-The empty history is the start state. A word, or two in a row, is a state if it is
-followed by some word ``LEAST`` times or more in the training part; each such word
-is an arc. A state without an arc for the next word fails, at a cost, to the state
-of one word less. At the start state every word has an arc: its share of the
-training part, with one added to every count.
-
-The automaton is a table of counts and failure costs that grows with the training
-part. No task holds it whole: texts are packed into blocks, each block asks for the
-part of the automaton that its words can reach, and then walks its texts through it.
-Questions and answers travel as arrays, one for each block and range of keys.
+The empty history is the start state. A word, or two in a row, is a state if some
+run of it and a next word occurs ``LEAST`` times or more in the training part; each
+such next word is an arc. A state without an arc for the next word fails, at a cost,
+to the state of one word less. At the start state every word has an arc: its share
+of the training part, with one added to every count.
+
+The automaton grows with the training part, and no task holds it whole. Texts are
+packed into blocks. A block sends the keys of its words and runs with what it knows
+of them, and gets back the sums over all blocks: first the counts of words and
+pairs, then those of triples of frequent pairs, then what its states' arcs add up
+to. With that it has every state and arc that its texts can reach, and walks them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,43 +30,31 @@ from orderlens.session import checkpoint_dir, scratch_path
 LEAST = 2
 DISCOUNT = 0.5
 #: Bytes of text in a block, and words of text to a range of keys.
-BLOCK_BYTES = 8_000_000
-RANGE_WORDS = 4_000_000
+BLOCK_BYTES = 4_000_000
+RANGE_WORDS = 2_000_000
 #: Stands for the end of a text.
 _END = np.array([0x656E64], np.uint64)
-#: A run's key is that of its history, turned by so many bits, XOR that of the
-#: run without its first word.
-_TURN = {2: 21, 3: 7}
-#: Most bits of a key filter (32 MB). More keys let more others pass, never fewer.
-_FILTER_BITS = 28
 #: Whether Spark deletes a query's shuffle files when the query ends.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: What a block asks: keys in order and two numbers for each. The answer: the sums
+#: of both over all blocks, and which keys are this block's to report on.
+Question = tuple[np.ndarray, np.ndarray, np.ndarray]
+Answer = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _stored(df: DataFrame, name: str, folders: list[str] | None = None) -> DataFrame:
-    """``df`` written and read back; its folder is added to ``folders``. Its
-    shuffle files, larger than the text for runs of words, do not outlast the
-    writing."""
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written and read back. Its shuffle files do not outlast the writing."""
     spark, path = df.sparkSession, scratch_path(df.sparkSession, name)
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
-    if folders is not None:
-        folders.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _remove(spark: SparkSession, folders: list[str]) -> None:
-    """Delete folders that ``_stored`` has made."""
-    for folder in folders:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def _blocks(docs: DataFrame, is_training: Column, folders: list[str]) -> DataFrame:
+def _blocks(docs: DataFrame, is_training: Column) -> DataFrame:
     """The texts as numbered words: ``tokens`` are places in ``words``, the distinct
     hashes of the block; every text is closed by the end."""
 
@@ -77,70 +67,121 @@ def _blocks(docs: DataFrame, is_training: Column, folders: list[str]) -> DataFra
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
                      pa.array([batch.column(1).to_pylist()], pa.list_(pa.bool_())),
-                     pa.array([words.tobytes()]), pa.array([tokens.astype(np.uint32).tobytes()]),
-                     pa.array([len(tokens)])], ["doc_id", "training", "words", "tokens", "size"])
+                     pa.array([words.tobytes()]), pa.array([tokens.astype(np.uint32).tobytes()])],
+                    ["doc_id", "training", "words", "tokens"])
 
     return _stored(docs.select(F.col("doc_id").cast("bigint"), F.coalesce(is_training, F.lit(False)), "text")
-                   .mapInArrow(pack, "doc_id array<bigint>, training array<boolean>, words binary, "
-                                     "tokens binary, size bigint")
-                   .withColumn("block", F.monotonically_increasing_id()), "blocks", folders)
-
-
-def _tokens(block: dict, training: bool = False) -> np.ndarray:
-    """Word hashes of all texts of a block, or of those to train on."""
-    words = np.frombuffer(block["words"], np.uint64)
-    tokens = words[np.frombuffer(block["tokens"], np.uint32)]
-    if training:
-        ends = tokens == _END
-        tokens = tokens[np.array(block["training"], bool)[np.cumsum(ends) - ends]]
-    return tokens
-
+                   .mapInArrow(pack, "doc_id array<bigint>, training array<boolean>, words binary, tokens binary")
+                   .withColumn("block", F.monotonically_increasing_id()), "blocks")
 
-def _runs(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where runs of two or three words start, and the keys of their histories
-    and of their rests."""
-    inner = tokens != _END
-    if length == 2:
-        at = np.flatnonzero(inner[:-1])
-        return at, tokens[at], tokens[at + 1]
-    pairs = _key(tokens[:-1], tokens[1:], 2)
-    at = np.flatnonzero(inner[:-2] & inner[1:-1])
-    return at, pairs[at], pairs[at + 1]
 
+def _read(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts of a block, and whether each is to train on."""
+    tokens = np.frombuffer(block["words"], np.uint64)[np.frombuffer(block["tokens"], np.uint32)]
+    ends = tokens == _END
+    return tokens, np.array(block["training"], bool)[np.cumsum(ends) - ends]
 
-def _key(history: np.ndarray, rest: np.ndarray, length: int) -> np.ndarray:
-    turn = np.uint64(_TURN[length])
-    return (history << turn | history >> np.uint64(64) - turn) ^ rest
 
+def _key(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of runs from those of their histories and last words."""
+    mixed = (history ^ history >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + word
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ mixed >> np.uint64(32)
 
-def _key_column(length: int) -> Column:
-    turn = _TURN[length]
-    return F.expr(f"(shiftleft(history, {turn}) | shiftrightunsigned(history, {64 - turn})) ^ rest")
 
+def _count_words(blocks: DataFrame) -> tuple[int, int]:
+    """How many words and ends the training part has, and how many distinct ones."""
 
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A bitmap that has the bit of every key, with eight bits or more to a key."""
-    size = 1 << min(max((8 * keys.count()).bit_length(), 16), _FILTER_BITS)
-    cells = keys.groupBy(F.col("key").bitwiseAND(size // 64 - 1).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(size // 64, np.uint64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    def count(batches):
+        for batch in batches:
+            for block in batch.to_pylist():
+                tokens, training = _read(block)
+                keys, n = np.unique(tokens[training], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
+    counts = blocks.select("training", "words", "tokens").mapInArrow(count, "key bigint, n bigint")
+    return tuple(counts.groupBy("key").agg(F.sum("n").alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first())
 
-def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    cells = bitmap[keys & np.uint64(len(bitmap) - 1)]
-    return (cells >> (keys >> np.uint64(58)) & np.uint64(1)).astype(bool)
 
+def _walk(block: dict, scale: int) -> Generator[Question, Answer, tuple[np.ndarray, ...]]:
+    """Ask for the states and arcs that a block's texts reach, then walk the texts.
 
-def _by_range(bits: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """(range, keys, columns...) of sorted ``keys``, which fall into ranges by
-    their first ``bits`` bits."""
+    Returns for every text: tokens, known tokens, weight by single words and weight
+    of its path. A state is known by its last two words, so all tokens take their
+    step at the same time: from the longest history first; those without an arc
+    there fail to the next shorter one and step again.
+    """
+    tokens, training = _read(block)
+    size = len(tokens)
+    inner = tokens != _END
+    second = np.flatnonzero(inner[:-1]) + 1
+    third = np.flatnonzero(inner[:-2] & inner[1:-1]) + 2
+    run = np.zeros(size, np.uint64)
+    run[second] = _key(tokens[second - 1], tokens[second])
+
+    keys, first, at = np.unique(np.concatenate([tokens, run[second]]), return_index=True, return_inverse=True)
+    n = np.bincount(at, np.concatenate([training, training[second]]), len(keys))
+    n, _, mine = yield keys, n, n[:0]
+    word, pair = n[at[:size]], np.zeros(size)
+    pair[second] = n[at[size:]]
+    pair[pair < LEAST] = 0
+    first = first[mine & (first >= size)] - size
+    own_pairs = second[first][pair[second[first]] > 0]
+
+    frequent = third[(pair[third - 1] > 0) & (pair[third] > 0)]
+    keys, first, at = np.unique(_key(run[frequent - 1], tokens[frequent]), return_index=True, return_inverse=True)
+    n = np.bincount(at, training[frequent], len(keys))
+    n, _, mine = yield keys, n, n[:0]
+    triple = np.zeros(size)
+    triple[frequent] = n[at]
+    triple[triple < LEAST] = 0
+    first = frequent[first[mine]]
+    own_triples = first[triple[first] > 0]
+
+    fail_pair = third[(triple[third] == 0) & (pair[third - 1] > 0)]
+    fail_word = second[(pair[second] == 0) & (word[second - 1] > 0)]
+    keys, at = np.unique(np.concatenate([
+        run[fail_pair - 1], tokens[fail_word - 1], run[own_triples - 1], tokens[own_pairs - 1]]),
+        return_inverse=True)
+    asked = np.zeros(len(fail_pair) + len(fail_word))
+    taken = np.concatenate([asked, triple[own_triples] - DISCOUNT, pair[own_pairs] - DISCOUNT])
+    lower = np.concatenate([asked, (pair[own_triples] - DISCOUNT) / word[own_triples - 1],
+                            (word[own_pairs] + 1) / scale])
+    taken, lower, _ = yield keys, np.bincount(at, taken, len(keys)), np.bincount(at, lower, len(keys))
+    taken, lower = taken[at[:len(asked)]], lower[at[:len(asked)]]
+    whole = np.concatenate([pair[fail_pair - 1], word[fail_word - 1]])
+    cost = np.where(taken > 0, np.log10(np.maximum(1 - taken / whole, 1e-9) / np.maximum(1 - lower, 1e-9)), 0)
+
+    base = np.log10((word + 1) / scale)
+    path, waiting = np.zeros(size), np.ones(size, bool)
+    path[fail_pair] += cost[:len(fail_pair)]
+    for arc, state in ((triple, pair), (pair, word)):
+        step = np.flatnonzero(waiting & (arc > 0))
+        path[step] += np.log10((arc[step] - DISCOUNT) / state[step - 1])
+        waiting[step] = False
+    path[fail_word] += cost[len(fail_pair):]
+    path[waiting] += base[waiting]
+    starts = np.concatenate([[0], np.flatnonzero(~inner)[:-1] + 1])
+    return tuple(np.add.reduceat(x, starts) for x in (
+        np.ones(size, np.int64), (word > 0).astype(np.int64), base, path))
+
+
+def _questions(block: dict, question: Question, bits: int) -> Iterator[tuple]:
+    """A row for each range of keys that a question touches; ranges are told apart
+    by the first ``bits`` bits."""
+    keys = question[0]
     starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
     cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
-            yield i, *(x[a:b].tobytes() for x in (keys, *columns))
+            yield i, block["block"], *(x[a:b].tobytes() for x in question)
+
+
+def _table(rows: Iterator[tuple]) -> pa.Table:
+    columns = list(zip(*rows)) or [()] * 5
+    types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["range", "block", "keys", "x", "y"])
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -148,176 +189,39 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _count_words(blocks: DataFrame, folders: list[str]) -> DataFrame:
-    """Exact counts of all words and ends: key, n."""
-
-    def count(batches):
-        for batch in batches:
-            for block in batch.to_pylist():
-                keys, n = np.unique(_tokens(block, training=True), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+def _add(questions: pa.Table) -> pa.Table:
+    """Answer all blocks' questions on one range of keys."""
+    keys = _joined(questions["keys"], np.uint64)
+    distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    mine = np.zeros(len(keys), bool)
+    mine[first] = True
+    x, y = (np.bincount(at, v, len(distinct))[at] if len(v) else v
+            for v in (_joined(questions[c], np.float64) for c in "xy"))
+    cuts = np.cumsum([0, *(len(k.as_py()) // 8 for k in questions["keys"])])
+    return pa.table([questions["range"], questions["block"], *(
+        pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for v in (x, y, mine))],
+        ["range", "block", "x", "y", "mine"])
 
-    return _stored(blocks.select("training", "words", "tokens").mapInArrow(count, "key bigint, n bigint")
-                   .groupBy("key").agg(F.sum("n").alias("n")), "word-counts", folders)
 
+def _resume(scale: int, steps: int) -> Callable[[pa.Table, pa.Table], tuple]:
+    """A function that takes a block's walk up again after ``steps`` answers. It
+    returns the block with its next question, or with its results."""
 
-def _count_runs(blocks: DataFrame, bits: int, length: int, folders: list[str],
-                shorter: DataFrame | None = None) -> DataFrame:
-    """Exact counts of the runs seen ``LEAST`` times or more: history, rest, n, key.
-
-    A run is as rare as its history or its rest at least, so those that are not
-    among the ``shorter`` runs need no counting.
-    """
-    frequent = None if shorter is None else blocks.sparkSession.sparkContext.broadcast(_filter(shorter))
-
-    def count(batches):
-        for batch in batches:
-            for block in batch.to_pylist():
-                _, history, rest = _runs(_tokens(block, training=True), length)
-                if frequent:
-                    kept = _passes(frequent.value, history) & _passes(frequent.value, rest)
-                    history, rest = history[kept], rest[kept]
-                keys, at, n = np.unique(_key(history, rest, length), return_index=True, return_counts=True)
-                yield from _rows(_by_range(bits, keys, history[at], rest[at], n),
-                                 ["range", "keys", "history", "rest", "n"])
-
-    def add(table: pa.Table) -> pa.Table:
-        keys, at = np.unique(_joined(table["keys"], np.uint64), return_inverse=True)
-        n = np.bincount(at, _joined(table["n"], np.int64), len(keys)).astype(np.int64)
-        columns = []
-        for name in ("history", "rest"):
-            column = np.empty(len(keys), np.int64)
-            column[at] = _joined(table[name], np.int64)
-            columns.append(column[n >= LEAST])
-        return pa.table([*columns, n[n >= LEAST]], ["history", "rest", "n"])
-
-    return _stored(
-        blocks.select("training", "words", "tokens")
-        .mapInArrow(count, "range int, keys binary, history binary, rest binary, n binary")
-        .groupBy("range").applyInArrow(add, "history bigint, rest bigint, n bigint"),
-        f"runs-of-{length}", folders).withColumn("key", _key_column(length))
-
-
-def _rows(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """One batch of ``rows``, which start with a range, or none."""
-    columns = list(zip(*rows))
-    if columns:
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *map(pa.array, columns[1:])], names)
-
-
-def _costs(runs: DataFrame, shorter: DataFrame) -> DataFrame:
-    """What it costs to fail at the histories of ``runs``: key, cost. ``shorter``
-    has key, n and chance of runs one word shorter.
-
-    The chance that a state's arcs leave is shared out among the words without
-    an arc, by their chances at the next shorter state.
-    """
-    left = 1 - (F.col("_n") - DISCOUNT * F.col("_arcs")) / F.col("n")
-    return (runs.join(shorter.select(F.col("key").alias("rest"), F.col("chance").alias("lower")), "rest")
-            .groupBy("history").agg(F.sum("n").alias("_n"), F.count("n").alias("_arcs"),
-                                    F.sum("lower").alias("_lower"))
-            .join(shorter.select(F.col("key").alias("history"), "n"), "history")
-            .select(F.col("history").alias("key"), F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(
-                1 - F.col("_lower"), F.lit(1e-9))).alias("cost")))
-
-
-def _automaton(blocks: DataFrame, words: DataFrame, scale: int, bits: int,
-               folders: list[str]) -> DataFrame:
-    """All words and arcs by the key of their run: key, n (its count) and cost (of
-    failing at the state that the run is, null if it is none)."""
-    words = words.withColumn("chance", (F.col("n") + 1) / F.lit(scale))
-    runs = _count_runs(blocks, bits, 2, folders)
-    triples = _count_runs(blocks, bits, 3, folders, runs)
-    pairs = runs.join(words.select(F.col("key").alias("history"), F.col("n").alias("whole")), "history").select(
-        "key", "n", ((F.col("n") - DISCOUNT) / F.col("whole")).alias("chance"))
-    return _stored(
-        words.select("key", "n").join(_costs(runs, words), "key", "left")
-        .union(runs.select("key", "n").join(_costs(triples, pairs), "key", "left"))
-        .union(triples.select("key", "n", F.lit(None).cast("double"))), "automaton")
-
-
-def _reachable(tokens: np.ndarray, arcs: np.ndarray) -> np.ndarray:
-    """Sorted keys of all words, and of the runs that may be ``arcs``."""
-    keys = [np.unique(tokens)]
-    for length in (2, 3):
-        _, history, rest = _runs(tokens, length)
-        key = _key(history, rest, length)
-        keys.append(np.unique(key[_passes(arcs, key)]))
-    return np.unique(np.concatenate(keys))
-
-
-def _walk(tokens: np.ndarray, keys: np.ndarray, n: np.ndarray, cost: np.ndarray,
-          scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count, start-state weight and path weight of every token.
-
-    A state is known by its last two words, so all tokens take their step at the
-    same time: first from the longest history, and those without an arc there
-    fail to the next shorter one and try again.
-    """
-
-    def find(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-        found = keys[at] == wanted
-        return np.where(found, n[at], 0), np.where(found, cost[at], 0.0)
-
-    count, word_cost = find(tokens)
-    base = np.log10((count + 1) / scale)
-    path, waiting = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-    pair, pair_cost = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
-    at, history, rest = _runs(tokens, 2)
-    pair[at + 1], pair_cost[at + 1] = find(_key(history, rest, 2))
-    for length, state, state_cost in ((3, pair, pair_cost), (2, count, word_cost)):
-        at, history, rest = _runs(tokens, length)
-        here = at + length - 1
-        arc = pair[here] if length == 2 else find(_key(history, rest, 3))[0]
-        step = waiting[here]
-        here, arc = here[step], arc[step]
-        taken, failed = here[arc > 0], here[arc == 0]
-        path[taken] += np.log10((arc[arc > 0] - DISCOUNT) / state[taken - 1])
-        path[failed] += state_cost[failed - 1]
-        waiting[taken] = False
-    return count, base, path + np.where(waiting, base, 0.0)
-
-
-def _answer(requests: pa.Table, automaton: pa.Table) -> pa.Table:
-    """Counts and costs of the keys that each block asks one range for."""
-    keys = automaton["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys = keys[order]
-    n = automaton["n"].to_numpy()[order]
-    cost = automaton["cost"].fill_null(0.0).to_numpy()[order]
-    rows = []
-    for block, part, asked in zip(*(requests[c].to_pylist() for c in ("block", "range", "keys"))):
-        asked = np.frombuffer(asked, np.uint64)
-        at = np.searchsorted(keys, asked)
-        found = keys.take(at, mode="clip") == asked if len(keys) else np.zeros(len(asked), bool)
-        at = at[found]
-        rows.append((block, part, asked[found].tobytes(), n[at].tobytes(), cost[at].tobytes()))
-    columns = list(zip(*rows)) or [[]] * 5
-    return pa.table([pa.array(c, t) for c, t in zip(
-        columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-        ["block", "range", "keys", "n", "cost"])
-
-
-def _scorer(scale: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that walks the texts of a block through the answers to it."""
-
-    def score_block(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("range")
-        keys, n, cost = (_joined(answers[c], t) for c, t in (
-            ("keys", np.uint64), ("n", np.int64), ("cost", np.float64)))
-        if not len(keys):
-            keys, n, cost = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1)
+    def resume(blocks: pa.Table, answers: pa.Table) -> tuple:
         block = blocks.to_pylist()[0]
-        tokens = _tokens(block)
-        starts = np.concatenate([[0], np.flatnonzero(tokens == _END)[:-1] + 1])
-        count, base, path = _walk(tokens, keys, n, cost, scale)
-        sums = [np.add.reduceat(x, starts) for x in (
-            np.ones(len(tokens), np.int64), (count > 0).astype(np.int64), base, path)]
-        return pa.table([pa.array(block["doc_id"], pa.int64()), *sums],
-                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        walk = _walk(block, scale)
+        question = next(walk)
+        answers = answers.sort_by("range")
+        for step in range(steps):
+            part = answers.filter(pc.equal(answers["step"], step))
+            try:
+                question = walk.send(tuple(_joined(part[c], t) for c, t in (
+                    ("x", np.float64), ("y", np.float64), ("mine", bool))))
+            except StopIteration as end:
+                return block, end.value
+        return block, question
 
-    return score_block
+    return resume
 
 
 def score(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -329,34 +233,37 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     only. Repeated rows count and are scored each; an empty table has no scores.
     Without training rows every token has count 0.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    folders: list[str] = []
-    blocks = _blocks(docs, is_training, [])
-    words = _count_words(blocks, folders)
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("key")).first()
+    checkpoint_dir(docs.sparkSession)
+    blocks = _blocks(docs, is_training)
+    total, distinct = _count_words(blocks)
     scale = total + distinct + 1
-    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    size = blocks.agg(F.coalesce(F.sum(F.length("tokens")), F.lit(0))).first()[0] // 4
     bits = max((size // RANGE_WORDS).bit_length(), 1)
-    automaton = _automaton(blocks, words, scale, bits, folders)
-    _remove(spark, folders)
-    arcs = spark.sparkContext.broadcast(_filter(automaton))
 
-    def ask(batches):
+    def begin(batches):
         for batch in batches:
             for block in batch.to_pylist():
-                keys = _reachable(_tokens(block), arcs.value)
-                yield from _rows(((i, block["block"], k) for i, k in _by_range(bits, keys)),
-                                 ["range", "block", "keys"])
-
-    requests = blocks.select("block", "words", "tokens").mapInArrow(
-        ask, "range int, block bigint, keys binary")
-    key_range = F.expr(f"cast(shiftrightunsigned(key, {64 - bits}) as int)").alias("range")
-    answers = _stored(
-        requests.groupBy("range").cogroup(automaton.select(key_range, "key", "n", "cost").groupBy("range"))
-        .applyInArrow(_answer, "block bigint, range int, keys binary, n binary, cost binary"), "answers")
-    return blocks.select("block", "doc_id", "words", "tokens").groupBy("block").cogroup(
-        answers.groupBy("block")).applyInArrow(
-        _scorer(scale), "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+                yield from _table(_questions(block, next(_walk(block, scale)), bits)).to_batches()
+
+    def go_on(steps: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        resume = _resume(scale, steps)
+        return lambda block, answers: _table(_questions(*resume(block, answers), bits))
+
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block, sums = _resume(scale, 3)(block, answers)
+        return pa.table([pa.array(block["doc_id"], pa.int64()), *sums],
+                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    schema = "range int, block bigint, keys binary, x binary, y binary"
+    questions, answers = blocks.mapInArrow(begin, schema), None
+    for step in range(3):
+        if answers is not None:
+            questions = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(go_on(step), schema)
+        new = _stored(questions.groupBy("range").applyInArrow(
+            _add, "range int, block bigint, x binary, y binary, mine binary"), "answers").withColumn(
+            "step", F.lit(step))
+        answers = new if answers is None else answers.union(new)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        finish, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     ).select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
              "base_score", "score")
