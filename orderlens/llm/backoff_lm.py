@@ -20,6 +20,7 @@ from collections.abc import Callable, Generator, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,25 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array as compressed bytes: all first bytes, then all second ones and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, a place of each, and the number of each key's own."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    place = np.empty(len(distinct), np.int64)
+    place[at] = np.arange(len(at))
+    return distinct, place, at
+
+
 def _blocks(docs: DataFrame, is_training: Column) -> DataFrame:
     """The texts as numbered words: ``tokens`` are places in ``words``, the distinct
     hashes of the block; every text is closed by the end."""
@@ -67,17 +87,19 @@ def _blocks(docs: DataFrame, is_training: Column) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
                      pa.array([batch.column(1).to_pylist()], pa.list_(pa.bool_())),
-                     pa.array([words.tobytes()]), pa.array([tokens.astype(np.uint32).tobytes()])],
-                    ["doc_id", "training", "words", "tokens"])
+                     pa.array([_packed(words)]), pa.array([_packed(tokens.astype(np.uint32))]),
+                     pa.array([len(tokens)])],
+                    ["doc_id", "training", "words", "tokens", "size"])
 
     return _stored(docs.select(F.col("doc_id").cast("bigint"), F.coalesce(is_training, F.lit(False)), "text")
-                   .mapInArrow(pack, "doc_id array<bigint>, training array<boolean>, words binary, tokens binary")
+                   .mapInArrow(pack, "doc_id array<bigint>, training array<boolean>, words binary, "
+                                     "tokens binary, size bigint")
                    .withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
 def _read(block: dict) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts of a block, and whether each is to train on."""
-    tokens = np.frombuffer(block["words"], np.uint64)[np.frombuffer(block["tokens"], np.uint32)]
+    tokens = _unpacked(block["words"], np.uint64)[_unpacked(block["tokens"], np.uint32)]
     ends = tokens == _END
     return tokens, np.array(block["training"], bool)[np.cumsum(ends) - ends]
 
@@ -120,7 +142,7 @@ def _walk(block: dict, scale: int) -> Generator[Question, Answer, tuple[np.ndarr
     run = np.zeros(size, np.uint64)
     run[second] = _key(tokens[second - 1], tokens[second])
 
-    keys, first, at = np.unique(np.concatenate([tokens, run[second]]), return_index=True, return_inverse=True)
+    keys, first, at = _distinct(np.concatenate([tokens, run[second]]))
     n = np.bincount(at, np.concatenate([training, training[second]]), len(keys))
     n, _, mine = yield keys, n, n[:0]
     word, pair = n[at[:size]], np.zeros(size)
@@ -130,7 +152,7 @@ def _walk(block: dict, scale: int) -> Generator[Question, Answer, tuple[np.ndarr
     own_pairs = second[first][pair[second[first]] > 0]
 
     frequent = third[(pair[third - 1] > 0) & (pair[third] > 0)]
-    keys, first, at = np.unique(_key(run[frequent - 1], tokens[frequent]), return_index=True, return_inverse=True)
+    keys, first, at = _distinct(_key(run[frequent - 1], tokens[frequent]))
     n = np.bincount(at, training[frequent], len(keys))
     n, _, mine = yield keys, n, n[:0]
     triple = np.zeros(size)
@@ -168,38 +190,39 @@ def _walk(block: dict, scale: int) -> Generator[Question, Answer, tuple[np.ndarr
 
 
 def _questions(block: dict, question: Question, bits: int) -> Iterator[tuple]:
-    """A row for each range of keys that a question touches; ranges are told apart
-    by the first ``bits`` bits."""
+    """A row for each range of keys that a question touches, with the keys'
+    differences. Ranges are told apart by the first ``bits`` bits."""
     keys = question[0]
     starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
     cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
-            yield i, block["block"], *(x[a:b].tobytes() for x in question)
+            yield i, block["block"], b - a, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), *(
+                _packed(x[a:b]) for x in question[1:])
 
 
 def _table(rows: Iterator[tuple]) -> pa.Table:
-    columns = list(zip(*rows)) or [()] * 5
-    types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["range", "block", "keys", "x", "y"])
+    columns = list(zip(*rows)) or [()] * 6
+    types = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["range", "block", "size", "keys", "x", "y"])
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     """The arrays of all rows, one after another."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(x, kind) for x in column.to_pylist())])
 
 
 def _add(questions: pa.Table) -> pa.Table:
     """Answer all blocks' questions on one range of keys."""
-    keys = _joined(questions["keys"], np.uint64)
-    distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    keys = np.concatenate([np.cumsum(_unpacked(k, np.uint64)) for k in questions["keys"].to_pylist()])
+    distinct, first, at = _distinct(keys)
     mine = np.zeros(len(keys), bool)
     mine[first] = True
     x, y = (np.bincount(at, v, len(distinct))[at] if len(v) else v
             for v in (_joined(questions[c], np.float64) for c in "xy"))
-    cuts = np.cumsum([0, *(len(k.as_py()) // 8 for k in questions["keys"])])
+    cuts = np.cumsum([0, *questions["size"].to_pylist()])
     return pa.table([questions["range"], questions["block"], *(
-        pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for v in (x, y, mine))],
+        pa.array([_packed(v[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for v in (x, y, mine))],
         ["range", "block", "x", "y", "mine"])
 
 
@@ -237,7 +260,7 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     blocks = _blocks(docs, is_training)
     total, distinct = _count_words(blocks)
     scale = total + distinct + 1
-    size = blocks.agg(F.coalesce(F.sum(F.length("tokens")), F.lit(0))).first()[0] // 4
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     bits = max((size // RANGE_WORDS).bit_length(), 1)
 
     def begin(batches):
@@ -254,7 +277,7 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
         return pa.table([pa.array(block["doc_id"], pa.int64()), *sums],
                         ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    schema = "range int, block bigint, keys binary, x binary, y binary"
+    schema = "range int, block bigint, size bigint, keys binary, x binary, y binary"
     questions, answers = blocks.mapInArrow(begin, schema), None
     for step in range(3):
         if answers is not None:
