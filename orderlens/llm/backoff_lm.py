@@ -31,7 +31,7 @@ from orderlens.session import checkpoint_dir, scratch_path
 LEAST = 2
 DISCOUNT = 0.5
 #: Bytes of text in a block, and words of text to a range of keys.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 RANGE_WORDS = 2_000_000
 #: Stands for the end of a text.
 _END = np.array([0x656E64], np.uint64)
@@ -76,18 +76,23 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _blocks(docs: DataFrame, is_training: Column) -> DataFrame:
     """The texts as numbered words: ``tokens`` are places in ``words``, the distinct
-    hashes of the block; every text is closed by the end."""
+    hashes of the block from the most frequent on, since small numbers take less
+    space. Every text is closed by the end."""
 
     def pack(batches):
         for batch in small_batches(batches, 2, BLOCK_BYTES):
             if len(batch):
                 texts = batch.column(2).to_pylist()
-                words, tokens = np.unique(
-                    np.concatenate([x for t in texts for x in (word_hashes(t), _END)]), return_inverse=True)
+                words, tokens, n = np.unique(
+                    np.concatenate([x for t in texts for x in (word_hashes(t), _END)]),
+                    return_inverse=True, return_counts=True)
+                by_count = np.argsort(-n)
+                number = np.empty(len(words), np.uint32)
+                number[by_count] = np.arange(len(words))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
                      pa.array([batch.column(1).to_pylist()], pa.list_(pa.bool_())),
-                     pa.array([_packed(words)]), pa.array([_packed(tokens.astype(np.uint32))]),
+                     pa.array([_packed(words[by_count])]), pa.array([_packed(number[tokens])]),
                      pa.array([len(tokens)])],
                     ["doc_id", "training", "words", "tokens", "size"])
 
