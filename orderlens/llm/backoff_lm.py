@@ -29,6 +29,8 @@ from orderlens.session import checkpoint_dir, scratch_path
 
 #: A run seen less often is no arc.
 LEAST = 2
+#: What an arc leaves of its count to the arcs of shorter histories. Sums of what is
+#: left are sent in this unit, as whole numbers, which take little space.
 DISCOUNT = 0.5
 #: Bytes of text in a block, and words of text to a range of keys.
 BLOCK_BYTES = 8_000_000
@@ -66,6 +68,11 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the values at each place, as whole numbers."""
+    return np.bincount(at, values, size).astype(np.int64)
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys in order, a place of each, and the number of each key's own."""
     distinct, at = np.unique(keys, return_inverse=True)
@@ -148,7 +155,7 @@ def _walk(block: dict, scale: int) -> Generator[Question, Answer, tuple[np.ndarr
     run[second] = _key(tokens[second - 1], tokens[second])
 
     keys, first, at = _distinct(np.concatenate([tokens, run[second]]))
-    n = np.bincount(at, np.concatenate([training, training[second]]), len(keys))
+    n = _sums(at, np.concatenate([training, training[second]]), len(keys))
     n, _, mine = yield keys, n, n[:0]
     word, pair = n[at[:size]], np.zeros(size)
     pair[second] = n[at[size:]]
@@ -158,7 +165,7 @@ def _walk(block: dict, scale: int) -> Generator[Question, Answer, tuple[np.ndarr
 
     frequent = third[(pair[third - 1] > 0) & (pair[third] > 0)]
     keys, first, at = _distinct(_key(run[frequent - 1], tokens[frequent]))
-    n = np.bincount(at, training[frequent], len(keys))
+    n = _sums(at, training[frequent], len(keys))
     n, _, mine = yield keys, n, n[:0]
     triple = np.zeros(size)
     triple[frequent] = n[at]
@@ -172,11 +179,11 @@ def _walk(block: dict, scale: int) -> Generator[Question, Answer, tuple[np.ndarr
         run[fail_pair - 1], tokens[fail_word - 1], run[own_triples - 1], tokens[own_pairs - 1]]),
         return_inverse=True)
     asked = np.zeros(len(fail_pair) + len(fail_word))
-    taken = np.concatenate([asked, triple[own_triples] - DISCOUNT, pair[own_pairs] - DISCOUNT])
-    lower = np.concatenate([asked, (pair[own_triples] - DISCOUNT) / word[own_triples - 1],
-                            (word[own_pairs] + 1) / scale])
-    taken, lower, _ = yield keys, np.bincount(at, taken, len(keys)), np.bincount(at, lower, len(keys))
-    taken, lower = taken[at[:len(asked)]], lower[at[:len(asked)]]
+    taken = np.concatenate([asked, triple[own_triples] / DISCOUNT - 1, pair[own_pairs] / DISCOUNT - 1])
+    lower = np.concatenate([asked, pair[own_triples] / DISCOUNT - 1, word[own_pairs] + 1])
+    taken, lower, _ = yield keys, _sums(at, taken, len(keys)), _sums(at, lower, len(keys))
+    taken, lower = taken[at[:len(asked)]] * DISCOUNT, lower[at[:len(asked)]]
+    lower = lower / np.concatenate([word[fail_pair - 1] / DISCOUNT, np.full(len(fail_word), scale)])
     whole = np.concatenate([pair[fail_pair - 1], word[fail_word - 1]])
     cost = np.where(taken > 0, np.log10(np.maximum(1 - taken / whole, 1e-9) / np.maximum(1 - lower, 1e-9)), 0)
 
@@ -223,8 +230,8 @@ def _add(questions: pa.Table) -> pa.Table:
     distinct, first, at = _distinct(keys)
     mine = np.zeros(len(keys), bool)
     mine[first] = True
-    x, y = (np.bincount(at, v, len(distinct))[at] if len(v) else v
-            for v in (_joined(questions[c], np.float64) for c in "xy"))
+    x, y = (_sums(at, v, len(distinct))[at] if len(v) else v
+            for v in (_joined(questions[c], np.int64) for c in "xy"))
     cuts = np.cumsum([0, *questions["size"].to_pylist()])
     return pa.table([questions["range"], questions["block"], *(
         pa.array([_packed(v[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for v in (x, y, mine))],
@@ -244,7 +251,7 @@ def _resume(scale: int, steps: int) -> Callable[[pa.Table, pa.Table], tuple]:
             part = answers.filter(pc.equal(answers["step"], step))
             try:
                 question = walk.send(tuple(_joined(part[c], t) for c, t in (
-                    ("x", np.float64), ("y", np.float64), ("mine", bool))))
+                    ("x", np.int64), ("y", np.int64), ("mine", bool))))
             except StopIteration as end:
                 return block, end.value
         return block, question
