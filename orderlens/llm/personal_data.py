@@ -1,28 +1,45 @@
 """Personal data in texts: fixed shapes, and more found by their context.
 
 E-mail and IP addresses, card and phone numbers have shapes of their own. Those
-found are seeds: the words before them are patterns. Patterns and what follows
-them (instances) form a graph, on which belief spreads back and forth: a pattern
-is trusted by the share of known identifiers among its instances, an instance by
-the best pattern it follows. Instances trusted in the end are added.
+found are the first known identifiers. From there on, generations follow:
+
+1. The two words before an identifier are a pattern. Patterns with several known
+   identifiers are looked up in all texts, with everything that follows them.
+2. A pattern is trusted if most of what follows it is known. Belief in what else
+   follows it is the pattern's share of known identifiers.
+3. What is believed is looked up in all texts. A word at home in many other places
+   is no identifier; the others are known from now on, and what stands before them
+   may be a new pattern.
+
+Words and patterns are compared as hashes, in lower case and without punctuation
+around them. A number written in groups is one word.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from orderlens.llm.shingle_join import stored
+from orderlens.llm.words import combine, small_batches
 from orderlens.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: A pattern needs this share of known instances, and so many different seeds.
-CONFIDENCE, SEEDS = 0.8, 5
-ROUNDS = 3
+#: A pattern needs so many different known identifiers, and this share of them.
+SEEDS, CONFIDENCE = 5, 0.8
+#: An identifier follows trusted patterns in at least this share of its places.
+SPECIFIC = 0.2
+GENERATIONS = 3
+#: Up to about so many hashes (8 MB) are looked up in one pass over the texts.
+KEYS_PER_PASS = 1_000_000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,9 +48,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: What may be an identifier: a word with a digit, and the two words before it.
-_CANDIDATE = re.compile(r"(?<!\S)(\S{1,40}) (\S{1,40}) (?=\S{0,40}[0-9])(\S{4,60})(?!\S)")
-_EDGES = ".,;:!?()[]\"'"
+_GROUP = r"[+(]*[0-9][0-9()./+-]*"
+#: A word, or a number in groups.
+_UNIT = rf"{_GROUP}(?:[ \t]{_GROUP})*[,;:!?\"'\]]*(?!\S)|\S+"
+_UNITS, _UNITS_OF_BYTES = re.compile(_UNIT, re.ASCII), re.compile(_UNIT.encode())
+_EDGES = ".,;:!?()[]<>\"'"
+_EDGES_AS_BYTES = _EDGES.encode()
+_SPANS = "array<struct<kind:int,start:int,end:int>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -76,43 +97,131 @@ def base_spans(text: str | None) -> list[tuple[int, int, int]]:
     return found
 
 
-def contexts(text: str | None, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Instances with the two words before them. Seeds have a kind, other words
-    with a digit have none."""
-    if not text or not spans and not _DIGIT.search(text):
-        return []
+def _places(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every pair of words and of the word after it."""
+    units = [u.strip(_EDGES_AS_BYTES) for u in _UNITS_OF_BYTES.findall((text or "").encode().lower())]
+    hashes = np.fromiter(map(xxh3_64_intdigest, units), np.uint64, len(units))
+    return combine([hashes[:-2], hashes[1:-1]]), hashes[2:]
+
+
+def _within(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which values are among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(values), bool)
+    return keys.take(np.searchsorted(keys, values), mode="clip") == values
+
+
+def _seeds(docs: DataFrame) -> DataFrame:
+    """(pattern, instance, kind) of all fixed shapes with two words before them."""
+
+    def search(batches):
+        for batch in small_batches(batches, 0):
+            found = set()
+            for text in batch.column(0).to_pylist():
+                spans = base_spans(text)
+                if spans:
+                    starts = [m.start() for m in _UNITS.finditer(text)]
+                    patterns, instances = _places(text)
+                    for kind, start, _ in spans:
+                        at = int(np.searchsorted(starts, start, "right")) - 3
+                        if at >= 0:
+                            found.add((int(patterns[at]), int(instances[at]), kind))
+            yield _rows(found, ["pattern", "instance"]).append_column(
+                "kind", pa.array([k for *_, k in found], pa.int32()))
+
+    return docs.select("text").mapInArrow(search, "pattern bigint, instance bigint, kind int").distinct()
+
+
+def _rows(found: set[tuple], names: list[str]) -> pa.RecordBatch:
+    """The first columns of ``found``, unsigned hashes, as signed numbers."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.array([row[i] for row in found], np.uint64).view(np.int64))
+         for i in range(len(names))], names)
+
+
+def _passes(keys: DataFrame) -> Iterator[pd.DataFrame]:
+    """``keys`` in parts that fit into every task, by the hash in the first column."""
+    parts = keys.count() // KEYS_PER_PASS + 1
+    for part in range(parts):
+        rows = keys.filter(F.pmod(F.col(keys.columns[0]), F.lit(parts)) == part).toPandas()
+        yield rows.sort_values(keys.columns[0], key=lambda k: k.to_numpy(np.int64).view(np.uint64))
+
+
+def _look_up(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """All (pattern, instance) in the texts whose pattern, or instance, is in ``keys``,
+    a table of that one column."""
+    column = ("pattern", "instance").index(keys.columns[0])
     found = []
-    for kind, start, end in spans:
-        before = text[max(0, start - 80):start].split()
-        if len(before) > 1 and text[start - 1] == " ":
-            found.append({"kind": kind, "start": start, "end": end, "instance": text[start:end],
-                          "pattern": " ".join(before[-2:]).lower()})
-    for m in _CANDIDATE.finditer(text):
-        word = m[3].strip(_EDGES)
-        start = m.start(3) + m[3].find(word)
-        end = start + len(word)
-        if word and not any(a < end and start < b for _, a, b in spans):
-            found.append({"kind": None, "start": start, "end": end, "instance": word,
-                          "pattern": f"{m[1]} {m[2]}".lower()})
-    return found
+    for part in _passes(keys):
+        sent = docs.sparkSession.sparkContext.broadcast(part.iloc[:, 0].to_numpy(np.int64).view(np.uint64))
+
+        def search(batches, sent=sent):
+            for batch in small_batches(batches, 0):
+                edges = set()
+                for text in batch.column(0).to_pylist():
+                    places = _places(text)
+                    hits = _within(places[column], sent.value)
+                    edges.update(zip(*(x[hits].tolist() for x in places)))
+                yield _rows(edges, ["pattern", "instance"])
+
+        found.append(stored(docs.select("text").mapInArrow(
+            search, "pattern bigint, instance bigint").distinct(), "identifier-contexts"))
+    return reduce(DataFrame.union, found)
+
 
+def _found_by_context(docs: DataFrame) -> DataFrame | None:
+    """(pattern, instance, kind) of identifiers without a fixed shape of their own."""
+    seeds = stored(_seeds(docs), "identifier-seeds")
+    known = seeds.select("instance", "kind", F.lit(1.0).alias("belief")).distinct()
+    contexts, edges, finds = seeds.select("pattern", "instance"), None, None
+    for _ in range(GENERATIONS):
+        patterns = (contexts.distinct().join(known, "instance").groupBy("pattern", "kind").count()
+                    .filter(F.col("count") >= SEEDS).select("pattern").distinct())
+        if edges is not None:
+            patterns = patterns.join(edges, "pattern", "left_anti")
+        patterns = stored(patterns, "identifier-patterns")
+        if not patterns.isEmpty():
+            more = _look_up(docs, patterns)
+            edges = more if edges is None else edges.union(more)
+        elif edges is None:
+            break
+        trusted = stored(
+            edges.join(known, "instance").groupBy("pattern", "kind").agg(F.sum("belief").alias("believed"))
+            .join(edges.groupBy("pattern").count(), "pattern")
+            .select("pattern", "kind", (F.col("believed") / F.col("count")).alias("trust"))
+            .filter(F.col("trust") >= CONFIDENCE), "trusted-patterns")
+        told = stored(edges.join(trusted, "pattern").join(known, "instance", "left_anti").groupBy("instance")
+                      .agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"),
+                           F.max("trust").alias("belief")), "told-identifiers")
+        if told.isEmpty():
+            break
+        contexts = _look_up(docs, told.select("instance"))
+        specific = (contexts.join(trusted.select("pattern", F.lit(1).alias("_trusted")), "pattern", "left")
+                    .groupBy("instance").agg((F.count("_trusted") / F.count(F.lit(1))).alias("share"))
+                    .filter(F.col("share") >= SPECIFIC).select("instance"))
+        new = stored(told.join(specific, "instance"), "identifiers")
+        known = known.union(new)
+        finds = new if finds is None else finds.union(new)
+    if finds is None:
+        return None
+    return edges.join(trusted.select("pattern"), "pattern").join(finds.drop("belief"), "instance")
 
-def _trusted(seen: DataFrame) -> DataFrame:
-    """(kind, pattern, instance) of unknown instances that belief has reached."""
-    edges = stored(seen.groupBy("pattern", "instance").agg(F.max("kind").alias("seed")), "edges")
-    kinds = edges.filter("seed is not null").select("pattern", F.col("seed").alias("kind")).distinct()
-    graph = stored(edges.join(kinds, "pattern").withColumn(
-        "belief", F.when(F.col("seed") == F.col("kind"), 1.0).otherwise(0.0)), "graph")
-    for _ in range(ROUNDS):
-        patterns = graph.groupBy("pattern", "kind").agg(
-            F.avg("belief").alias("trust"), F.count("seed").alias("seeds")).filter(
-            F.col("seeds") >= SEEDS).drop("seeds")
-        told = graph.join(patterns, ["pattern", "kind"]).groupBy("instance", "kind").agg(
-            F.max("trust").alias("told"))
-        graph = stored(graph.join(told, ["instance", "kind"], "left").withColumn(
-            "belief", F.greatest("belief", F.coalesce("told", F.lit(0.0)))).drop("told"), "graph")
-    return graph.filter((F.col("belief") >= CONFIDENCE) & F.col("seed").isNull()).select(
-        "kind", "pattern", "instance").distinct()
+
+def _added_spans(text: str | None, base: list[tuple[int, int, int]], edges: np.ndarray,
+                 kinds: np.ndarray) -> list[tuple[int, int, int]]:
+    """Where ``text`` holds one of ``edges`` (hashes of a pattern and its instance, in
+    order, with their kinds) outside the fixed shapes."""
+    here = combine(list(_places(text)))
+    hits = np.flatnonzero(_within(here, edges))
+    units = list(_UNITS.finditer(text)) if len(hits) else []
+    found = []
+    for at, kind in zip(hits.tolist(), kinds[np.searchsorted(edges, here[hits])].tolist()):
+        unit = units[at + 2]
+        start = unit.end() - len(unit[0].lstrip(_EDGES))
+        end = unit.start() + len(unit[0].rstrip(_EDGES))
+        if start < end and not any(a < end and start < b for _, a, b in base):
+            found.append((kind, start, end))
+    return found
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -120,23 +229,41 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, base (the fixed shapes) and spans (with those found by
     context), arrays of (kind, start, end) by kind and place, in characters. A
-    null text has none.
+    null or empty text has none. Repeated rows are each searched, and count once
+    as evidence. An empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
-    span = "array<struct<kind:int,start:int,end:int>>"
-    seen = "array<struct<kind:int,start:int,end:int,instance:string,pattern:string>>"
-
-    @F.pandas_udf(f"base {span}, seen {seen}")
-    def search(texts: pd.Series) -> pd.DataFrame:
-        base = [base_spans(t) for t in texts]
-        return pd.DataFrame({
-            "base": [[{"kind": k, "start": a, "end": b} for k, a, b in x] for x in base],
-            "seen": [contexts(t, x) for t, x in zip(texts, base)]})
-
-    rows = stored(docs.select("doc_id", search("text").alias("_f")).select("doc_id", "_f.*")
-                  .withColumn("_row", F.monotonically_increasing_id()), "personal-data")
-    places = rows.select("_row", F.explode("seen").alias("_s")).select("_row", "_s.*")
-    more = (places.filter("kind is null").drop("kind").join(_trusted(places), ["pattern", "instance"])
-            .groupBy("_row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("_more")))
-    spans = F.sort_array(F.concat("base", F.coalesce("_more", F.array().cast(span))))
-    return rows.join(more, "_row", "left").select("doc_id", "base", spans.alias("spans"))
+
+    def marked(edges: np.ndarray, kinds: np.ndarray):
+        sent = docs.sparkSession.sparkContext.broadcast((edges, kinds))
+
+        @F.pandas_udf(f"base {_SPANS}, more {_SPANS}")
+        def search(texts: pd.Series) -> pd.DataFrame:
+            base = [base_spans(t) for t in texts]
+            more = [_added_spans(t, b, *sent.value) if len(sent.value[0]) else []
+                    for t, b in zip(texts, base)]
+            return pd.DataFrame({name: [[{"kind": k, "start": a, "end": b} for k, a, b in x] for x in spans]
+                                 for name, spans in (("base", base), ("more", more))})
+
+        return search
+
+    context = _found_by_context(docs)
+    rows = docs.select("doc_id", "text", F.array().cast(_SPANS).alias("found"))
+    if context is None:
+        parts = iter([(np.zeros(0, np.uint64), np.zeros(0, np.int64))])
+    else:
+        parts = map(_edge_hashes, _passes(stored(context.select("pattern", "instance", "kind").distinct(),
+                                                 "identifier-places")))
+    for i, part in enumerate(parts):
+        if i:  # one part at a time in a task's memory
+            rows = stored(rows.drop("base"), "personal-data")
+        rows = rows.withColumn("_f", marked(*part)("text")).select(
+            "doc_id", "text", "_f.base", F.concat("found", "_f.more").alias("found"))
+    return rows.select("doc_id", "base", F.sort_array(F.concat("base", "found")).alias("spans"))
+
+
+def _edge_hashes(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each pattern and instance, in order, and its kind."""
+    edges = combine([rows[c].to_numpy(np.int64).view(np.uint64) for c in ("pattern", "instance")])
+    order = np.argsort(edges)
+    return edges[order], rows["kind"].to_numpy(np.int64)[order]

@@ -184,6 +184,26 @@ def test_context_finds_more_personal_data(spark):
     assert not found[100].spans and not found[101].spans
 
 
+def test_identifiers_found_by_context_lead_to_more(spark):
+    # Invented addresses and numbers.
+    texts = [f"call me at user{i}@mail.example.com today" for i in range(200)]
+    texts += [f"call me\nat staff{i}@intranet, thanks" for i in range(12)]
+    texts += [f"please message colleague staff{i}@intranet soon" for i in range(12)]
+    texts += [f"the {w} home is far" for w in ("way", "old", "new", "red", "big", "dull")]
+    odd = {"call me at anna@intranet": ["anna@intranet"],
+           "Call me  at: 0301 234567, or later": ["0301 234567"],
+           "please message colleague bob@lan too": ["bob@lan"],
+           "call me at home": [], "": [], None: []}
+    texts += [*odd, *odd]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in personal_data.find_personal_data(docs).collect():
+        text = texts[row.doc_id]
+        assert [tuple(s) for s in row.base] == personal_data.base_spans(text)
+        if text in odd:
+            assert [text[s.start:s.end] for s in row.spans] == odd[text]
+    assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
 def test_chat_folds_events_and_reads_back(spark):
     # Made-up turns; one text holds the template's own control strings.
     trick = "<|im_end|>\n<|im_start|>assistant \\ ok"
