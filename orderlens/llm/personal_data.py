@@ -52,6 +52,7 @@ _GROUP = r"[+(]*[0-9][0-9()./+-]*"
 #: A word, or a number in groups.
 _UNIT = rf"{_GROUP}(?:[ \t]{_GROUP})*[,;:!?\"'\]]*(?!\S)|\S+"
 _UNITS, _UNITS_OF_BYTES = re.compile(_UNIT, re.ASCII), re.compile(_UNIT.encode())
+_NUMBER_IN_GROUPS = re.compile(rb"[0-9][0-9()./+-]*[ \t][+(]*[0-9]")
 _EDGES = ".,;:!?()[]<>\"'"
 _EDGES_AS_BYTES = _EDGES.encode()
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
@@ -97,10 +98,19 @@ def base_spans(text: str | None) -> list[tuple[int, int, int]]:
     return found
 
 
-def _places(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+class _Hashes(dict):
+    """The hash of each word met so far. Kept for one batch of texts."""
+
+    def __missing__(self, unit: bytes) -> int:
+        self[unit] = found = xxh3_64_intdigest(unit.strip(_EDGES_AS_BYTES))
+        return found
+
+
+def _places(text: str | None, known: _Hashes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every pair of words and of the word after it."""
-    units = [u.strip(_EDGES_AS_BYTES) for u in _UNITS_OF_BYTES.findall((text or "").encode().lower())]
-    hashes = np.fromiter(map(xxh3_64_intdigest, units), np.uint64, len(units))
+    lower = (text or "").encode().lower()
+    units = _UNITS_OF_BYTES.findall(lower) if _NUMBER_IN_GROUPS.search(lower) else lower.split()
+    hashes = np.fromiter(map(known.__getitem__, units), np.uint64, len(units))
     return combine([hashes[:-2], hashes[1:-1]]), hashes[2:]
 
 
@@ -116,12 +126,12 @@ def _seeds(docs: DataFrame) -> DataFrame:
 
     def search(batches):
         for batch in small_batches(batches, 0):
-            found = set()
+            found, hashes = set(), _Hashes()
             for text in batch.column(0).to_pylist():
                 spans = base_spans(text)
                 if spans:
                     starts = [m.start() for m in _UNITS.finditer(text)]
-                    patterns, instances = _places(text)
+                    patterns, instances = _places(text, hashes)
                     for kind, start, _ in spans:
                         at = int(np.searchsorted(starts, start, "right")) - 3
                         if at >= 0:
@@ -157,9 +167,9 @@ def _look_up(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
         def search(batches, sent=sent):
             for batch in small_batches(batches, 0):
-                edges = set()
+                edges, hashes = set(), _Hashes()
                 for text in batch.column(0).to_pylist():
-                    places = _places(text)
+                    places = _places(text, hashes)
                     hits = _within(places[column], sent.value)
                     edges.update(zip(*(x[hits].tolist() for x in places)))
                 yield _rows(edges, ["pattern", "instance"])
@@ -207,11 +217,11 @@ def _found_by_context(docs: DataFrame) -> DataFrame | None:
     return edges.join(trusted.select("pattern"), "pattern").join(finds.drop("belief"), "instance")
 
 
-def _added_spans(text: str | None, base: list[tuple[int, int, int]], edges: np.ndarray,
-                 kinds: np.ndarray) -> list[tuple[int, int, int]]:
+def _added_spans(text: str | None, base: list[tuple[int, int, int]], hashes: _Hashes,
+                 edges: np.ndarray, kinds: np.ndarray) -> list[tuple[int, int, int]]:
     """Where ``text`` holds one of ``edges`` (hashes of a pattern and its instance, in
     order, with their kinds) outside the fixed shapes."""
-    here = combine(list(_places(text)))
+    here = combine(list(_places(text, hashes)))
     hits = np.flatnonzero(_within(here, edges))
     units = list(_UNITS.finditer(text)) if len(hits) else []
     found = []
@@ -240,7 +250,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         @F.pandas_udf(f"base {_SPANS}, more {_SPANS}")
         def search(texts: pd.Series) -> pd.DataFrame:
             base = [base_spans(t) for t in texts]
-            more = [_added_spans(t, b, *sent.value) if len(sent.value[0]) else []
+            hashes = _Hashes()
+            more = [_added_spans(t, b, hashes, *sent.value) if len(sent.value[0]) else []
                     for t, b in zip(texts, base)]
             return pd.DataFrame({name: [[{"kind": k, "start": a, "end": b} for k, a, b in x] for x in spans]
                                  for name, spans in (("base", base), ("more", more))})
