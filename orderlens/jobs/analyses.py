@@ -37,7 +37,7 @@ def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_order_counts(spark: SparkSession, tables_dir: str, as_of=None,
                          months: int = 12) -> DataFrame:
     t = _t(spark, tables_dir)
-    return revenue.monthly_order_counts(t.orders, as_of or exported_at(spark, tables_dir), months)
+    return revenue.monthly_order_counts(t.dated_orders, as_of or exported_at(spark, tables_dir), months)
 
 
 def regional_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,17 +47,17 @@ def regional_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yoy_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return revenue.yoy_revenue(t.order_lines, t.orders)
+    return revenue.yoy_revenue(t.order_lines, t.dated_orders)
 
 
 def monthly_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return revenue.monthly_revenue_bridge(t.order_lines, t.orders)
+    return revenue.monthly_revenue_bridge(t.order_lines, t.dated_orders)
 
 
 def monthly_average_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return revenue.monthly_average_order_value(t.order_lines, t.orders)
+    return revenue.monthly_average_order_value(t.order_lines, t.dated_orders)
 
 
 def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def discount_cost_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_customers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.top_customers(t.order_lines, t.orders, n)
+    return customers.top_customers(t.order_lines, t.dated_orders, n)
 
 
 def never_delivered_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,106 +122,106 @@ def never_delivered_customers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def order_gap_risk(spark: SparkSession, tables_dir: str, days: float = 30) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.order_gap_risk(t.orders, days)
+    return customers.order_gap_risk(t.dated_orders, days)
 
 
 def monthly_spend_bands(spark: SparkSession, tables_dir: str, low: float = 5000,
                         high: float = 10000) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.monthly_spend_bands(t.order_lines, t.orders, low, high)
+    return customers.monthly_spend_bands(t.order_lines, t.dated_orders, low, high)
 
 
 def customer_value_quartiles(spark: SparkSession, tables_dir: str, tiles: int = 4) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.customer_value_quartiles(t.order_lines, t.orders, tiles)
+    return customers.customer_value_quartiles(t.order_lines, t.dated_orders, tiles)
 
 
 def category_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.category_shift(t.order_lines, t.orders, t.products)
+    return customers.category_shift(t.order_lines, t.dated_orders, t.products)
 
 
 def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.revenue_concentration(t.order_lines, t.orders)
+    return customers.revenue_concentration(t.order_lines, t.dated_orders)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.cohort_retention(t.customers, t.orders, horizon)
+    return customers.cohort_retention(t.customers, t.dated_orders, horizon)
 
 
 def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.customer_summary(t.customers, t.order_lines, t.orders)
+    return customers.customer_summary(t.customers, t.order_lines, t.dated_orders)
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.rfm_segments(t.order_lines, t.orders,
+    return customers.rfm_segments(t.order_lines, t.dated_orders,
                                   as_of or exported_at(spark, tables_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = _t(spark, tables_dir)
-    return lifetime.customer_lifetime_value(t.order_lines, t.orders,
+    return lifetime.customer_lifetime_value(t.order_lines, t.dated_orders,
                                             as_of or exported_at(spark, tables_dir))
 
 
 def revenue_by_customer_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.revenue_by_customer_type(t.customers, t.order_lines, t.orders)
+    return customers.revenue_by_customer_type(t.customers, t.order_lines, t.dated_orders)
 
 
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     t = _t(spark, tables_dir)
-    return customers.repeat_purchase_rate(t.orders, days)
+    return customers.repeat_purchase_rate(t.dated_orders, days)
 
 
 # Baskets -----------------------------------------------------------------
 
 def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return baskets.product_pairs(t.order_lines, t.orders)
+    return baskets.product_pairs(t.order_lines, t.dated_orders)
 
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return baskets.basket_size_distribution(t.order_lines, t.orders)
+    return baskets.basket_size_distribution(t.order_lines, t.dated_orders)
 
 
 def product_pair_lift(spark: SparkSession, tables_dir: str, min_orders: int = 2) -> DataFrame:
     t = _t(spark, tables_dir)
-    return baskets.product_pair_lift(t.order_lines, t.orders, min_orders)
+    return baskets.product_pair_lift(t.order_lines, t.dated_orders, min_orders)
 
 
 def top_pairs_per_product(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     t = _t(spark, tables_dir)
-    return baskets.top_pairs_per_product(t.order_lines, t.orders, k)
+    return baskets.top_pairs_per_product(t.order_lines, t.dated_orders, k)
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str,
                       min_support: float = 0.001) -> DataFrame:
     t = _t(spark, tables_dir)
-    return baskets.frequent_itemsets(t.order_lines, t.orders, min_support)
+    return baskets.frequent_itemsets(t.order_lines, t.dated_orders, min_support)
 
 
 def association_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.001,
                       min_confidence: float = 0.2) -> DataFrame:
     t = _t(spark, tables_dir)
-    return baskets.association_rules(t.order_lines, t.orders, min_support,
+    return baskets.association_rules(t.order_lines, t.dated_orders, min_support,
                                      min_confidence)
 
 
 def product_similarity(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     t = _t(spark, tables_dir)
-    return baskets.product_similarity(t.order_lines, t.orders, k)
+    return baskets.product_similarity(t.order_lines, t.dated_orders, k)
 
 
 def product_bundle_components(spark: SparkSession, tables_dir: str,
                               min_orders: int = 5) -> DataFrame:
     t = _t(spark, tables_dir)
-    return baskets.product_bundle_components(t.order_lines, t.orders, min_orders)
+    return baskets.product_bundle_components(t.order_lines, t.dated_orders, min_orders)
 
 
 # Cleaning and data quality -----------------------------------------------
@@ -345,14 +345,14 @@ def delivery_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_summary(spark: SparkSession, tables_dir: str, start_date=DEFAULT_REPORT_START,
                    end_date=DEFAULT_REPORT_END, include_end_day: bool = True) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.period_summary(t.order_lines, t.orders, start_date, end_date, include_end_day)
+    return periods.period_summary(t.order_lines, t.dated_orders, start_date, end_date, include_end_day)
 
 
 def period_top_products(spark: SparkSession, tables_dir: str,
                         start_date=DEFAULT_REPORT_START, end_date=DEFAULT_REPORT_END,
                         include_end_day: bool = True) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.period_top_products(t.order_lines, t.orders, t.products, start_date, end_date,
+    return periods.period_top_products(t.order_lines, t.dated_orders, t.products, start_date, end_date,
                                        include_end_day)
 
 
@@ -360,20 +360,20 @@ def previous_period_summary(spark: SparkSession, tables_dir: str,
                             start_date=DEFAULT_REPORT_START,
                             end_date=DEFAULT_REPORT_END) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.previous_period_summary(t.order_lines, t.orders, start_date, end_date)
+    return periods.previous_period_summary(t.order_lines, t.dated_orders, start_date, end_date)
 
 
 def period_comparison(spark: SparkSession, tables_dir: str, start_date=DEFAULT_REPORT_START,
                       end_date=DEFAULT_REPORT_END) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.period_comparison(t.order_lines, t.orders, start_date, end_date)
+    return periods.period_comparison(t.order_lines, t.dated_orders, start_date, end_date)
 
 
 def periodic_report(spark: SparkSession, tables_dir: str,
                     grain: str = DEFAULT_PERIODIC_GRAIN, start_date=DEFAULT_REPORT_START,
                     end_date=DEFAULT_PERIODIC_END) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.periodic_report(t.order_lines, t.orders, grain, start_date, end_date)
+    return periods.periodic_report(t.order_lines, t.dated_orders, grain, start_date, end_date)
 
 
 def report_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,5 +382,5 @@ def report_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def period_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return periods.period_report_requests(t.report_requests, t.order_lines, t.orders,
+    return periods.period_report_requests(t.report_requests, t.order_lines, t.dated_orders,
                                           t.products)

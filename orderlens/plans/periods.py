@@ -160,8 +160,7 @@ def periodic_report(order_lines: DataFrame, orders: DataFrame, grain: str,
     last = F.to_date(F.date_trunc(unit, F.lit(e)))
     spark = orders.sparkSession
     calendar = (spark.range(1)
-                .select(F.explode(F.sequence(first, last, step)).alias("period_start"))
-                .withColumn("_prev_start", F.to_date(F.col("period_start") - step)))
+                .select(F.explode(F.sequence(first, last, step)).alias("period_start")))
     lo = F.to_date(F.date_trunc(unit, F.lit(s)) - step).cast("timestamp_ntz")
     hi = (F.to_date(F.date_trunc(unit, F.lit(e))) + step).cast("timestamp_ntz")
     facts = order_facts(order_lines, _orders_between(orders, lo, hi))
@@ -169,13 +168,17 @@ def periodic_report(order_lines: DataFrame, orders: DataFrame, grain: str,
                                 .alias("_bucket"))
                   .agg(F.count(F.lit(1)).alias("_orders"), F.sum("net").alias("_net"),
                        F.count_distinct("customer_id").alias("_customers")))
-    current = per_bucket.select(F.col("_bucket").alias("period_start"), "_orders",
-                                "_net", "_customers")
-    previous = per_bucket.select(F.col("_bucket").alias("_prev_start"),
-                                 F.col("_orders").alias("_p_orders"),
-                                 F.col("_net").alias("_p_net"))
-    joined = (calendar.join(current, "period_start", "left")
-              .join(previous, "_prev_start", "left"))
+    # Each bucket's row stands for itself and for the one before the next bucket.
+    ends = F.array(F.struct(F.col("_bucket").alias("period_start"), F.lit(True).alias("_own")),
+                   F.struct(F.to_date(F.col("_bucket") + step).alias("period_start"),
+                            F.lit(False).alias("_own")))
+    own = F.col("_own")
+    both = (per_bucket.select(F.explode(ends).alias("_end"), "*").select("_end.*", "_orders", "_net", "_customers")
+            .groupBy("period_start")
+            .agg(*[F.max(F.when(own, F.col(c))).alias(c) for c in ("_orders", "_net", "_customers")],
+                 F.max(F.when(~own, F.col("_orders"))).alias("_p_orders"),
+                 F.max(F.when(~own, F.col("_net"))).alias("_p_net")))
+    joined = calendar.join(both, "period_start", "left")
     revenue = money(F.when(F.coalesce("_orders", F.lit(0)) == 0, F.lit(0))
                     .otherwise(F.col("_net")))
     prev_revenue = money(F.when(F.coalesce("_p_orders", F.lit(0)) == 0, F.lit(0))

@@ -58,14 +58,19 @@ def yoy_revenue(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
                .groupBy(F.date_format("order_date", "yyyy").alias("year"),
                         F.date_format("order_date", "MM").alias("month"))
                .agg(exact_money(F.sum("net")).alias("revenue")))
-    previous = monthly.select(
-        F.lpad((F.col("year").cast("int") + 1).cast("string"), 4, "0").alias("_py"),
-        F.col("month").alias("_pm"),
-        F.col("revenue").alias("prev_year_revenue"))
-    joined = monthly.join(
-        previous, (F.col("year") == F.col("_py")) & (F.col("month") == F.col("_pm")),
-        "left")
-    return joined.select(
+    # Each month's row stands for itself and for the year before the next one.
+    roles = F.array(
+        F.struct("year", F.col("revenue"), F.lit(None).cast("decimal(38,6)").alias("previous"),
+                 F.lit(True).alias("own")),
+        F.struct(F.lpad((F.col("year").cast("int") + 1).cast("string"), 4, "0").alias("year"),
+                 F.lit(None).cast("decimal(38,6)").alias("revenue"), F.col("revenue").alias("previous"),
+                 F.lit(False).alias("own")))
+    both = (monthly.select("month", F.explode(roles).alias("_role")).select("month", "_role.*")
+            .filter("own OR year IS NOT NULL")
+            .groupBy("year", "month")
+            .agg(F.max("revenue").alias("revenue"), F.max("previous").alias("prev_year_revenue"),
+                 F.max("own").alias("own")))
+    return both.filter("own").select(
         "year", "month", "revenue", "prev_year_revenue",
         percent_change("revenue", "prev_year_revenue").alias("yoy_growth_percent"))
 

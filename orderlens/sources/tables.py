@@ -66,6 +66,18 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
     return once.select("order_id", "customer_id", "order_date", "status", "region_code")
 
 
+def dated_orders(raw_orders: DataFrame) -> DataFrame:
+    """``clean_orders`` without status and region, for analyses by customer or date.
+
+    All values are fixed-width aggregates, so those an analysis does not use are
+    neither read nor shuffled.
+    """
+    typed = raw_orders.select("order_id", "customer_id", "order_date").repartition(
+        "order_id").withColumn("customer_id", parse_customer_id("customer_id"))
+    return with_order_date(typed).groupBy("order_id").agg(
+        F.first("customer_id").alias("customer_id"), F.first("order_date").alias("order_date"))
+
+
 def clean_products(raw_products: DataFrame) -> DataFrame:
     """Products with stripped, title-cased names; everything else as given."""
     return raw_products.withColumn(
@@ -111,6 +123,10 @@ class CleanTables:
         self.orders = orders
         self.lines = order_items
 
+    @property
+    def dated_orders(self) -> DataFrame:
+        return self.orders.select("order_id", "customer_id", "order_date")
+
     @property
     def order_lines(self) -> DataFrame:
         return self.lines.filter(F.col("order_id").isNotNull()).repartition("order_id")
@@ -173,6 +189,10 @@ class ShopTables:
     def orders(self) -> DataFrame:
         return clean_orders(self.raw_orders)
 
+    @property
+    def dated_orders(self) -> DataFrame:
+        return dated_orders(self.raw_orders)
+
     @property
     def lines(self) -> DataFrame:
         return clean_order_items(self.raw_items)

@@ -66,6 +66,19 @@ def test_scan_reads_only_needed_columns(spark):
         "quantity:int>" in schema
 
 
+@pytest.mark.parametrize("name", ["yoy_revenue", "periodic_report"])
+def test_comparisons_read_lines_and_orders_once(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    for table in ("shop_order_items.parquet", "shop_orders.parquet"):
+        assert sum("FileScan" in line and table in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("name", ["yoy_revenue", "revenue_concentration", "product_pairs"])
+def test_orders_are_read_without_status_and_region(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "region_code" not in plan and "status" not in plan
+
+
 def test_lines_shuffle_once_before_the_order_join(spark):
     t = ShopTables(spark, data_dir("sf0.001"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
