@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import exact_money, moment, month_text, net_amount
-from orderlens.sources.tables import order_lines
+from orderlens.sources.tables import order_lines, order_partitions
 
 
 def first_arrival(arrivals: DataFrame, key: str) -> DataFrame:
@@ -47,7 +47,8 @@ def known_lines(raw_items: DataFrame, orders: DataFrame, order_arrivals: DataFra
     Arrivals meet the lines on item_id and the orders on order_id; repeated
     lines are removed in the order_id partitions that the join needs anyway.
     """
-    lines = order_lines(raw_items.join(first_arrival(item_arrivals, "item_id"), "item_id", "left"))
+    lines = order_lines(raw_items.join(first_arrival(item_arrivals, "item_id"), "item_id", "left"),
+                        order_partitions(order_arrivals))
     dated = (orders.select("order_id", "order_date")
              .join(first_arrival(order_arrivals, "order_id")
                    .withColumnRenamed("arrived_at", "_order_at"), "order_id", "left"))

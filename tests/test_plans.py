@@ -4,8 +4,10 @@ every row in one partition, pushed-down scans, one shuffle of the lines."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.jobs import analyses as jobs
+from orderlens.sources import tables
 from orderlens.sources.tables import ShopTables
 
 from .conftest import data_dir
@@ -98,3 +100,13 @@ def test_detector_sees_an_unpartitioned_window(spark):
     df = spark.range(100).repartition(4).withColumn(
         "r", F.row_number().over(Window.orderBy("id")))
     assert _single_partition_windows(_plan(df))
+
+
+def test_orders_and_lines_are_dealt_out_by_number_of_orders(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ORDERS_PER_TASK", 10)
+    t = ShopTables(spark, data_dir("sf0.001"))
+    needed = -(-t.raw_orders.count() // 10)
+    published = tables.CleanTables(t.customers, t.products, t.raw_orders, t.lines)
+    for rows in (t.orders, t.dated_orders, t.order_lines, published.order_lines):
+        used = rows.select(F.spark_partition_id()).distinct().count()
+        assert used > needed / 2  # a few partitions may get no order
