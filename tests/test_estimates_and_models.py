@@ -198,6 +198,21 @@ def test_similarity_is_exact_however_many_customers_count_as_active(spark, activ
     assert {(r.product_id, r.rank, r.similar_id, r.shared_buyers) for r in got} == expected
 
 
+@pytest.mark.parametrize("active", [0, 200])
+def test_similarity_with_fewer_products_than_blocks(spark, active):
+    folder = write_tables(spark, orders=[order(1, 1, "2025-01-01 00:00:00")],
+                          items=[item(1, 1, 7, 1), item(2, 1, 8, 1)])
+    t = ShopTables(spark, folder)
+    got = basket_plans.product_similarity(t.order_lines, t.orders, active=active).collect()
+    assert sorted(map(tuple, got)) == [(7, 1, 8, 1.0, 1), (8, 1, 7, 1.0, 1)]
+
+
+def test_similarity_shuffles_no_pairs_of_products(spark):
+    t = ShopTables(spark, data_dir("sf0.001"))
+    plan = basket_plans.product_similarity(t.order_lines, t.orders)._jdf.queryExecution().toString()
+    assert "Join" not in plan
+
+
 def test_recommendations_follow_each_customers_taste(spark):
     pick, rows = random.Random(2), []
     for customer in range(60):
