@@ -9,12 +9,14 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.jobs import analyses as jobs
 from orderlens.jobs import models
 from orderlens.plans import baskets as basket_plans
+from orderlens.plans import learning
 from orderlens.sources.tables import ShopTables, exported_at
 
 from .conftest import data_dir
@@ -253,3 +255,13 @@ def test_pair_lift_matches_counts(spark):
     together = sum(1 for b in content if 1 in b and 2 in b)
     assert pair.together == together
     assert math.isclose(pair.lift, together * n / (count[1] * count[2]))
+
+
+def test_candidates_are_scored_for_buyers_in_later_batches_too():
+    rows = pa.RecordBatch.from_pydict({
+        "product_id": [1, 1, 1, 2, 2], "customer_id": [None, 10, 11, None, 10],
+        "names": [[1, 2, 3], None, None, [2], None],
+        "factors": [[1.0, 0.0, 0.0, 1.0, 2.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 1.0], [1.0, 0.0]]})
+    parts = learning._best_of_each(2)(iter([rows.slice(0, 2), rows.slice(2, 3)]))
+    got = [tuple(r.values()) for part in parts for r in part.to_pylist()]
+    assert got == [(10, 3, 2.0), (10, 1, 1.0), (11, 2, 1.0), (11, 1, 0.0), (10, 2, 0.0)]
