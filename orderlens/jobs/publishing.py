@@ -20,7 +20,7 @@ from orderlens.session import scratch_path
 from orderlens.sources.files import (Versions, publish, read_csv, read_lines,
                                      write_csv, write_lines)
 from orderlens.sources.schemas import RAW_ORDER_ITEMS, RAW_TABLES
-from orderlens.sources.tables import ShopTables, exported_at
+from orderlens.sources.tables import ShopTables, TablesByOrder, exported_at
 
 log = logging.getLogger(__name__)
 
@@ -91,20 +91,22 @@ def export_analyses(spark: SparkSession, tables_dir: str, output_dir: str | None
 
     The row count in the manifest is read back from the written files, so
     it counts what was actually saved; a failing analysis is recorded and
-    the others carry on.
+    the others carry on. Orders and lines are cleaned and shuffled once for all
+    analyses.
     """
     out = (output_dir or scratch_path(spark, "analyses")).rstrip("/")
     manifest = []
-    for name, job in SHOP_ANALYSES:
-        try:
-            df = job(spark, tables_dir, as_of=as_of) if name == "monthly_order_counts" \
-                else job(spark, tables_dir)
-            versions = Versions(spark, f"{out}/{name}")
-            path = versions.write(versions.next_version(), lambda p: write_csv(df, p))
-            manifest.append((name, "ok", written_rows(spark, path, df)))
-        except Exception:
-            log.exception("analysis %s failed", name)
-            manifest.append((name, "failed", None))
+    with TablesByOrder(ShopTables(spark, tables_dir), scratch_path(spark, "by-order")) as tables:
+        for name, job in SHOP_ANALYSES:
+            try:
+                df = job(spark, tables, as_of=as_of or exported_at(spark, tables_dir)) \
+                    if name == "monthly_order_counts" else job(spark, tables)
+                versions = Versions(spark, f"{out}/{name}")
+                path = versions.write(versions.next_version(), lambda p, df=df: write_csv(df, p))
+                manifest.append((name, "ok", written_rows(spark, path, df)))
+            except Exception:
+                log.exception("analysis %s failed", name)
+                manifest.append((name, "failed", None))
     return spark.createDataFrame(manifest, "analysis STRING, status STRING, row_count BIGINT")
 
 

@@ -3,6 +3,8 @@ every row in one partition, pushed-down scans, one shuffle of the lines."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,13 @@ def test_orders_and_lines_are_dealt_out_by_number_of_orders(spark, monkeypatch):
     for rows in (t.orders, t.dated_orders, t.order_lines, published.order_lines):
         used = rows.select(F.spark_partition_id()).distinct().count()
         assert used > needed / 2  # a few partitions may get no order
+
+
+def test_tables_by_order_join_without_a_shuffle(spark, tmp_path):
+    t = ShopTables(spark, data_dir("odd"))
+    with tables.TablesByOrder(t, str(tmp_path)) as shared:
+        joined = shared.order_lines.hint("merge").join(shared.orders, "order_id")
+        assert "Exchange" not in _plan(joined)
+        for name in ("orders", "lines", "order_lines", "unkeyed_lines"):
+            assert Counter(getattr(shared, name).collect()) == Counter(getattr(t, name).collect())
+    assert not [x for x in spark.catalog.listTables() if "_by_order_" in x.name]
