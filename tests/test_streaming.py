@@ -159,3 +159,9 @@ def test_hourly_counts_ignore_orders_dated_after_the_export(spark):
         spark, src, f"{work}/out", f"{work}/ck", "1 hour", 1, as_of="2025-02-01 00:00:00"))
     hours = spark.read.parquet(f"{work}/out").select(F.col("hour_start").cast("string")).collect()
     assert {h[0][:10] for h in hours} >= {f"2025-01-0{d}" for d in range(1, 5)}
+
+
+def test_stream_state_is_saved_as_changes(spark):
+    streaming.use_rocksdb_state(spark)
+    assert spark.conf.get(f"{streaming.ROCKSDB}.changelogCheckpointing.enabled") == "true"
+    assert spark.conf.get(f"{streaming.ROCKSDB}.trackTotalNumberOfRows") == "false"
