@@ -12,6 +12,7 @@ from orderlens.plans.status import OrderStatusTable, order_status
 from orderlens.sources.schemas import RAW_ORDER_ITEMS, RAW_ORDERS, RAW_STATUS_LOG
 from orderlens.streaming import jobs as streaming
 
+from .conftest import data_dir
 from .shop import item, order
 
 
@@ -161,6 +162,13 @@ def test_hourly_counts_ignore_orders_dated_after_the_export(spark):
     assert {h[0][:10] for h in hours} >= {f"2025-01-0{d}" for d in range(1, 5)}
 
 
+def test_stream_join_keeps_only_the_net_amount_of_a_line(spark):
+    folder = data_dir("sf0.001")
+    joined = streaming._joined_lines(spark, f"{folder}/shop_orders.parquet",
+                                     f"{folder}/shop_order_items.parquet", None)
+    assert joined.columns == ["order_id", "net", "order_date", "region_code"]
+
+
 def test_stream_state_is_saved_as_changes(spark):
     streaming.use_rocksdb_state(spark)
     assert spark.conf.get(f"{streaming.ROCKSDB}.changelogCheckpointing.enabled") == "true"
