@@ -114,6 +114,13 @@ def test_orders_and_lines_are_dealt_out_by_number_of_orders(spark, monkeypatch):
         assert used > needed / 2  # a few partitions may get no order
 
 
+def test_lines_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 30)
+    t = ShopTables(spark, data_dir("sf0.001"))
+    used = t.lines.select(F.spark_partition_id()).distinct().count()
+    assert used > t.raw_items.count() / 60  # a few partitions may get no line
+
+
 def test_tables_by_order_join_without_a_shuffle(spark, tmp_path):
     t = ShopTables(spark, data_dir("odd"))
     with tables.TablesByOrder(t, str(tmp_path)) as shared:
