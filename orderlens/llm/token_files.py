@@ -8,13 +8,11 @@ segment, and any block in it, decodes without the others.
 
 from __future__ import annotations
 
-import re
 from itertools import pairwise
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,9 +35,32 @@ _ARROW = pa.schema([
     ("blocks", pa.list_(pa.struct([("n_ids", pa.int32()), ("states", pa.binary()),
                                    ("words", pa.binary()), ("checksum", pa.int64())])))])
 
-#: A space after white space and before white space or the end lies inside one
-#: token; before any other space a new token starts.
-_SPACE_INSIDE_TOKEN = re.compile(r" (?!\S)(?<=\s )")
+#: What the bytes of UTF-8 say about their character: an ASCII letter, other ASCII,
+#: visible ASCII, a space, a line break, the start of what is surely no white space.
+_LETTER, _OTHER, _VISIBLE, _SPACE, _BREAK, _SOLID = (1 << i for i in range(6))
+_BYTES = np.array([
+    _LETTER * (b < 128 and chr(b).isalpha()) | _OTHER * (b < 128 and not chr(b).isalpha())
+    | _VISIBLE * (32 < b < 127) | _SPACE * (b == 32) | _BREAK * (b == 10)
+    | _SOLID * (32 < b < 127 or 0xC3 <= b <= 0xE0 or 0xE4 <= b)
+    for b in range(256)], np.uint8)
+
+
+def _pieces(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where to cut texts, joined as UTF-8, so that no token is cut: at their
+    ``starts``, after a letter before anything else in ASCII, between a single line
+    break and a letter, and before a space with something visible on either side."""
+    cut = np.zeros(len(data) + 1, bool)
+    if len(data):
+        kinds = _BYTES[data]
+        solid = np.append(kinds & _SOLID, np.uint8(0))
+        solid[starts] = 0
+        before, here = kinds[:-1], kinds[1:]
+        cut[1:-1] = ((before & _LETTER != 0) & (here & _OTHER != 0)
+                     | (here & _SPACE != 0) & (before & _VISIBLE | solid[2:] != 0))
+        cut[2:-1] |= ((kinds[:-2] & _VISIBLE != 0) & (before[1:] & _BREAK != 0)
+                      & (here[1:] & _LETTER != 0))
+    cut[starts] = True
+    return np.flatnonzero(cut)
 
 
 def _id_memo(definition: str) -> PieceMemo:
@@ -47,20 +68,19 @@ def _id_memo(definition: str) -> PieceMemo:
 
 
 def encode_texts(memo: PieceMemo, texts: list[str | None]) -> list[bytes]:
-    """The ids of each text. Texts are cut before spaces, and each distinct
-    piece among them is looked up once."""
-    cut, whole = [], {}
-    for i, text in enumerate(texts):
-        if text and ("\0" in text or _SPACE_INSIDE_TOKEN.search(text)):
-            whole[i] = memo[text]
-            text = None
-        cut.append((text or "").replace(" ", "\0 "))
-    pieces = pc.split_pattern(pa.array(cut, pa.large_string()), "\0")
-    found = pieces.values.dictionary_encode()
+    """The ids of each text. Texts are cut into words and what is between them,
+    and each distinct piece among them is looked up once."""
+    whole = {i: memo[t] for i, t in enumerate(texts) if t and any(s in t for s in memo.special)}
+    column = pa.array(["" if i in whole else t or "" for i, t in enumerate(texts)], pa.large_string())
+    _, ends, data = column.buffers()
+    starts = np.frombuffer(ends, np.int64)[:len(texts) + 1]
+    cuts = _pieces(np.frombuffer(data, np.uint8)[:starts[-1]], starts)
+    found = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1,
+                                  [None, pa.py_buffer(cuts), data]).dictionary_encode()
     ids = pa.array([memo[p] for p in found.dictionary.to_pylist()],
                    pa.large_binary()).take(found.indices)
     _, ends, data = ids.buffers()
-    ends = np.frombuffer(ends, np.int64)[pieces.offsets].tolist()
+    ends = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, starts)].tolist()
     return [whole[i] if i in whole else data[a:b].to_pybytes()
             for i, (a, b) in enumerate(pairwise(ends))]
 

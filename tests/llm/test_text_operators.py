@@ -5,12 +5,14 @@ import os
 from collections import Counter, defaultdict
 from math import isclose, log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import (backoff_lm, chat, decontamination, outliers, personal_data,
                            shingle_join, source_mix, token_counts, token_files, toxicity)
+from orderlens.llm.tokenizing import read_definition
 from orderlens.llm.words import words_of
 from orderlens.session import scratch_path
 
@@ -45,6 +47,16 @@ def test_token_files_round_trip(spark, docs):
         start += len(ids)
 
 
+def test_words_are_looked_up_without_their_punctuation():
+    file = tokenizer_file("byte_bpe_50k.json")
+    memo, tokenizer = token_files._id_memo(read_definition(file)), Tokenizer.from_file(file)
+    texts = ["a word, word. word\nword", "x\n\ny  z \n", None, "",
+             "\u00a0 it's\u2003 <|endoftext|> 1.5 \u00e9, \u0436 \u0436"]
+    for text, ids in zip(texts, token_files.encode_texts(memo, texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert b" word" in memo.once | memo and b" word," not in memo.once | memo
+
+
 def test_token_counts_equal_the_library(docs):
     file = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
