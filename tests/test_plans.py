@@ -114,6 +114,13 @@ def test_orders_and_lines_are_dealt_out_by_number_of_orders(spark, monkeypatch):
         assert used > needed / 2  # a few partitions may get no order
 
 
+def test_pairs_are_counted_in_partitions_by_number_of_orders(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ORDERS_PER_TASK", 10)
+    needed = ShopTables(spark, data_dir("sf0.001")).partitions
+    pairs = jobs.product_pairs(spark, data_dir("sf0.001"))
+    assert pairs.select(F.spark_partition_id()).distinct().count() > needed / 2
+
+
 def test_lines_are_dealt_out_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(tables, "LINES_PER_TASK", 30)
     t = ShopTables(spark, data_dir("sf0.001"))
