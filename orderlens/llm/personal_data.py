@@ -18,8 +18,10 @@ around them. A number written in groups is one word.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -158,24 +160,41 @@ def _passes(keys: DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def _look_up(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """All (pattern, instance) in the texts whose pattern, or instance, is in ``keys``,
-    a table of that one column."""
-    column = ("pattern", "instance").index(keys.columns[0])
+    """All (pattern, instance) in the texts whose pattern, or instance, is in ``keys``.
+
+    ``keys`` has that column and ``most``: a key with more different partners than
+    that is of no use, so a task stops collecting them there and the key is left out.
+    """
+    key = keys.columns[0]
+    names = ["pattern", "instance"]
+    column = names.index(key)
     found = []
     for part in _passes(keys):
-        sent = docs.sparkSession.sparkContext.broadcast(part.iloc[:, 0].to_numpy(np.int64).view(np.uint64))
+        sent = docs.sparkSession.sparkContext.broadcast(
+            (part[key].to_numpy(np.int64).view(np.uint64), part["most"].tolist()))
 
         def search(batches, sent=sent):
+            wanted, most = sent.value
+            partners = defaultdict(set)
             for batch in small_batches(batches, 0):
-                edges, hashes = set(), _Hashes()
+                hashes = _Hashes()
                 for text in batch.column(0).to_pylist():
                     places = _places(text, hashes)
-                    hits = _within(places[column], sent.value)
-                    edges.update(zip(*(x[hits].tolist() for x in places)))
-                yield _rows(edges, ["pattern", "instance"])
-
-        found.append(stored(docs.select("text").mapInArrow(
-            search, "pattern bigint, instance bigint").distinct(), "identifier-contexts"))
+                    hits = _within(places[column], wanted)
+                    at = np.searchsorted(wanted, places[column][hits])
+                    for k, partner in zip(at.tolist(), places[1 - column][hits].view(np.int64).tolist()):
+                        if len(partners[k]) <= most[k]:
+                            partners[k].add(partner)
+            useful = {k: [None] if len(p) > most[k] else list(p) for k, p in partners.items()}
+            sizes = np.array([len(p) for p in useful.values()], np.int64)
+            both = [pa.array(np.repeat(wanted[list(useful)], sizes).view(np.int64)),
+                    pa.array(chain.from_iterable(useful.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(both if column == 0 else both[::-1], names)
+
+        rows = stored(docs.select("text").mapInArrow(
+            search, "pattern bigint, instance bigint").distinct(), "identifier-contexts")
+        useless = rows.filter(F.col(names[1 - column]).isNull()).select(key)
+        found.append(rows.join(useless, key, "left_anti").select(names))
     return reduce(DataFrame.union, found)
 
 
@@ -183,16 +202,26 @@ def _found_by_context(docs: DataFrame) -> DataFrame | None:
     """(pattern, instance, kind) of identifiers without a fixed shape of their own."""
     seeds = stored(_seeds(docs), "identifier-seeds")
     known = seeds.select("instance", "kind", F.lit(1.0).alias("belief")).distinct()
-    contexts, edges, finds = seeds.select("pattern", "instance"), None, None
+    contexts = places = seeds.select("pattern", "instance")
+    candidates = tried = edges = finds = None
+
+    def known_after(places: DataFrame) -> DataFrame:
+        return places.distinct().join(known, "instance").groupBy("pattern", "kind").count()
+
     for _ in range(GENERATIONS):
-        patterns = (contexts.distinct().join(known, "instance").groupBy("pattern", "kind").count()
-                    .filter(F.col("count") >= SEEDS).select("pattern").distinct())
-        if edges is not None:
-            patterns = patterns.join(edges, "pattern", "left_anti")
+        several = known_after(contexts).filter(F.col("count") >= SEEDS).select("pattern")
+        candidates = several if candidates is None else candidates.union(several)
+        # With more followers than this, too few of them are known for trust.
+        patterns = (known_after(places).join(candidates.distinct(), "pattern").groupBy("pattern")
+                    .agg(F.ceil(F.max("count") / CONFIDENCE).alias("most")))
+        if tried is not None:
+            patterns = (patterns.join(tried, ["pattern", "most"], "left_anti")
+                        .join(edges, "pattern", "left_anti"))
         patterns = stored(patterns, "identifier-patterns")
         if not patterns.isEmpty():
             more = _look_up(docs, patterns)
             edges = more if edges is None else edges.union(more)
+            tried = patterns if tried is None else tried.union(patterns)
         elif edges is None:
             break
         trusted = stored(
@@ -202,14 +231,16 @@ def _found_by_context(docs: DataFrame) -> DataFrame | None:
             .filter(F.col("trust") >= CONFIDENCE), "trusted-patterns")
         told = stored(edges.join(trusted, "pattern").join(known, "instance", "left_anti").groupBy("instance")
                       .agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"),
-                           F.max("trust").alias("belief")), "told-identifiers")
+                           F.max("trust").alias("belief"),
+                           F.ceil(F.count(F.lit(1)) / SPECIFIC).alias("most")), "told-identifiers")
         if told.isEmpty():
             break
-        contexts = _look_up(docs, told.select("instance"))
+        contexts = _look_up(docs, told.select("instance", "most"))
+        places = places.union(contexts)
         specific = (contexts.join(trusted.select("pattern", F.lit(1).alias("_trusted")), "pattern", "left")
                     .groupBy("instance").agg((F.count("_trusted") / F.count(F.lit(1))).alias("share"))
                     .filter(F.col("share") >= SPECIFIC).select("instance"))
-        new = stored(told.join(specific, "instance"), "identifiers")
+        new = stored(told.drop("most").join(specific, "instance"), "identifiers")
         known = known.union(new)
         finds = new if finds is None else finds.union(new)
     if finds is None:

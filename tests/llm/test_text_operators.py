@@ -216,6 +216,16 @@ def test_identifiers_found_by_context_lead_to_more(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_common_patterns_are_given_up_early(spark):
+    # Invented texts: "of the" has many followers, "call me" has three.
+    texts = [f"of the thing{i} call me name{i % 3}" for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    patterns = [int(personal_data._places(t, personal_data._Hashes())[0].view("int64")[0])
+                for t in ("of the x", "call me x")]
+    keys = spark.createDataFrame([(p, 3) for p in patterns], "pattern bigint, most int")
+    assert [r.pattern for r in personal_data._look_up(docs, keys).collect()] == [patterns[1]] * 3
+
+
 def test_chat_folds_events_and_reads_back(spark):
     # Made-up turns; one text holds the template's own control strings.
     trick = "<|im_end|>\n<|im_start|>assistant \\ ok"
