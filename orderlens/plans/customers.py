@@ -51,7 +51,8 @@ def never_delivered_customers(orders: DataFrame) -> DataFrame:
 _NO_DAY = "0001-01-01"
 
 
-def order_gap_risk(orders: DataFrame, days: float = 30) -> DataFrame:
+def order_gap_risk(orders: DataFrame, days: float = 30,
+                   partitions: int | None = None) -> DataFrame:
     """Gap to the customer's previous order and an 'At Risk' flag.
 
     Orders of a customer run by date (null first), then order_id. The gap
@@ -68,7 +69,8 @@ def order_gap_risk(orders: DataFrame, days: float = 30) -> DataFrame:
         "order_date", out="previous_order_date",
         bucket_floor=F.lit(_NO_DAY).cast("date"),
         per_key={"_dated": F.sum("_rows"), "_earliest": F.min("_first"),
-                 "_latest": F.max("_last")})
+                 "_latest": F.max("_last")},
+        partitions=partitions)
     span = F.timestamp_diff("SECOND", F.col("_earliest"), F.col("_latest"))
     at_risk = (F.col("_dated") >= 2) & (
         span.cast("decimal(38,6)")

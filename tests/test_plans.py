@@ -3,6 +3,7 @@ every row in one partition, pushed-down scans, one shuffle of the lines."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -121,6 +122,34 @@ def test_pairs_are_counted_in_partitions_by_number_of_orders(spark, monkeypatch)
     assert pairs.select(F.spark_partition_id()).distinct().count() > needed / 2
 
 
+def _published(spark):
+    """Published tables of 200 orders of 20 customers, with two lines each."""
+    orders = spark.range(200).selectExpr("id AS order_id", "id % 20 AS customer_id",
+                                         "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(id) AS order_date")
+    lines = spark.range(400).selectExpr("id AS item_id", "id DIV 2 AS order_id", "id % 7 AS product_id",
+                                        "1 AS quantity")
+    return tables.CleanTables(None, None, orders, lines)
+
+
+def test_published_lines_meet_their_orders_after_they_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ORDERS_PER_TASK", 10)
+    published = _published(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.product_pairs(spark, published))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert set(re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\)", plan)) == {"20"}
+
+
+def test_gaps_are_found_in_partitions_by_number_of_orders(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ORDERS_PER_TASK", 10)
+    gaps = jobs.order_gap_risk(spark, _published(spark))
+    assert gaps.select(F.spark_partition_id()).distinct().count() > 10
+
+
 def test_lines_are_dealt_out_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(tables, "LINES_PER_TASK", 30)
     t = ShopTables(spark, data_dir("sf0.001"))
